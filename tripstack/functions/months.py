@@ -42,7 +42,7 @@ def month_ordinal(c: Column | str) -> Column:
 def ordinal_to_month(o: Column | str) -> Column:
     """Month ordinal back to a ``yyyy-MM`` string."""
     o = _col(o)
-    return F.format_string("%04d-%02d", F.floor(o / 12).cast("int"), (o % 12 + 1).cast("int"))
+    return F.when(o.isNotNull(), F.format_string("%04d-%02d", F.floor(o / 12).cast("int"), (o % 12 + 1).cast("int")))
 
 
 def normalise_month(c: Column | str) -> Column:
