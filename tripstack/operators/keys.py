@@ -43,6 +43,10 @@ def _require_lineage(df: DataFrame, what: str) -> None:
         )
 
 
+def _block_expr(block_rows: int):
+    return F.expr(f"`{S.SOURCE_ROW}` div {int(block_rows)}")
+
+
 def _month_expr(df: DataFrame):
     if S.SOURCE_MONTH in df.columns:
         return F.col(S.SOURCE_MONTH)
@@ -60,7 +64,7 @@ def block_offsets(df: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFr
             S.SOURCE_PATH,
             S.SOURCE_ROW,
         )
-        .withColumn(_BLOCK, F.floor(F.col(S.SOURCE_ROW) / F.lit(block_rows)))
+        .withColumn(_BLOCK, _block_expr(block_rows))
         .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias(_N),
@@ -80,7 +84,7 @@ def block_offsets(df: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFr
     )
     return (
         blocks.withColumn("_within", F.coalesce(F.sum(_N).over(within), F.lit(0)))
-        .join(month_start, S.SOURCE_MONTH, "inner")
+        .join(month_start, S.SOURCE_MONTH, "left")
         .select(
             *keys,
             _N,
@@ -110,13 +114,15 @@ def assign_trip_id(
     if offsets is None:
         offsets = block_offsets(df, block_rows).checkpoint()
     n_blocks = offsets.count()
+    if offsets.filter(F.col(S.SOURCE_MONTH).isNull()).limit(1).count():
+        raise ValueError("some rows come from a file whose name carries no yyyy-MM month")
     n_interleaved = offsets.filter(~F.col("_contiguous")).count()
     side = F.broadcast(offsets) if n_blocks <= MAX_BROADCAST_BLOCKS else offsets
 
     keyed = df.withColumns(
         {
             S.SOURCE_MONTH: _month_expr(df),
-            _BLOCK: F.floor(F.col(S.SOURCE_ROW) / F.lit(block_rows)),
+            _BLOCK: _block_expr(block_rows),
         }
     )
     joined = keyed.join(side, [S.SOURCE_MONTH, S.SOURCE_PATH, _BLOCK], "inner")
