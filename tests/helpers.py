@@ -23,7 +23,7 @@ def duckdb_over(folder: Path) -> duckdb.DuckDBPyConnection:
 def _cell(v):
     if isinstance(v, (list, np.ndarray)):
         return tuple(v)
-    if v is None or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
+    if v is None or v is pd.NaT or v is pd.NA or (isinstance(v, float) and math.isnan(v)):
         return None
     if isinstance(v, pd.Timestamp):
         return v.to_datetime64().astype("datetime64[us]")

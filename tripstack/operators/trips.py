@@ -127,3 +127,26 @@ def select_trip_file(df: DataFrame, file_name: str) -> DataFrame:
     if rows.limit(1).count() == 0:
         raise FileNotFoundError(f"no trip file named {file_name!r}")
     return rows
+
+
+def trip_time_mismatch(df: DataFrame, tolerance_seconds: float = 1.0) -> DataFrame:
+    """Per monthly file: rows whose reported ``trip_time`` strays from dropoff - pickup.
+
+    The files carry both the reported seconds on trip and the two timestamps; they should agree
+    to within a second. ``n_mismatch`` counts rows further apart than ``tolerance_seconds``,
+    ``n_zero_trip_time`` rows reporting zero seconds, and ``max_abs_diff_seconds`` the largest gap.
+    The elapsed time is taken on the zone-less wall clock, exact to the microsecond.
+    """
+    ride = F.timestamp_diff("MICROSECOND", F.col("pickup_datetime"), F.col("dropoff_datetime")) / F.lit(1e6)
+    gap = F.abs(F.col("trip_time").cast("double") - ride)
+    return (
+        df.withColumn(S.SOURCE_MONTH, file_month(S.SOURCE_FILE))
+        .withColumn("_gap", gap)
+        .groupBy(S.SOURCE_MONTH)
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(F.col("_gap") > F.lit(float(tolerance_seconds))).alias("n_mismatch"),
+            F.count_if(F.col("trip_time") == 0).alias("n_zero_trip_time"),
+            F.max("_gap").alias("max_abs_diff_seconds"),
+        )
+    )

@@ -185,6 +185,11 @@ def late_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_ops.late_trip_rows(_trips(spark, data_dir))
 
 
+def trip_time_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per monthly file, rows whose reported trip time strays from dropoff - pickup by over a second."""
+    return trip_ops.trip_time_mismatch(_trips(spark, data_dir))
+
+
 def monthly_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and late rows per monthly file."""
     return trip_ops.monthly_row_counts(_trips(spark, data_dir))
