@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripstack import schema as S
-from tripstack.operators.keys import assign_trip_id, stamp_processed_date
+from tripstack.operators.keys import assign_trip_id, plan_trip_ids, stamp_processed_date
 from tripstack.sources.trip_files import read_trip_files, read_trip_table
 
 MONTH = r"regexp_extract(source_file, '([0-9]{4}-[0-9]{2})\.parquet$', 1)"
@@ -100,3 +100,20 @@ def test_stamp_is_one_constant_string(spark, data_root):
     out = stamp_processed_date(trips, "2025-09-05")
     assert out.columns[0] == S.PARTITION_COL
     assert [r[0] for r in out.select(S.PARTITION_COL).distinct().collect()] == ["20250905"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_ids_without_broadcast(spark, data_root, folder):
+    path = str(data_root / folder / "trip_records.parquet")
+    trips = read_trip_table(spark, path, lineage=True)
+    plan = plan_trip_ids(trips, block_rows=50, max_broadcast_bytes=0)
+    assert not plan.broadcast
+    out = assign_trip_id(trips, plan=plan)
+    got = [(r[0], r[1]) for r in out.select(S.TRIP_KEY, S.SOURCE_ROW).orderBy(S.TRIP_KEY).collect()]
+    assert got == expected_ids(path)
+
+
+def test_whole_files_need_no_blocks(spark, data_root):
+    trips = read_trip_table(spark, str(data_root / "sf0.01" / "trip_records.parquet"), lineage=True)
+    plan = plan_trip_ids(trips, block_rows=10)
+    assert plan.block_rows is None and plan.n_interleaved == 0 and plan.n_blocks == 10

@@ -3,20 +3,25 @@
 ``assign_trip_id`` numbers rows 0 to n-1 ordered by source month, then stored file path, then
 row position in the file, without moving all rows through one partition:
 
-1. Each row falls in a *block*: (month, file, ``source_row // block_rows``). One aggregation over
-   the lineage columns only counts the rows of each block and their first and last position.
-   That table has about ``rows / block_rows`` entries and is materialised once.
-2. A running sum over the block table gives each block's first id. Month totals are summed on
-   the tiny month table; blocks are summed within their month, so no window sees all blocks.
-3. In a *contiguous* block (its rows fill positions first..last, the usual case when a file holds
-   one month) a row's id is ``block offset + source_row - first``: a map-side broadcast join,
-   no shuffle of trip rows. Only rows of interleaved blocks (several months mixed in one file)
-   are ranked by a window partitioned by block, whose size is bounded by ``block_rows``.
+1. One aggregation over the lineage columns only counts the rows of each (month, file) and
+   their first and last position. That table has one row per monthly file and is checkpointed.
+2. A running sum over it gives each file's first id. Month totals are summed on the tiny month
+   table; files are summed within their month, so no window sees every row of the table.
+3. When a file's rows of a month fill positions first..last - the usual case, a file holding
+   one month - a row's id is ``offset + source_row - first``: a map-side broadcast join, no
+   shuffle of trip rows.
+4. Only when some file interleaves months is the table rebuilt per *block* of positions
+   (``source_row // block_rows``); rows of interleaved blocks are then ranked by a window
+   partitioned by block, so no task ranks more than ``block_rows`` rows.
+
+The broadcast is used only while the table's estimated size stays under a limit; past it the
+join is left to a shuffle, which is slower but has no size bound.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,8 +30,8 @@ from tripstack import schema as S
 from tripstack.functions.months import file_month
 
 DEFAULT_BLOCK_ROWS = 1 << 22
-# Largest block table joined by broadcast; above it the join is left to a shuffle.
-MAX_BROADCAST_BLOCKS = 2_000_000
+# Largest estimated size of the block table that is joined by broadcast.
+MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
 _BLOCK = "_block"
 _FIRST = "_first_row"
@@ -43,7 +48,9 @@ def _require_lineage(df: DataFrame, what: str) -> None:
         )
 
 
-def _block_expr(block_rows: int):
+def _block_expr(block_rows: int | None):
+    if block_rows is None:
+        return F.lit(0).cast("bigint")
     return F.expr(f"`{S.SOURCE_ROW}` div {int(block_rows)}")
 
 
@@ -55,8 +62,11 @@ def _month_expr(df: DataFrame):
     raise ValueError("trip rows need a source_file or source_month column")
 
 
-def block_offsets(df: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Per block: row count, first/last position, first trip id and whether it is contiguous."""
+def block_offsets(df: DataFrame, block_rows: int | None = None) -> DataFrame:
+    """Per block: row count, first/last position, first trip id and whether it is contiguous.
+
+    With ``block_rows=None`` a block is all rows of one month in one file.
+    """
     keys = [S.SOURCE_MONTH, S.SOURCE_PATH, _BLOCK]
     blocks = (
         df.select(
@@ -96,46 +106,73 @@ def block_offsets(df: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFr
     )
 
 
+@dataclass(frozen=True)
+class TripIdPlan:
+    """The checkpointed block table of one input and how to join it."""
+
+    offsets: DataFrame
+    block_rows: int | None
+    n_blocks: int
+    n_interleaved: int
+    broadcast: bool
+
+
+def plan_trip_ids(
+    df: DataFrame,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> TripIdPlan:
+    """Count the input's (month, file) groups - or blocks, if a file interleaves months - once."""
+    _require_lineage(df, "assign_trip_id")
+    chosen: int | None = None
+    offsets = block_offsets(df, None).checkpoint()
+    for attempt in (None, block_rows):
+        if attempt is not None:
+            chosen = attempt
+            offsets = block_offsets(df, attempt).checkpoint()
+        stats = offsets.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(~F.col("_contiguous")).alias("mixed"),
+            F.count_if(F.col(S.SOURCE_MONTH).isNull()).alias("no_month"),
+            F.coalesce(F.sum(F.length(S.SOURCE_PATH) + F.length(S.SOURCE_MONTH) + F.lit(64)), F.lit(0)).alias("bytes"),
+        ).first()
+        if stats.no_month:
+            raise ValueError("some rows come from a file whose name carries no yyyy-MM month")
+        if stats.mixed == 0:
+            break
+    return TripIdPlan(offsets, chosen, int(stats.n), int(stats.mixed), int(stats.bytes) <= max_broadcast_bytes)
+
+
 def assign_trip_id(
     df: DataFrame,
     block_rows: int = DEFAULT_BLOCK_ROWS,
-    offsets: DataFrame | None = None,
+    plan: TripIdPlan | None = None,
 ) -> DataFrame:
     """Add ``trip_id`` (0 to n-1, dense) and ``source_month`` in front of the input columns.
 
     The input must carry the lineage columns of the scan (see ``read_trip_table``) and must not
     already have a ``trip_id``. Ids depend only on the stored files, never on split size or
-    parallelism. Pass ``offsets`` (from ``block_offsets``) to number several projections of the
+    parallelism. Pass a ``plan`` (from ``plan_trip_ids``) to number several projections of the
     same input with one block table.
     """
     if S.TRIP_KEY in df.columns:
         raise ValueError("input already has a trip_id column; refusing to overwrite it")
     _require_lineage(df, "assign_trip_id")
-    if offsets is None:
-        offsets = block_offsets(df, block_rows).checkpoint()
-    n_blocks = offsets.count()
-    if offsets.filter(F.col(S.SOURCE_MONTH).isNull()).limit(1).count():
-        raise ValueError("some rows come from a file whose name carries no yyyy-MM month")
-    n_interleaved = offsets.filter(~F.col("_contiguous")).count()
-    side = F.broadcast(offsets) if n_blocks <= MAX_BROADCAST_BLOCKS else offsets
-
-    keyed = df.withColumns(
-        {
-            S.SOURCE_MONTH: _month_expr(df),
-            _BLOCK: _block_expr(block_rows),
-        }
-    )
+    plan = plan or plan_trip_ids(df, block_rows)
+    side = F.broadcast(plan.offsets) if plan.broadcast else plan.offsets
+
+    keyed = df.withColumns({S.SOURCE_MONTH: _month_expr(df), _BLOCK: _block_expr(plan.block_rows)})
     joined = keyed.join(side, [S.SOURCE_MONTH, S.SOURCE_PATH, _BLOCK], "inner")
     out_cols = [S.TRIP_KEY, S.SOURCE_MONTH] + [c for c in df.columns if c != S.SOURCE_MONTH]
 
     parts = []
-    if n_interleaved < n_blocks:
+    if plan.n_interleaved < plan.n_blocks:
         parts.append(
             joined.filter(F.col("_contiguous")).withColumn(
                 S.TRIP_KEY, F.col(_OFFSET) + F.col(S.SOURCE_ROW) - F.col(_FIRST)
             )
         )
-    if n_interleaved > 0:
+    if plan.n_interleaved > 0:
         w = Window.partitionBy(S.SOURCE_MONTH, S.SOURCE_PATH, _BLOCK).orderBy(S.SOURCE_ROW)
         parts.append(
             joined.filter(~F.col("_contiguous")).withColumn(

@@ -27,8 +27,8 @@ from tripstack.operators.contexts import (
 from tripstack.operators.keys import (
     DEFAULT_BLOCK_ROWS,
     assign_trip_id,
-    block_offsets,
     number_sample,
+    plan_trip_ids,
     resolve_processed_date,
     stamp_processed_date,
 )
@@ -121,8 +121,7 @@ def resolve_contexts(mapping: DataFrame | Mapping[str, list[str]], spark: SparkS
 
 def numbered_trips(trips: DataFrame, processed_date: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """All trips numbered once and stamped: ``trip_id, processed_date`` + trip columns + lineage."""
-    offsets = block_offsets(trips, block_rows).checkpoint()
-    numbered = assign_trip_id(trips, block_rows, offsets=offsets)
+    numbered = assign_trip_id(trips, plan=plan_trip_ids(trips, block_rows))
     return stamp_processed_date(numbered.drop(S.SOURCE_MONTH), processed_date).select(
         S.TRIP_KEY, S.PARTITION_COL, *[c for c in numbered.columns if c not in (S.TRIP_KEY, S.SOURCE_MONTH)]
     )
