@@ -9,7 +9,8 @@ partition overwrite: rerunning a date replaces that date and leaves every other
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,18 +41,40 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def run_together(actions: list[Callable[[], None]]) -> None:
+    """Run independent Spark actions as concurrent jobs; re-raise the first failure after all end."""
+    if len(actions) <= 1:
+        for a in actions:
+            a()
+        return
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(a) for a in actions]
+    for f in futures:
+        f.result()
+
+
+def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+    """Write ``df`` under ``path``, replacing only the partitions present in ``df``."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_cols)
+        .parquet(path)
+    )
+
+
 def write_raw_tables(tables: Mapping[str, DataFrame], root: str) -> None:
     """Write each table under ``root/<name>``, partitioned by ``processed_date``.
 
-    Only the dates present in a table are replaced; no index or extra column is written.
+    Only the dates present in a table are replaced; no index or extra column is written. The
+    tables are independent projections, so their write jobs run concurrently.
     """
-    for name, df in tables.items():
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(S.PARTITION_COL)
-            .parquet(table_path(root, name))
-        )
+    run_together(
+        [
+            (lambda df=df, name=name: write_partitioned(df, table_path(root, name), [S.PARTITION_COL]))
+            for name, df in tables.items()
+        ]
+    )
 
 
 def read_raw_table(spark: SparkSession, root: str, name: str, processed_date: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from tripstack import schema as S
 from tripstack.operators.contexts import rejoin_raw_tables, split_by_context
 from tripstack.operators.keys import assign_trip_id, resolve_processed_date, stamp_processed_date
-from tripstack.plans.raw_layer import read_raw_table, table_path
+from tripstack.plans.raw_layer import read_raw_table, run_together, table_path, write_partitioned
 from tripstack.streaming.sources import is_single_file, read_parquet_stream
 from tripstack.workspace import path_exists
 
@@ -56,14 +56,16 @@ def write_batch(
             offset = rows_before(spark, root, batch_id)
             numbered = assign_trip_id(batch).withColumn(S.TRIP_KEY, F.col(S.TRIP_KEY) + F.lit(offset))
             stamped = stamp_processed_date(numbered.drop(S.SOURCE_MONTH), processed_date)
-            for name, df in split_by_context(stamped, contexts).items():
-                (
-                    df.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
-                    .write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy(S.PARTITION_COL, BATCH_COL)
-                    .parquet(table_path(root, name))
-                )
+            tables = {
+                name: df.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
+                for name, df in split_by_context(stamped, contexts).items()
+            }
+            run_together(
+                [
+                    (lambda df=df, name=name: write_partitioned(df, table_path(root, name), [S.PARTITION_COL, BATCH_COL]))
+                    for name, df in tables.items()
+                ]
+            )
         (
             spark.createDataFrame([(n, batch_id)], LEDGER_SCHEMA)
             .write.mode("overwrite")
