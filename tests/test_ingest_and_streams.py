@@ -13,7 +13,7 @@ from tripstack import schema as S
 from tripstack.plans import ingest as ingest_plan
 from tripstack.plans import jobs
 from tripstack.sources.staging import StagingArea
-from tripstack.sources.trip_files import month_file_paths, read_trip_files, read_trip_table
+from tripstack.sources.trip_files import month_file_paths, read_month_range, read_trip_files, read_trip_table
 from tripstack.streaming import profile_stream, raw_layer_stream
 
 
@@ -91,6 +91,11 @@ def test_monthly_files_read_under_one_schema(spark, scratch):
     assert got == [("fhvhv_tripdata_2024-12.parquet", 60, None), ("fhvhv_tripdata_2025-01.parquet", 70, 1.5)]
     with pytest.raises(Exception):
         read_trip_files(spark, month_file_paths(scratch, ["2025-02"])).count()
+    assert read_month_range(spark, scratch, "2024-12", "2025-1").count() == 2
+    with pytest.raises(ValueError):
+        read_month_range(spark, scratch, "2025-01", "2024-12")
+    with pytest.raises(Exception):
+        read_month_range(spark, scratch, "2024-12", "2025-02").count()
 
 
 def _write_monthly_copies(spark, data_root, folder):
@@ -125,3 +130,23 @@ def test_stream_counts_match_batch(spark, data_root, scratch):
 def test_stream_ingest_lands_each_month_once(spark, data_root, scratch):
     a = jobs.stream_ingest_months(spark, str(data_root / "sf0.001"), root=scratch).count()
     assert a == read_trip_table(spark, str(data_root / "sf0.001" / "trip_records.parquet")).count()
+
+
+def test_stream_ingest_follows_catalog_files_and_restarts(spark, data_root, scratch):
+    from tripstack.streaming import ingest_stream
+
+    trips, catalog, _, _ = _tables(spark, data_root)
+    rows = catalog.orderBy("published_at").collect()
+    feed = f"{scratch}/feed"
+    for i in range(0, len(rows), 4):
+        spark.createDataFrame(rows[i:i + 4], catalog.schema).coalesce(1).write.parquet(f"{feed}/batch{i:02d}")
+    staging = StagingArea(spark, f"{scratch}/staging")
+    ck = f"{scratch}/ck"
+    for _ in range(2):
+        ingest_stream.run_until_drained(spark, f"{feed}/*", catalog.schema, trips, staging, ck, max_files_per_trigger=1)
+    landed = _rows(staging.read().groupBy(S.SOURCE_MONTH).count())
+    want = _rows(trips.groupBy(F.regexp_extract(S.SOURCE_FILE, r"([0-9]{4}-[0-9]{2})\.parquet$", 1).alias(S.SOURCE_MONTH)).count())
+    assert landed == want
+    report = ingest_stream.unreadable_report(spark, staging).collect()
+    assert [r.source_month for r in report] == ["2025-05"]
+    assert len(staging.ledger().collect()) == len(want)

@@ -7,6 +7,7 @@ from tripstack.sources.trip_files import (
     month_file_paths,
     read_table,
     read_trip_files,
+    read_month_range,
     read_trip_table,
 )
 
@@ -17,6 +18,7 @@ __all__ = [
     "month_file_paths",
     "read_table",
     "read_trip_files",
+    "read_month_range",
     "read_trip_table",
     "readable_files",
     "staged_leftovers",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripstack import schema as S
+from tripstack.functions.months import expand_months
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -61,6 +62,17 @@ def read_trip_files(
     return _with_lineage(df) if lineage else df
 
 
+def read_month_range(
+    spark: SparkSession, root: str, start: str, end: str, schema: T.StructType | None = None, lineage: bool = True
+) -> DataFrame:
+    """Read the monthly files from ``start`` to ``end`` inclusive under ``root`` as one table.
+
+    The range is checked (``ValueError`` if invalid or reversed) before any file is touched; a
+    month whose file is missing makes the read fail instead of silently returning fewer months.
+    """
+    return read_trip_files(spark, month_file_paths(root, expand_months(start, end)), schema, lineage)
+
+
 def month_file_paths(root: str, months: Iterable[str]) -> list[str]:
     """Paths of the monthly files for the given ``yyyy-MM`` months under ``root``."""
     root = root.rstrip("/")
