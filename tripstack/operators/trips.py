@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -150,3 +150,33 @@ def trip_time_mismatch(df: DataFrame, tolerance_seconds: float = 1.0) -> DataFra
             F.max("_gap").alias("max_abs_diff_seconds"),
         )
     )
+
+
+BASE_COLUMNS = ["dispatching_base_num", "originating_base_num"]
+
+
+def base_spelling_variants(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Base codes written in more than one way (case or surrounding blanks), with rows per spelling.
+
+    The raw layer copies codes unchanged, so ``B02764``, ``b02764`` and ``B02764 `` stay three
+    values; this report shows where that happens. Rows are first counted per distinct spelling -
+    an aggregation combined map-side, whose result is as small as the set of codes - and only
+    that small table is grouped by the normalised code.
+    """
+    cols = columns or BASE_COLUMNS
+    spellings = None
+    for c in cols:
+        part = (
+            df.filter(F.col(c).isNotNull())
+            .groupBy(F.col(c).alias("spelling"))
+            .agg(F.count(F.lit(1)).alias("n_rows"))
+            .select(F.lit(c).alias("column_name"), "spelling", "n_rows")
+        )
+        spellings = part if spellings is None else spellings.unionByName(part)
+    normalised = spellings.withColumn("base_code", F.upper(F.trim(F.col("spelling"))))
+    variants = F.count(F.lit(1)).over(Window.partitionBy("column_name", "base_code"))
+    return (
+        normalised.withColumn("n_spellings", variants)
+        .filter(F.col("n_spellings") > 1)
+        .select("column_name", "base_code", "spelling", "n_rows")
+    )

@@ -190,6 +190,11 @@ def trip_time_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_ops.trip_time_mismatch(_trips(spark, data_dir))
 
 
+def base_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base codes written in more than one way, with the rows carrying each spelling."""
+    return trip_ops.base_spelling_variants(_trips(spark, data_dir))
+
+
 def monthly_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and late rows per monthly file."""
     return trip_ops.monthly_row_counts(_trips(spark, data_dir))
