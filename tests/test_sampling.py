@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tripstack import schema as S
 from tripstack.operators.keys import number_sample
 from tripstack.operators.sampling import preview, random_sample
+from tripstack.plans.exploration import data_check_month, explore_trip_month
 from tripstack.sources.trip_files import read_trip_table
 
 
@@ -73,3 +75,20 @@ def test_preview(spark, data_root):
     assert preview(trips, 10).count() == 10
     first = preview(trips, 3, order_by=[S.SOURCE_ROW]).select(S.SOURCE_ROW).collect()
     assert [r[0] for r in first] == [0, 1, 2]
+
+
+def test_exploring_a_file(spark, data_root):
+    trips = _trips(spark, data_root, "odd")
+    out = explore_trip_month(trips, "fhvhv_tripdata_2025-01.parquet", n=50_000, seed=1)
+    rows = out.orderBy("position").collect()
+    assert [r.position for r in rows] == list(range(1, 26))
+    n = trips.filter(F.col(S.SOURCE_FILE) == "fhvhv_tripdata_2025-01.parquet").count()
+    assert {r.sample_rows for r in rows} == {n}
+    exact = trips.filter(F.col(S.SOURCE_FILE) == "fhvhv_tripdata_2025-01.parquet").filter(F.col("on_scene_datetime").isNull()).count()
+    assert [r.null_pct for r in rows if r.column_name == "on_scene_datetime"] == [100.0 * exact / n]
+    small = explore_trip_month(trips, "fhvhv_tripdata_2025-01.parquet", n=500, seed=1)
+    assert {r.sample_rows for r in small.collect()} == {500}
+    check = data_check_month(trips, "fhvhv_tripdata_2025-01.parquet")
+    assert check.total_rows == n and check.rows.count() == 10
+    with pytest.raises(FileNotFoundError):
+        explore_trip_month(trips, "fhvhv_tripdata_2025-04.parquet")

@@ -142,10 +142,14 @@ def duplicate_trip_rows(
     )
 
 
-def select_trip_file(df: DataFrame, file_name: str) -> DataFrame:
-    """Rows of one monthly file (exact name); ``FileNotFoundError`` when the file has no rows."""
+def select_trip_file(df: DataFrame, file_name: str, check: bool = True) -> DataFrame:
+    """Rows of one monthly file (exact name); ``FileNotFoundError`` when the file has no rows.
+
+    With ``check=False`` the caller takes over the emptiness check (for instance from a count it
+    needs anyway).
+    """
     rows = df.filter(F.col(S.SOURCE_FILE) == F.lit(file_name))
-    if rows.limit(1).count() == 0:
+    if check and rows.limit(1).count() == 0:
         raise FileNotFoundError(f"no trip file named {file_name!r}")
     return rows
 

@@ -17,6 +17,14 @@ from tripstack.operators.trips import select_trip_file, trip_durations
 log = logging.getLogger(__name__)
 
 
+def _count_file(rows: DataFrame, source_file: str) -> int:
+    total = row_count(rows).first()[0]
+    if total == 0:
+        raise FileNotFoundError(f"no trip file named {source_file!r}")
+    log.info("%s holds %d rows", source_file, total)
+    return total
+
+
 def explore_trip_month(
     trips: DataFrame, source_file: str, n: int = 50_000, seed: int = 0, columns: list[str] | None = None
 ) -> DataFrame:
@@ -27,10 +35,9 @@ def explore_trip_month(
     NaN in floating columns), exact when the file has at most ``n`` rows.
     """
     cols = columns or [c for c in S.TRIP_COLUMNS if c in trips.columns]
-    rows = select_trip_file(trips, source_file)
-    total = row_count(rows).first()[0]
-    log.info("%s holds %d rows", source_file, total)
-    sample = random_sample(rows, n, seed)
+    rows = select_trip_file(trips, source_file, check=False)
+    total = _count_file(rows, source_file)
+    sample = random_sample(rows, n, seed, total=total)
     fields = [f for f in rows.schema.fields if f.name in cols]
     agg = sample.agg(
         F.count(F.lit(1)).alias("sample_rows"),
@@ -68,7 +75,6 @@ class MonthCheck:
 
 def data_check_month(trips: DataFrame, source_file: str, n: int = 10) -> MonthCheck:
     """The file's total row count, and ``n`` of its rows with waiting and travel times."""
-    rows = select_trip_file(trips, source_file)
-    total = row_count(rows).first()[0]
-    log.info("%s holds %d rows", source_file, total)
+    rows = select_trip_file(trips, source_file, check=False)
+    total = _count_file(rows, source_file)
     return MonthCheck(total, preview(trip_durations(rows), n))
