@@ -12,9 +12,9 @@ put them in a fresh folder under ``spark.checkpoint.dir`` unless given a ``root`
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripstack import schema as S
+from tripstack.functions.months import file_month
 from tripstack.operators import contexts as ctx_ops
 from tripstack.operators import keys as key_ops
 from tripstack.operators import profile as profile_ops
@@ -51,7 +51,8 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _trip_columns(df: DataFrame) -> list[str]:
-    return [c for c in df.columns if c not in S.LINEAGE_COLUMNS[1:] and c != "sample_key"]
+    """The stored columns of a trip table, without storage lineage or the sample's draw key."""
+    return [c for c in df.columns if c not in (S.SOURCE_PATH, S.SOURCE_ROW, "sample_key")]
 
 
 # -- month ranges and landing ----------------------------------------------------------------
@@ -348,7 +349,7 @@ def rerun_raw_layer_date(spark: SparkSession, data_dir: str, root: str | None =
     root = root or fresh_dir(spark, "raw_layer")
     trips = _trips(spark, data_dir, lineage=True)
     mapping = _table(spark, data_dir, "context_columns")
-    month = F.regexp_extract(F.col(S.SOURCE_FILE), r"([0-9]{4}-[0-9]{2})\.parquet$", 1)
+    month = file_month(S.SOURCE_FILE)
     first_half = trips.filter((month >= "2024-07") & (month <= "2024-12"))
     second_half = trips.filter((month >= "2025-01") & (month <= "2025-06"))
     raw_plan.build_raw_layer(first_half, mapping, root, "20250905").collect()

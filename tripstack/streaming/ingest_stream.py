@@ -10,7 +10,6 @@ report instead of staging. The checkpoint keeps progress across restarts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripstack import schema as S
