@@ -1,5 +1,6 @@
 """Reading trip files, the source catalog and the staging table."""
 
+from tripstack.sources.footers import stored_schemas
 from tripstack.sources.catalog import landed_files, readable_files, staged_leftovers
 from tripstack.sources.staging import StagingArea
 from tripstack.sources.trip_files import (
@@ -22,4 +23,5 @@ __all__ = [
     "read_trip_table",
     "readable_files",
     "staged_leftovers",
+    "stored_schemas",
 ]

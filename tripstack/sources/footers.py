@@ -1,0 +1,72 @@
+"""Stored schemas of Parquet files, read from their footers inside Spark tasks.
+
+Reading real monthly files under one explicit schema hides which columns each file lacks or
+stores under another type. ``stored_schemas`` lists every file's own schema instead: the paths
+are spread over tasks and each task reads only the footers of its files with Arrow, so the
+driver never opens the files itself. The result has the layout the drift report expects:
+``file_name, position, column_name, data_type, nullable``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+
+FOOTER_DDL = "file_name string, position int, column_name string, data_type string, nullable boolean"
+
+
+def arrow_type_name(t) -> str:
+    """Spark's short name for an Arrow type, as Spark would read it from Parquet."""
+    import pyarrow as pa
+
+    if pa.types.is_string(t) or pa.types.is_large_string(t):
+        return "string"
+    if pa.types.is_int8(t):
+        return "tinyint"
+    if pa.types.is_int16(t):
+        return "smallint"
+    if pa.types.is_int32(t):
+        return "int"
+    if pa.types.is_int64(t):
+        return "bigint"
+    if pa.types.is_float32(t):
+        return "float"
+    if pa.types.is_float64(t):
+        return "double"
+    if pa.types.is_boolean(t):
+        return "boolean"
+    if pa.types.is_date(t):
+        return "date"
+    if pa.types.is_timestamp(t):
+        return "timestamp" if t.tz is not None else "timestamp_ntz"
+    if pa.types.is_decimal(t):
+        return f"decimal({t.precision},{t.scale})"
+    if pa.types.is_binary(t) or pa.types.is_large_binary(t):
+        return "binary"
+    return str(t)
+
+
+def _read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    import pyarrow.fs as pafs
+    import pyarrow.parquet as pq
+
+    for batch in batches:
+        rows = []
+        for path in batch["path"]:
+            fs, inner = pafs.FileSystem.from_uri(path)
+            with fs.open_input_file(inner) as f:
+                schema = pq.read_schema(f)
+            name = inner.rstrip("/").rsplit("/", 1)[-1]
+            for i, field in enumerate(schema):
+                rows.append((name, i + 1, field.name, arrow_type_name(field.type), True))
+        yield pd.DataFrame(rows, columns=["file_name", "position", "column_name", "data_type", "nullable"])
+
+
+def stored_schemas(spark: SparkSession, paths: Iterable[str], files_per_task: int = 64) -> DataFrame:
+    """One row per column of every file: its stored name and type (declared nullable, as Spark reads it)."""
+    uris = [p if "://" in p else f"file://{p}" for p in paths]
+    n_tasks = max(1, (len(uris) + files_per_task - 1) // files_per_task)
+    files = spark.createDataFrame([(u,) for u in uris], "path string").repartition(n_tasks)
+    return files.mapInPandas(_read_footers, FOOTER_DDL)
