@@ -165,8 +165,12 @@ def build_raw_layer(
     spark = trips.sparkSession
     date = resolve_processed_date(processed_date)
     contexts = resolve_contexts(mapping, spark, mapping_id)
-    tables = split_by_context(numbered_trips(trips, date), contexts)
-    write_raw_tables(tables, root)
+    return _write_layer(numbered_trips(trips, date), contexts, root, date)
+
+
+def _write_layer(numbered: DataFrame, contexts: Mapping[str, list[str]], root: str, date: str) -> DataFrame:
+    spark = numbered.sparkSession
+    write_raw_tables(split_by_context(numbered, contexts), root)
     return (
         raw_layer_summary(spark, root, list(contexts))
         .filter(F.col(S.PARTITION_COL) == date)
@@ -184,10 +188,11 @@ def reconcile_raw_layer(
     """Build the layer for a date, read only that date back, rejoin and compare with the source."""
     spark = trips.sparkSession
     date = resolve_processed_date(processed_date)
-    build_raw_layer(trips, mapping, root, date, mapping_id).collect()
     contexts = resolve_contexts(mapping, spark, mapping_id)
+    numbered = numbered_trips(trips, date)
+    _write_layer(numbered, contexts, root, date).collect()
     rejoined = rejoin_raw_tables(read_raw_layer(spark, root, list(contexts), date))
-    return reconcile_raw_tables(numbered_trips(trips, date), rejoined)
+    return reconcile_raw_tables(numbered, rejoined)
 
 
 def sample_raw_layer(
