@@ -92,3 +92,15 @@ def test_exploring_a_file(spark, data_root):
     assert check.total_rows == n and check.rows.count() == 10
     with pytest.raises(FileNotFoundError):
         explore_trip_month(trips, "fhvhv_tripdata_2025-04.parquet")
+
+
+@pytest.mark.parametrize("rows_per_bucket", [10**9, 500, 37])
+def test_rank_by_key_equals_a_full_sort(spark, data_root, rows_per_bucket):
+    from tripstack.operators.sampling import rank_by_key, sample_key
+
+    trips = _trips(spark, data_root).withColumn("k", sample_key(3, [S.SOURCE_ROW]))
+    ranked = rank_by_key(trips, "k", [S.SOURCE_ROW], "r", rows_per_bucket=rows_per_bucket)
+    got = [r[0] for r in ranked.orderBy("r").select(S.SOURCE_ROW).collect()]
+    want = [r[0] for r in trips.orderBy("k", S.SOURCE_ROW).select(S.SOURCE_ROW).collect()]
+    assert got == want
+    assert sorted(r[0] for r in ranked.select("r").collect()) == list(range(len(want)))

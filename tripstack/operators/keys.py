@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tripstack import schema as S
 from tripstack.functions.months import file_month
+from tripstack.operators.sampling import rank_by_key
 
 DEFAULT_BLOCK_ROWS = 1 << 22
 # Largest estimated size of the block table that is joined by broadcast.
@@ -228,12 +229,14 @@ def stamp_processed_date(df: DataFrame, date: dt.date | str | None = None) -> Da
 def number_sample(sample: DataFrame, order_by: list[str] | None = None) -> DataFrame:
     """Number a drawn sample 0 to m-1 in its draw order (``trip_id`` in front).
 
-    The sample is bounded by its requested size, so the single ordered window is small. The
-    default order is the sample's draw key, then its storage position, which makes ids depend
-    only on seed and input.
+    The default order is the sample's draw key, then its storage position, which makes ids
+    depend only on seed and input; it is ranked bucket by bucket (see ``rank_by_key``), so no
+    task orders the whole sample. A custom ``order_by`` is ranked in one ordered window.
     """
     if S.TRIP_KEY in sample.columns:
         raise ValueError("sample already has a trip_id column; refusing to overwrite it")
-    order = order_by or ["sample_key", S.SOURCE_PATH, S.SOURCE_ROW]
-    w = Window.orderBy(*order)
+    if order_by is None:
+        ranked = rank_by_key(sample, "sample_key", [S.SOURCE_PATH, S.SOURCE_ROW], S.TRIP_KEY)
+        return ranked.select(S.TRIP_KEY, *sample.columns)
+    w = Window.orderBy(*order_by)
     return sample.select((F.row_number().over(w) - 1).cast("bigint").alias(S.TRIP_KEY), *sample.columns)
