@@ -119,3 +119,6 @@ def test_sample_layer_has_its_own_root(spark, trips, scratch):
     ids = sorted(r[0] for r in out.select(S.TRIP_KEY).collect())
     assert ids == list(range(500))
     assert out.columns == [S.TRIP_KEY, S.PARTITION_COL] + S.TRIP_COLUMNS
+    assert out.select(*S.TRIP_COLUMNS).exceptAll(trips.select(*S.TRIP_COLUMNS)).count() == 0
+    again = sample_raw_layer(trips, mapping, f"{scratch}/sample2", 500, 1, "20250905", full_root=scratch)
+    assert out.exceptAll(again).count() == 0
