@@ -81,11 +81,21 @@ def test_monthly_files_read_under_one_schema(spark, scratch):
     # made-up monthly files: one lacks cbd_congestion_fee, one stores trip_time as int32
     ts = dt.datetime(2024, 12, 1, 8, 0)
     a = pa.table({"hvfhs_license_num": ["HV1"], "pickup_datetime": [ts], "trip_time": pa.array([60], pa.int32())})
-    b = pa.table({"hvfhs_license_num": ["HV2"], "pickup_datetime": [ts], "trip_time": pa.array([70], pa.int64()), "cbd_congestion_fee": [1.5]})
+    b = pa.table(
+        {
+            "hvfhs_license_num": ["HV2"],
+            "pickup_datetime": [ts],
+            "trip_time": pa.array([70], pa.int64()),
+            "PULocationID": pa.array([132], pa.int64()),
+            "cbd_congestion_fee": [1.5],
+        }
+    )
     paths = month_file_paths(scratch, ["2024-12", "2025-01"])
     pq.write_table(a, paths[0])
     pq.write_table(b, paths[1])
     df = read_trip_files(spark, paths)
+    assert dict(df.dtypes)["PULocationID"] == "int"
+    assert sorted(r.PULocationID or 0 for r in df.collect()) == [0, 132]
     assert dict(df.dtypes)["trip_time"] == "bigint"
     got = sorted((r.source_file, r.trip_time, r.cbd_congestion_fee) for r in df.collect())
     assert got == [("fhvhv_tripdata_2024-12.parquet", 60, None), ("fhvhv_tripdata_2025-01.parquet", 70, 1.5)]

@@ -51,15 +51,38 @@ def read_trip_files(
     """Read monthly trip files as one table, tagging each row with its file name.
 
     The files are read under one explicit schema (the expected trip schema by default): a column a
-    file lacks reads as null and a narrower integer widens, instead of Spark silently dropping
-    columns missing from the one footer it would otherwise infer from. A missing path is an error.
+    file lacks reads as null, instead of Spark silently dropping columns missing from the one
+    footer it would otherwise infer from. Integer and floating columns are read at their widest
+    width - so a file storing ``bigint`` where the schema says ``int`` still reads - and then cast
+    to the schema; a value that does not fit fails the read. A missing path is an error.
     """
     paths = list(paths)
     if not paths:
         raise ValueError("no trip files to read")
-    df = spark.read.schema(schema or S.trip_schema()).parquet(*paths)
-    df = df.withColumn(S.SOURCE_FILE, F.col("_metadata.file_name"))
-    return _with_lineage(df) if lineage else df
+    target = schema or S.trip_schema()
+    df = spark.read.schema(widened_schema(target)).parquet(*paths)
+    df = df.select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields],
+        F.col("_metadata.file_name").alias(S.SOURCE_FILE),
+        F.col("_metadata"),
+    )
+    df = _with_lineage(df) if lineage else df
+    return df.drop("_metadata")
+
+
+def widened_schema(schema: T.StructType) -> T.StructType:
+    """The schema with integer columns as ``bigint`` and floating columns as ``double``."""
+    ints = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+    floats = (T.FloatType, T.DoubleType)
+
+    def widen(t: T.DataType) -> T.DataType:
+        if isinstance(t, ints):
+            return T.LongType()
+        if isinstance(t, floats):
+            return T.DoubleType()
+        return t
+
+    return T.StructType([T.StructField(f.name, widen(f.dataType), True) for f in schema.fields])
 
 
 def read_month_range(
