@@ -183,3 +183,14 @@ def test_stored_schemas_feed_the_drift_report(spark, scratch):
         ("fhvhv_tripdata_2024-12.parquet", "cbd_congestion_fee", "missing", "double", None),
         ("fhvhv_tripdata_2024-12.parquet", "trip_time", "type", "bigint", "int"),
     ]
+
+
+def test_stream_raw_layer_job_on_interleaved_file(spark, data_root, scratch):
+    out = jobs.stream_raw_layer(spark, str(data_root / "odd"), root=scratch)
+    trips = read_trip_table(spark, str(data_root / "odd" / "trip_records.parquet"))
+    n = trips.count()
+    assert sorted(r[0] for r in out.select(S.TRIP_KEY).collect()) == list(range(n))
+    cols = S.TRIP_COLUMNS
+    assert out.select(*cols).exceptAll(trips.select(*cols)).count() == 0
+    assert trips.select(*cols).exceptAll(out.select(*cols)).count() == 0
+    assert {r[0] for r in out.select(S.PARTITION_COL).distinct().collect()} == {"20250905"}
