@@ -122,15 +122,27 @@ def plan_trip_ids(
     df: DataFrame,
     block_rows: int = DEFAULT_BLOCK_ROWS,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    reliable: bool = True,
 ) -> TripIdPlan:
-    """Count the input's (month, file) groups - or blocks, if a file interleaves months - once."""
+    """Count the input's (month, file) groups - or blocks, if a file interleaves months - once.
+
+    The small table is checkpointed to the shared checkpoint folder; with ``reliable=False`` it is
+    only persisted (for callers whose input is itself persisted for a short time, such as a
+    micro-batch; call ``release`` when done).
+    """
     _require_lineage(df, "assign_trip_id")
+
+    def materialise(t: DataFrame) -> DataFrame:
+        return t.checkpoint() if reliable else t.persist()
+
     chosen: int | None = None
-    offsets = block_offsets(df, None).checkpoint()
+    offsets = materialise(block_offsets(df, None))
     for attempt in (None, block_rows):
         if attempt is not None:
             chosen = attempt
-            offsets = block_offsets(df, attempt).checkpoint()
+            if not reliable:
+                offsets.unpersist()
+            offsets = materialise(block_offsets(df, attempt))
         stats = offsets.agg(
             F.count(F.lit(1)).alias("n"),
             F.count_if(~F.col("_contiguous")).alias("mixed"),
@@ -144,6 +156,11 @@ def plan_trip_ids(
     return TripIdPlan(offsets, chosen, int(stats.n), int(stats.mixed), int(stats.bytes) <= max_broadcast_bytes)
 
 
+def release(plan: TripIdPlan) -> None:
+    """Drop a plan's persisted block table."""
+    plan.offsets.unpersist()
+
+
 def assign_trip_id(
     df: DataFrame,
     block_rows: int = DEFAULT_BLOCK_ROWS,

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tripstack import schema as S
 from tripstack.operators.contexts import rejoin_raw_tables, split_by_context
-from tripstack.operators.keys import assign_trip_id, resolve_processed_date, stamp_processed_date
+from tripstack.operators.keys import assign_trip_id, plan_trip_ids, release, resolve_processed_date, stamp_processed_date
 from tripstack.plans.raw_layer import read_raw_table, run_together, table_path, write_partitioned
 from tripstack.streaming.sources import is_single_file, read_parquet_stream
 from tripstack.workspace import path_exists
@@ -50,11 +50,13 @@ def write_batch(
     """Number, stamp, split and write one micro-batch, then record it in the ledger."""
     spark = batch.sparkSession
     batch = batch.persist()
+    plan = None
     try:
         n = batch.count()
         if n:
             offset = rows_before(spark, root, batch_id)
-            numbered = assign_trip_id(batch).withColumn(S.TRIP_KEY, F.col(S.TRIP_KEY) + F.lit(offset))
+            plan = plan_trip_ids(batch, reliable=False)
+            numbered = assign_trip_id(batch, plan=plan).withColumn(S.TRIP_KEY, F.col(S.TRIP_KEY) + F.lit(offset))
             stamped = stamp_processed_date(numbered.drop(S.SOURCE_MONTH), processed_date)
             tables = {
                 name: df.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
@@ -74,6 +76,8 @@ def write_batch(
             .parquet(_ledger_path(root))
         )
     finally:
+        if plan is not None:
+            release(plan)
         batch.unpersist()
 
 
