@@ -194,3 +194,20 @@ def test_stream_raw_layer_job_on_interleaved_file(spark, data_root, scratch):
     assert out.select(*cols).exceptAll(trips.select(*cols)).count() == 0
     assert trips.select(*cols).exceptAll(out.select(*cols)).count() == 0
     assert {r[0] for r in out.select(S.PARTITION_COL).distinct().collect()} == {"20250905"}
+
+
+def test_a_month_failing_mid_write_leaves_nothing_and_stops_nothing(spark, data_root, scratch):
+    trips, catalog, _, _ = _tables(spark, data_root)
+    bad = "fhvhv_tripdata_2024-11.parquet"
+    # a made-up read failure: every row of one file raises while being written
+    broken = trips.withColumn(
+        "tips", F.when(F.col(S.SOURCE_FILE) == bad, F.raise_error(F.lit("simulated read failure"))).otherwise(F.col("tips"))
+    )
+    staging = StagingArea(spark, scratch)
+    status = {r.source_month: r for r in ingest_plan.ingest_months(staging, broken, catalog, "2024-10", "2024-12").collect()}
+    assert status["2024-11"].status == "failed" and "simulated read failure" in status["2024-11"].error
+    assert status["2024-10"].status == "loaded" and status["2024-12"].status == "loaded"
+    months = {r[0] for r in staging.read().select(S.SOURCE_MONTH).distinct().collect()}
+    assert months == {"2024-10", "2024-12"}
+    retry = {r.source_month: r.status for r in ingest_plan.ingest_months(staging, trips, catalog, "2024-10", "2024-12").collect()}
+    assert retry == {"2024-10": "skipped", "2024-11": "loaded", "2024-12": "skipped"}
