@@ -1,7 +1,7 @@
 """Run one job from the command line, e.g. under ``spark-submit``.
 
-    spark-submit -m tripstack build_raw_layer /data/trips --param processed_date=20250905 \
-        --param root=/lake/raw --out /lake/reports/build_20250905
+    spark-submit --py-files tripstack.zip tripstack/__main__.py build_raw_layer /data/trips \
+        --param processed_date=20250905 --param root=/lake/raw --out /lake/reports/build_20250905
 
 The job's result is written as Parquet to ``--out`` (replacing it), or its first rows are shown.
 """
