@@ -104,18 +104,22 @@ def ingest_months(
     start: str,
     end: str,
     run_id: int | None = None,
+    known_entries: dict[str, CatalogEntry] | None = None,
+    known_landed: set[str] | None = None,
 ) -> DataFrame:
     """One landing run over ``start``..``end``; returns its status table.
 
     ``status`` is ``skipped`` (landed before this run), ``loaded`` or ``failed``; ``n_rows`` is the
     number of rows landed for a loaded month, read back from staging; ``error`` says why a month
     failed. An invalid or reversed range raises ``ValueError`` before any data is read.
+    ``known_entries`` (catalog rows by file name) and ``known_landed`` (landed months, updated in
+    place) spare a caller running many ranges from re-reading them for every run.
     """
     spark = trips.sparkSession
     months = expand_months(start, end)
     names = {m: S.month_file_name(m) for m in months}
-    entries = _catalog_entries(catalog, list(names.values()))
-    landed = staging.landed_months()
+    entries = known_entries if known_entries is not None else _catalog_entries(catalog, list(names.values()))
+    landed = known_landed if known_landed is not None else staging.landed_months()
 
     status: dict[str, tuple[str, str | None]] = {}
     loadable: list[str] = []
@@ -146,6 +150,8 @@ def ingest_months(
     staging.record([(names[m], m, entries[names[m]].content_length, counts[m], run_id) for m in loaded])
     for m in loaded:
         status[m] = ("loaded", None)
+    if known_landed is not None:
+        known_landed.update(loaded)
 
     rows = [
         (run_id, m, status[m][0], counts.get(m) if status[m][0] == "loaded" else None, status[m][1])
@@ -175,6 +181,11 @@ def replay_ingest_requests(
         .orderBy("requested_at", "run_id")
         .collect()
     )
+    wanted = sorted(
+        {S.month_file_name(m) for r in runs if r.problem is None for m in expand_months(r.start_norm, r.end_norm)}
+    )
+    entries = _catalog_entries(catalog, wanted)
+    landed = staging.landed_months()
     for r in runs:
         if r.problem is not None:
             status = spark.createDataFrame(
@@ -182,7 +193,10 @@ def replay_ingest_requests(
                 STATUS_SCHEMA,
             )
         else:
-            status = ingest_months(staging, trips, catalog, r.start_norm, r.end_norm, run_id=r.run_id)
+            status = ingest_months(
+                staging, trips, catalog, r.start_norm, r.end_norm, run_id=r.run_id,
+                known_entries=entries, known_landed=landed,
+            )
         (
             status.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
