@@ -10,6 +10,7 @@ import pytest
 import xxhash
 
 from tripstack import schema as S
+from tripstack.operators import sampling
 from tripstack.operators.sampling import random_sample
 from tripstack.plans import jobs
 from tripstack.sources.trip_files import read_trip_table
@@ -75,7 +76,9 @@ def _spark_xxhash64(seed: int, name: str, row: int) -> int:
     return h - (1 << 64) if h >= 1 << 63 else h
 
 
-def test_sample_is_exactly_the_smallest_keys(spark, data_root):
+@pytest.mark.parametrize("rows_per_bucket", [200_000, 100])
+def test_sample_is_exactly_the_smallest_keys(spark, data_root, monkeypatch, rows_per_bucket):
+    monkeypatch.setattr(sampling, "ROWS_PER_BUCKET", rows_per_bucket)
     path = str(data_root / "sf0.01" / "trip_records.parquet")
     trips = read_trip_table(spark, path, lineage=True)
     n, seed = 1500, 99
