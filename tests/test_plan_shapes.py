@@ -41,3 +41,35 @@ def test_no_python_in_hot_paths(spark, data_root):
     for job in (jobs.trip_durations, jobs.duplicate_trip_rows, jobs.assign_trip_id, jobs.monthly_null_profile):
         plan = plan_of(job(spark, d))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, job.__name__
+
+
+def _scan_metric(plan, name):
+    found = []
+
+    def walk(p):
+        metrics = p.metrics()
+        if p.nodeName().startswith("Scan") and metrics.contains(name):
+            found.append(metrics.get(name).get().value())
+        children = p.children().iterator()
+        while children.hasNext():
+            walk(children.next())
+
+    walk(plan)
+    return found
+
+
+def test_landing_from_a_folder_reads_only_the_months_it_lands(spark, scratch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from pyspark.sql import functions as F
+
+    from tripstack.plans.ingest import month_rows
+    from tripstack.sources.trip_files import month_file_paths, read_trip_files
+
+    for i, path in enumerate(month_file_paths(scratch, ["2025-01", "2025-02", "2025-03"])):
+        pq.write_table(pa.table({"trip_time": pa.array([i] * 10, pa.int64())}), path)
+    source = read_trip_files(spark, [scratch])
+    rows = month_rows(source, ["fhvhv_tripdata_2025-02.parquet"]).select("source_month", "trip_time")
+    assert rows.filter(F.col("trip_time") == 1).count() == 10
+    rows.collect()
+    assert _scan_metric(rows._jdf.queryExecution().executedPlan(), "numFiles") == [1]
