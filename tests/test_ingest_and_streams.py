@@ -211,3 +211,15 @@ def test_a_month_failing_mid_write_leaves_nothing_and_stops_nothing(spark, data_
     assert months == {"2024-10", "2024-12"}
     retry = {r.source_month: r.status for r in ingest_plan.ingest_months(staging, trips, catalog, "2024-10", "2024-12").collect()}
     assert retry == {"2024-10": "skipped", "2024-11": "loaded", "2024-12": "skipped"}
+
+
+def test_stream_profiles_carry_state_across_batches_and_restarts(spark, data_root, scratch):
+    trips = _write_monthly_copies(spark, data_root, f"{scratch}/in")
+    src = f"{scratch}/in/*"
+    for _ in range(2):
+        nulls = profile_stream.null_profile(spark, src, trips.schema, f"{scratch}/n_out", f"{scratch}/n_ck", max_files_per_trigger=3)
+        counts = profile_stream.monthly_row_counts(spark, src, trips.schema, f"{scratch}/c_out", f"{scratch}/c_ck", max_files_per_trigger=3)
+    want_nulls = jobs.null_profile(spark, str(data_root / "sf0.001"))
+    assert _rows(nulls) == _rows(want_nulls)
+    want_counts = jobs.monthly_row_counts(spark, str(data_root / "sf0.001")).select(S.SOURCE_MONTH, "n_rows")
+    assert _rows(counts) == _rows(want_counts)

@@ -32,18 +32,34 @@ def _drain(agg: DataFrame, out: str, checkpoint: str, shape) -> None:
 
 
 def monthly_row_counts(
-    spark: SparkSession, path: str, schema: T.StructType, out: str, checkpoint: str
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    out: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream trip rows from ``path`` until drained; per-month row counts read back from ``out``."""
-    src = read_parquet_stream(spark, path, schema, single_file=is_single_file(spark, path))
+    src = read_parquet_stream(
+        spark, path, schema, single_file=is_single_file(spark, path), max_files_per_trigger=max_files_per_trigger
+    )
     agg = src.groupBy(file_month(S.SOURCE_FILE).alias(S.SOURCE_MONTH)).agg(F.count(F.lit(1)).alias("n_rows"))
     _drain(agg, out, checkpoint, lambda b: b)
     return spark.read.parquet(out).select(S.SOURCE_MONTH, "n_rows")
 
 
-def null_profile(spark: SparkSession, path: str, schema: T.StructType, out: str, checkpoint: str) -> DataFrame:
+def null_profile(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    out: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Stream trip rows from ``path`` until drained; the null profile read back from ``out``."""
-    src = read_parquet_stream(spark, path, schema, single_file=is_single_file(spark, path))
+    src = read_parquet_stream(
+        spark, path, schema, single_file=is_single_file(spark, path), max_files_per_trigger=max_files_per_trigger
+    )
     fields = list(schema.fields)
     agg = src.agg(F.count(F.lit(1)).alias("_rows"), *missing_counts(fields))
     _drain(agg, out, checkpoint, lambda b: profile_from_counts(b, fields))
