@@ -73,3 +73,10 @@ def test_landing_from_a_folder_reads_only_the_months_it_lands(spark, scratch):
     assert rows.filter(F.col("trip_time") == 1).count() == 10
     rows.collect()
     assert _scan_metric(rows._jdf.queryExecution().executedPlan(), "numFiles") == [1]
+
+
+def test_numbering_ranks_by_window_only_for_interleaved_files(spark, data_root):
+    whole = plan_of(jobs.assign_trip_id(spark, str(data_root / "sf0.01")))
+    assert "Window" not in whole and "Exchange hashpartitioning" not in whole
+    mixed = plan_of(jobs.assign_trip_id(spark, str(data_root / "odd")))
+    assert "Window" in mixed
