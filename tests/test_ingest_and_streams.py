@@ -223,3 +223,15 @@ def test_stream_profiles_carry_state_across_batches_and_restarts(spark, data_roo
     assert _rows(nulls) == _rows(want_nulls)
     want_counts = jobs.monthly_row_counts(spark, str(data_root / "sf0.001")).select(S.SOURCE_MONTH, "n_rows")
     assert _rows(counts) == _rows(want_counts)
+
+
+def test_staging_consistency_flags_a_changed_month(spark, data_root, scratch):
+    trips, catalog, _, _ = _tables(spark, data_root)
+    staging = StagingArea(spark, scratch)
+    ingest_plan.ingest_months(staging, trips, catalog, "2024-10", "2024-12").collect()
+    assert all(r.consistent for r in ingest_plan.staging_consistency(staging, trips).collect())
+    shrunk = ingest_plan.month_rows(trips, ["fhvhv_tripdata_2024-11.parquet"]).limit(5)
+    staging.write_months(shrunk)
+    got = {r.source_month: (r.staged_rows, r.consistent) for r in ingest_plan.staging_consistency(staging, trips).collect()}
+    assert got["2024-11"] == (5, False)
+    assert got["2024-10"][1] and got["2024-12"][1]

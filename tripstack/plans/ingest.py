@@ -218,3 +218,27 @@ def fresh_staging(spark: SparkSession, root: str) -> StagingArea:
     if path_exists(spark, f"{root.rstrip('/')}/trips"):
         raise ValueError(f"{root} already holds a staging table")
     return StagingArea(spark, root)
+
+
+def staging_consistency(staging: StagingArea, trips: DataFrame) -> DataFrame:
+    """Per landed month: rows in the staging table, in the ledger and at the source, and whether they agree.
+
+    A month whose staged rows drifted from what was recorded when it landed, or from its source
+    file, shows ``consistent = false``. Source rows are counted per file in one aggregation over
+    the file-name column only.
+    """
+    staged = staging.read().groupBy(S.SOURCE_MONTH).agg(F.count(F.lit(1)).alias("staged_rows"))
+    ledger = staging.ledger().select(S.SOURCE_MONTH, "file_name", F.col("n_rows").alias("ledger_rows"))
+    source = trips.groupBy(S.SOURCE_FILE).agg(F.count(F.lit(1)).alias("source_rows"))
+    joined = (
+        ledger.join(staged, S.SOURCE_MONTH, "full_outer")
+        .join(source, F.col("file_name") == F.col(S.SOURCE_FILE), "left")
+        .select(
+            S.SOURCE_MONTH,
+            F.coalesce(F.col("staged_rows"), F.lit(0)).alias("staged_rows"),
+            "ledger_rows",
+            F.coalesce(F.col("source_rows"), F.lit(0)).alias("source_rows"),
+        )
+    )
+    agree = (F.col("staged_rows") == F.col("ledger_rows")) & (F.col("ledger_rows") == F.col("source_rows"))
+    return joined.withColumn("consistent", F.coalesce(agree, F.lit(False)))

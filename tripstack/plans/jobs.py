@@ -109,6 +109,16 @@ def incremental_ingest(
     return staging.read()
 
 
+def staging_consistency(
+    spark: SparkSession, data_dir: str, start: str = INGEST_RANGE[0], end: str = INGEST_RANGE[1], root: str | None = None
+) -> DataFrame:
+    """After one landing run: rows per landed month in staging, in the ledger and at the source."""
+    request_ops.month_range_frame(spark, start, end)
+    staging, trips, catalog = _seeded_staging(spark, data_dir, root)
+    ingest_plan.ingest_months(staging, trips, catalog, start, end).collect()
+    return ingest_plan.staging_consistency(staging, trips)
+
+
 def replay_ingest_requests(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Every logged request run in order against one evolving staging area, with per-month outcomes."""
     root = root or fresh_dir(spark, "replay")
