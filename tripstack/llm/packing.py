@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -19,20 +20,21 @@ from pyspark.sql import functions as F
 
 #: Penalties in tokens of padding: a cut after a sentence, a cut elsewhere, a sequence shorter than the window.
 SENTENCE_CUT, OTHER_CUT, SHORT_SEQUENCE = 2, 8, 24
-#: A stretch without an end of a sentence gets a possible cut after so many tokens.
-STRETCH = 32
+#: Besides the ends of documents, one place in so many tokens is a possible cut: the first end of a sentence there, if any.
+STRETCH = 24
 #: Cuts are chosen over so many tokens at a time; the last, unfinished sequence moves on to the next.
 HORIZON = 1 << 18
 #: Words whose ids a task remembers before it starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 #: Sequence numbers that each partition has for its own.
 _SEQUENCES = 1 << 40
 
 
 class WordTokenizer:
-    """Ids of whole texts by a tokenizer that treats white space only as a separator.
+    """Ids of whole texts by a tokenizer that ignores case and treats white space only as a separator.
 
-    Each distinct word is encoded once and remembered, in batches, which gives the same ids.
+    Each distinct word is encoded once and remembered, without the stop or comma at its end, which
+    such a tokenizer encodes on its own. That gives the same ids as encoding the text.
     """
 
     def __init__(self, definition: str):
@@ -40,22 +42,57 @@ class WordTokenizer:
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._known: dict[str, bytes] = {}
-        ends = [n for word, n in self._tokenizer.get_vocab().items() if word.removesuffix("</w>").endswith((".", "!", "?"))]
         self.ends_sentence = np.zeros(self._tokenizer.get_vocab_size(), dtype=bool)
-        self.ends_sentence[ends] = True
+        self._ends_word = self.ends_sentence.copy()
+        for word, n in self._tokenizer.get_vocab().items():
+            self._ends_word[n] = word.endswith("</w>")
+            self.ends_sentence[n] = word.removesuffix("</w>").endswith((".", "!", "?"))
+        self._signs = {sign: self._encode(sign) for sign in (".", ",")}
+
+    def _encode(self, word: str) -> bytes:
+        return np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def _learn_plain(self, words: list[str]) -> None:
+        """Encode words of letters alone, many in one go; each ends with the only id that ends a word."""
+        for at in range(0, len(words), 1000):
+            some = words[at : at + 1000]
+            ids = np.array(self._tokenizer.encode(" ".join(some), add_special_tokens=False).ids, dtype="<u4")
+            ends = (np.flatnonzero(self._ends_word[ids]) + 1) * 4
+            if len(ends) == len(some):
+                data = ids.tobytes()
+                self._known.update(zip(some, (data[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist()))))
+            else:
+                self._known.update((word, self._encode(word)) for word in some)
+
+    def _learn(self, words: set[str]) -> None:
+        plain = set(filter(str.isalpha, words))
+        rest = words - plain
+        signed = [w for w in rest if w.endswith((".", ",")) and w[:-1].isalpha()]
+        self._learn_plain(list(plain.union(w[:-1] for w in signed) - self._known.keys()))
+        self._known.update((w, self._known[w[:-1]] + self._signs[w[-1]]) for w in signed)
+        others = list(rest.difference(signed))
+        for word, found in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self._known[word] = np.array(found.ids, dtype="<u4").tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         for at in range(0, len(texts), 256):
-            split = [t.replace("\n", " ").split(" ") for t in texts[at : at + 256]]
+            # a capital sigma is the one letter whose lower case depends on its place in a word
+            split = [
+                (t if "\u03a3" in t else t.lower()).replace("\n", " ").split(" ") for t in texts[at : at + 256]
+            ]
             if len(self._known) > REMEMBERED:
                 self._known.clear()
-            new = list(set().union(*split) - self._known.keys())
-            for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self._known[word] = np.array(found.ids, dtype="<u4").tobytes()
+            self._learn(set().union(*split) - self._known.keys())
             for words in split:
                 yield np.frombuffer(b"".join(map(self._known.__getitem__, words)), dtype="<u4")
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer, kept with its words for the next task of this worker."""
+    return WordTokenizer(definition)
+
+
 def best_cuts(places: np.ndarray, penalties: np.ndarray, window: int) -> list[int]:
     """Which of the sorted ``places`` to cut at, from the first to the last, for the least total cost.
 
@@ -93,11 +130,9 @@ def best_cuts(places: np.ndarray, penalties: np.ndarray, window: int) -> list[in
 def _possible_cuts(ids: np.ndarray, doc_ends: np.ndarray, ends_sentence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places in a stream where it may be cut, and the penalty of each."""
     sentence = np.flatnonzero(ends_sentence[ids]) + 1
-    known = np.union1d(np.concatenate([[0], doc_ends]), sentence)
-    gaps = np.diff(known)
-    wide = np.flatnonzero(gaps > STRETCH)
-    fill = [np.arange(known[i] + STRETCH, known[i + 1], STRETCH) for i in wide]
-    places = np.union1d(known, np.concatenate([*fill, np.empty(0, known.dtype)])).astype(np.int64)
+    sentence = sentence[np.unique(sentence // STRETCH, return_index=True)[1]]
+    other = np.setdiff1d(np.arange(len(ids) // STRETCH + 1), sentence // STRETCH) * STRETCH
+    places = np.unique(np.concatenate([[0], doc_ends, sentence, other]))
     penalties = np.full(len(places), OTHER_CUT)
     penalties[np.searchsorted(places, sentence)] = SENTENCE_CUT
     penalties[np.searchsorted(places, doc_ends)] = 0
@@ -160,7 +195,7 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(definition)
+        tokenizer = _tokenizer(definition)
         packer = _Packer(window, tokenizer.ends_sentence, TaskContext.get().partitionId() * _SEQUENCES)
         columns = [id_col, "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
         table: Callable = lambda final: pd.DataFrame(packer.pieces(final), columns=columns)
