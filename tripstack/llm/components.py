@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Up to so many ids, a list of rows to drop is sent to every executor (about 50 MB there).
+#: Up to so many ids, a list of ids to keep or drop is sent to every executor (about 50 MB there).
 BROADCAST_IDS = 1_000_000
 
 
@@ -51,9 +51,19 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = down.union(low).distinct().checkpoint()
 
 
-def without_ids(rows: DataFrame, dropped: DataFrame, id_col: str) -> DataFrame:
-    """``rows`` whose id is not in ``dropped``; few ids are sent to the rows, many meet them in a join."""
-    dropped = dropped.select(id_col)
-    if dropped.count() <= BROADCAST_IDS:
-        dropped = F.broadcast(dropped)
-    return rows.join(dropped, id_col, "left_anti").select(*rows.columns)
+def _match_ids(rows: DataFrame, ids: DataFrame, id_col: str, how: str) -> DataFrame:
+    """Few ids are sent to the rows, many meet them in a join."""
+    ids = ids.select(id_col)
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return rows.join(ids, id_col, how).select(*rows.columns)
+
+
+def without_ids(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """The rows whose id is not in ``ids``."""
+    return _match_ids(rows, ids, id_col, "left_anti")
+
+
+def with_ids(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """The rows whose id is in ``ids``."""
+    return _match_ids(rows, ids, id_col, "left_semi")

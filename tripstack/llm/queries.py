@@ -13,16 +13,24 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstack.llm.byte_bpe import decode_ids, encode_text
+from tripstack.llm.components import with_ids
 from tripstack.llm.exact_duplicates import exact_duplicates
 from tripstack.llm.language import LanguageModel, language_of, train_language_model
+from tripstack.llm.main_text import main_text, train_page_model
 from tripstack.llm.packing import pack_documents
 from tripstack.llm.personal_data import KINDS, personal_spans, train_entity_model
+from tripstack.llm.quality import text_quality, train_quality_model
 from tripstack.llm.simhash import simhash_groups
+from tripstack.llm.toxicity import toxicity, train_toxicity_model
+from tripstack.llm.vector_links import vector_links
 
 #: Shingle length and bit distance of near-duplicate detection.
 SHINGLE_WORDS, MAX_BITS = 4, 4
 #: Longest training sequence, and the id that ends each document in it.
 WINDOW, END_ID = 2048, 1
+#: Least cosine of linked vectors, and the score from which a text counts as toxic.
+MIN_COSINE, TOXIC_SCORE = 0.95, 0.7
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -90,3 +98,44 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), found.alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.ambiguous"
     )
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is, learned from the labels of two thirds of the documents."""
+    docs = table(spark, data_dir, "documents")
+    model = train_toxicity_model(docs, table(spark, data_dir, "labels").where(fold("doc_id", 3) != 1))
+    scored = docs.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of every document's byte-level BPE ids, and the digest of what they decode to."""
+    vocabulary = tokenizer_file("byte_bpe_50k.tiktoken")
+    text = F.coalesce("text", F.lit(""))
+    ids = table(spark, data_dir, "documents").select("doc_id", encode_text(text, vocabulary).alias("ids"))
+    return ids.select(
+        "doc_id",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(decode_ids(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of the texts labelled as good, and which to keep."""
+    docs = table(spark, data_dir, "documents")
+    trusted = with_ids(docs, table(spark, data_dir, "labels").where("quality = 1"), "doc_id")
+    found = text_quality(F.col("text"), F.col("lang"), train_quality_model(trusted))
+    return docs.select("doc_id", "lang", found.alias("found")).select("doc_id", "lang", "found.perplexity", "found.kept")
+
+
+def linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many near copies every embedding has, and the group it belongs to."""
+    return vector_links(table(spark, data_dir, "embeddings"), MIN_COSINE)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page."""
+    pages = table(spark, data_dir, "pages")
+    text = main_text(F.col("html"), train_page_model(pages))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
