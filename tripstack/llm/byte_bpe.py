@@ -42,42 +42,33 @@ class ByteBpe(dict):
 
     def merge(self, data: bytes) -> list[int]:
         """Token ids of one pre-token: always merge the leftmost pair of the lowest rank."""
-        ranks = self.ranks
-        if data in ranks:
-            return [ranks[data]]
-        size = len(data)
+        find, size = self.ranks.get, len(data)
+        if (whole := find(data)) is not None:
+            return [whole]
         after = list(range(1, size + 2))  # where the token that starts here ends; the last entry is a guard
         before = list(range(-1, size))
-        rank_at = [-1] * (size + 1)
+        rank_at = [find(data[at : at + 2], -1) for at in range(size - 1)] + [-1, -1]
         buckets: dict[int, list[int]] = {}
-        words: dict[int, int] = {}
-        summary = 0
-
-        def offer(at: int) -> int:
-            """Queue the pair that starts here, if it can merge; returns the summary bit of its rank."""
-            middle = after[at]
-            rank = ranks.get(data[at : after[middle]], -1) if middle < size else -1
-            rank_at[at] = rank
-            if rank < 0:
-                return 0
+        for at, rank in enumerate(rank_at):
             if rank in buckets:
-                heappush(buckets[rank], at)
-            else:
+                buckets[rank].append(at)
+            elif rank >= 0:
                 buckets[rank] = [at]
-                words[rank >> 6] = words.get(rank >> 6, 0) | 1 << (rank & 63)
-            return 1 << (rank >> 6)
-
-        for at in range(size - 1):
-            summary |= offer(at)
+        words: dict[int, int] = {}
+        summary = 0
+        for rank in buckets:
+            words[rank >> 6] = words.get(rank >> 6, 0) | 1 << (rank & 63)
+            summary |= 1 << (rank >> 6)
         while summary:
             word = (summary & -summary).bit_length() - 1
             bits = words[word]
             rank = word << 6 | (bits & -bits).bit_length() - 1
-            at = heappop(buckets[rank])
-            if not buckets[rank]:
+            bucket = buckets[rank]
+            at = heappop(bucket)
+            if not bucket:
                 del buckets[rank]
-                words[word] = bits & (bits - 1)
-                if not words[word]:
+                words[word] = bits = bits & (bits - 1)
+                if not bits:
                     summary &= summary - 1
             if rank_at[at] != rank:  # stale: one of its tokens has merged with another
                 continue
@@ -86,12 +77,20 @@ class ByteBpe(dict):
             rank_at[middle] = -1
             if end < size:
                 before[end] = at
-            summary |= offer(at)
-            if at:
-                summary |= offer(before[at])
+            for start in (at, before[at]) if at else (at,):  # the pairs that now start and end with this token
+                middle = after[start]
+                rank_at[start] = rank = find(data[start : after[middle]], -1) if middle < size else -1
+                if rank < 0:
+                    continue
+                if rank in buckets:
+                    heappush(buckets[rank], start)
+                else:
+                    buckets[rank] = [start]
+                    words[rank >> 6] = words.get(rank >> 6, 0) | 1 << (rank & 63)
+                    summary |= 1 << (rank >> 6)
         found, at = [], 0
         while at < size:
-            found.append(ranks[data[at : after[at]]])
+            found.append(find(data[at : after[at]]))
             at = after[at]
         return found
 
