@@ -35,7 +35,7 @@ def train_boosted_trees(x: np.ndarray, y: np.ndarray, rounds: int = 40, depth: i
     share = np.clip(y.mean() if len(y) else 0.5, 0.01, 0.99)
     prior, inner = float(np.log(share / (1 - share))), 2**depth - 1
     cuts = np.quantile(x, np.linspace(0, 1, THRESHOLDS + 2)[1:-1], axis=0) if len(x) else np.zeros((1, x.shape[1]))
-    above = (x[:, :, None] > cuts.T[None]).reshape(len(x), -1).astype(np.float32)
+    above = (x[:, :, None] > cuts.T[None]).reshape(len(x), cuts.size).astype(np.float32)
     row = np.arange(len(x))
     score, trees = np.full(len(x), prior), []
     for _ in range(rounds if 0 < y.sum() < len(y) else 0):

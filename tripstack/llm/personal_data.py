@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 KINDS = ["email", "ip", "card", "phone"]
 #: Log-odds that candidates of one text with the same digits or letters share their label.
-SAME_ENTITY = 6.0
+SAME_ENTITY = 9.0
 #: Log-odds that candidates next to each other share their label.
 NEXT_TO = 0.3
 #: Share of candidates failing their pattern that are taken to be entities before looking at repeats.

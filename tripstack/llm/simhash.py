@@ -77,7 +77,7 @@ def _verified_links(batches: Iterator[pd.DataFrame], max_bits: int) -> Iterator[
         sizes = batch["prints"].map(len).to_numpy()
         order = np.argsort(-sizes, kind="stable")
         sizes = sizes[order]
-        prints = np.concatenate([*batch["prints"].iloc[order], np.empty(0, np.int64)]).astype(np.int64)
+        prints = np.concatenate([*batch["prints"].iloc[order], np.empty(0, np.int64)]).astype(np.int64).view(np.uint64)
         nodes, at = np.unique(
             np.concatenate([*batch["nodes"].iloc[order], np.empty(0, np.int64)]).astype(np.int64), return_inverse=True
         )
