@@ -38,7 +38,8 @@ def test_links_match_all_pairs(spark, monkeypatch):
 
 
 def test_articles_without_what_surrounds_them(spark):
-    pages = [page(f"<p>{PARAGRAPH} {i}</p>" * 3) for i in range(30)]
+    pages = [page(f"<p>{PARAGRAPH} {i}</p>" * 3) for i in range(20)]
+    pages += [page(f"<p>{PARAGRAPH[: 8 * i]}</p><p>{PARAGRAPH}</p>") for i in range(1, 11)]
     comments = f"<aside>See also</aside><form>Mail <input></form><section id=comments><h3>Comments</h3><p>{PARAGRAPH}</p></section>"
     odd = [None, "", "plain", page(f"<p><b>Open\n  bold<br><p>{PARAGRAPH}"), page(f"<p>{PARAGRAPH}</p>{comments}"), page(f"<p>{PARAGRAPH}</p>" * 3, "div")]
     table = spark.createDataFrame([(i, h, "x") for i, h in enumerate(odd + pages)], "page_id long, html string, text string")

@@ -21,6 +21,8 @@ from tripstack.llm.boosted_trees import BoostedTrees, train_boosted_trees
 
 #: The classifier learns from so many pages, those with the smallest hashes.
 TRAIN_PAGES = 300
+#: How much surer than usual the trees must be to drop an element inside an article.
+BREAK = 4.0
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _HIDDEN = frozenset("head title script style noscript template iframe svg button select option textarea".split())
@@ -154,11 +156,13 @@ class _Page(HTMLParser):
             a, b, c = score[at]
             up = score[nodes[at].parent]
             up[0] += max(a, b, c)
-            up[1] += max(b, c)
+            up[1] += max(b, c - BREAK)
             up[2] += c
         label = [0] * len(nodes)
         for at in range(1, len(nodes)):
             lowest = label[nodes[at].parent]
+            if lowest == 1:
+                score[at][2] -= BREAK
             label[at] = max(range(lowest, 3), key=score[at].__getitem__)
         lines = (_SPACE.sub(" ", "".join(parts)).strip() for at, parts in self.blocks if label[at] == 1)
         return "\n".join(line for line in lines if line)
