@@ -113,12 +113,13 @@ def test_invalid_mapping_refuses_to_build(spark, trips, scratch):
 
 def test_sample_layer_has_its_own_root(spark, trips, scratch):
     mapping = contexts_frame(spark, S.DEFAULT_CONTEXTS)
-    with pytest.raises(ValueError):
-        sample_raw_layer(trips, mapping, scratch, 100, 1, "20250905", full_root=scratch)
-    out = sample_raw_layer(trips, mapping, f"{scratch}/sample", 500, 1, "20250905", full_root=scratch)
+    build_raw_layer(trips, mapping, scratch, "20250905")
+    full = read_raw_table(spark, scratch, "raw_dispatch_base", "20250905").count()
+    out = sample_raw_layer(trips, mapping, scratch, 500, 1, "20250905")
+    assert read_raw_table(spark, scratch, "raw_dispatch_base", "20250905").count() == full == trips.count()
     ids = sorted(r[0] for r in out.select(S.TRIP_KEY).collect())
     assert ids == list(range(500))
     assert out.columns == [S.TRIP_KEY, S.PARTITION_COL] + S.TRIP_COLUMNS
     assert out.select(*S.TRIP_COLUMNS).exceptAll(trips.select(*S.TRIP_COLUMNS)).count() == 0
-    again = sample_raw_layer(trips, mapping, f"{scratch}/sample2", 500, 1, "20250905", full_root=scratch)
+    again = sample_raw_layer(trips, mapping, f"{scratch}/again", 500, 1, "20250905")
     assert out.exceptAll(again).count() == 0

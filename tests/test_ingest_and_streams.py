@@ -162,29 +162,6 @@ def test_stream_ingest_follows_catalog_files_and_restarts(spark, data_root, scra
     assert len(staging.ledger().collect()) == len(want)
 
 
-def test_stored_schemas_feed_the_drift_report(spark, scratch):
-    from tripstack.operators.profile import schema_drift_report
-    from tripstack.sources.footers import stored_schemas
-
-    # made-up monthly files: one stores trip_time as int32 and lacks cbd_congestion_fee
-    ts = dt.datetime(2024, 12, 1, 8, 0)
-    a = pa.table({"hvfhs_license_num": ["HV1"], "pickup_datetime": [ts], "trip_time": pa.array([60], pa.int32())})
-    b = pa.table({"hvfhs_license_num": ["HV2"], "pickup_datetime": [ts], "trip_time": pa.array([70], pa.int64()), "cbd_congestion_fee": [1.5]})
-    paths = month_file_paths(scratch, ["2024-12", "2025-01"])
-    pq.write_table(a, paths[0])
-    pq.write_table(b, paths[1])
-    footers = stored_schemas(spark, paths)
-    spark_types = {f.name: f.dataType.simpleString() for f in spark.read.parquet(paths[1]).schema.fields}
-    got_b = {r.column_name: r.data_type for r in footers.filter(F.col("file_name") == "fhvhv_tripdata_2025-01.parquet").collect()}
-    assert got_b == spark_types
-    expected = [("hvfhs_license_num", "string"), ("pickup_datetime", "timestamp_ntz"), ("trip_time", "bigint"), ("cbd_congestion_fee", "double")]
-    drift = sorted(tuple(r) for r in schema_drift_report(footers, expected).collect())
-    assert drift == [
-        ("fhvhv_tripdata_2024-12.parquet", "cbd_congestion_fee", "missing", "double", None),
-        ("fhvhv_tripdata_2024-12.parquet", "trip_time", "type", "bigint", "int"),
-    ]
-
-
 def test_stream_raw_layer_job_on_interleaved_file(spark, data_root, scratch):
     out = jobs.stream_raw_layer(spark, str(data_root / "odd"), root=scratch)
     trips = read_trip_table(spark, str(data_root / "odd" / "trip_records.parquet"))

@@ -1,27 +1 @@
 """Column expressions shared by the jobs: months, missing values and durations."""
-
-from tripstack.functions.durations import elapsed
-from tripstack.functions.months import (
-    expand_months,
-    file_month,
-    month_of,
-    month_ordinal,
-    month_valid,
-    normalise_month,
-    ordinal_to_month,
-    parse_month,
-)
-from tripstack.functions.nulls import is_missing
-
-__all__ = [
-    "elapsed",
-    "expand_months",
-    "file_month",
-    "is_missing",
-    "month_of",
-    "month_ordinal",
-    "month_valid",
-    "normalise_month",
-    "ordinal_to_month",
-    "parse_month",
-]

@@ -13,3 +13,9 @@ def elapsed(start: str, end: str) -> Column:
     negative results are kept, and it is null when either end is null.
     """
     return F.col(end) - F.col(start)
+
+
+def elapsed_seconds(start: str, end: str) -> Column:
+    """``end - start`` of zone-less timestamps in seconds, whatever the session's time zone."""
+    part = lambda unit: F.extract(F.lit(unit), elapsed(start, end)).cast("double")
+    return part("DAY") * 86_400 + part("HOUR") * 3_600 + part("MINUTE") * 60 + part("SECOND")

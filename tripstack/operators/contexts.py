@@ -69,7 +69,7 @@ def validate_contexts(mapping: DataFrame, columns: list[str] | None = None) -> D
 
 def require_valid_contexts(mapping: DataFrame, columns: list[str] | None = None) -> None:
     """Raise ``ValueError`` listing the violations when the mapping is not valid."""
-    bad = validate_contexts(mapping, columns).orderBy("mapping_id", "problem", "column_name").limit(50).collect()
+    bad = validate_contexts(mapping, columns).orderBy("mapping_id", "problem", "column_name").collect()
     if bad:
         found = ", ".join(f"{r.column_name!r} {r.problem}" for r in bad)
         raise ValueError(f"context mapping is not valid: {found}")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripstack import schema as S
-from tripstack.functions.durations import elapsed
+from tripstack.functions.durations import elapsed, elapsed_seconds
 from tripstack.functions.months import file_month, month_of
 
 DURATION_COLUMNS = [
@@ -162,8 +162,7 @@ def trip_time_mismatch(df: DataFrame, tolerance_seconds: float = 1.0) -> DataFra
     ``n_zero_trip_time`` rows reporting zero seconds, and ``max_abs_diff_seconds`` the largest gap.
     The elapsed time is taken on the zone-less wall clock, exact to the microsecond.
     """
-    ride = F.timestamp_diff("MICROSECOND", F.col("pickup_datetime"), F.col("dropoff_datetime")) / F.lit(1e6)
-    gap = F.abs(F.col("trip_time").cast("double") - ride)
+    gap = F.abs(F.col("trip_time").cast("double") - elapsed_seconds("pickup_datetime", "dropoff_datetime"))
     return (
         df.withColumn(S.SOURCE_MONTH, file_month(S.SOURCE_FILE))
         .withColumn("_gap", gap)

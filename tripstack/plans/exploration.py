@@ -21,7 +21,7 @@ def _count_file(rows: DataFrame, source_file: str) -> int:
     total = row_count(rows).first()[0]
     if total == 0:
         raise FileNotFoundError(f"no trip file named {source_file!r}")
-    log.info("%s holds %d rows", source_file, total)
+    log.warning("%s holds %d rows", source_file, total)
     return total
 
 

@@ -97,6 +97,27 @@ def adopt_staged_files(
     return sorted(todo)
 
 
+def land_files(staging: StagingArea, trips: DataFrame, files: dict[str, str]) -> dict[str, str]:
+    """Write each month's file to staging; returns why months failed.
+
+    All months go in one job. If that fails, each gets a job of its own, so one bad file does not
+    keep the others out.
+    """
+    if not files:
+        return {}
+    try:
+        staging.write_months(month_rows(trips, list(files.values())))
+        return {}
+    except Exception:
+        errors = {}
+        for month, name in files.items():
+            try:
+                staging.write_months(month_rows(trips, [name]))
+            except Exception as exc:
+                errors[month] = str(exc) or type(exc).__name__
+        return errors
+
+
 def ingest_months(
     staging: StagingArea,
     trips: DataFrame,
@@ -134,18 +155,9 @@ def ingest_months(
         else:
             loadable.append(m)
 
-    loaded: list[str] = []
-    if loadable:
-        try:
-            staging.write_months(month_rows(trips, [names[m] for m in loadable]))
-            loaded = list(loadable)
-        except Exception:
-            for m in loadable:
-                try:
-                    staging.write_months(month_rows(trips, [names[m]]))
-                    loaded.append(m)
-                except Exception as exc:
-                    status[m] = ("failed", f"{names[m]} could not be read: {str(exc).splitlines()[0][:300]}")
+    errors = land_files(staging, trips, {m: names[m] for m in loadable})
+    status.update({m: ("failed", f"{names[m]} could not be read: {error}") for m, error in errors.items()})
+    loaded = [m for m in loadable if m not in errors]
     counts = staging.month_counts(loaded)
     staging.record([(names[m], m, entries[names[m]].content_length, counts[m], run_id) for m in loaded])
     for m in loaded:

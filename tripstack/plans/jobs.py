@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripstack import schema as S
 from tripstack.functions.months import file_month
+from tripstack.operators import activity
 from tripstack.operators import contexts as ctx_ops
 from tripstack.operators import keys as key_ops
 from tripstack.operators import profile as profile_ops
@@ -82,7 +83,8 @@ def staged_leftovers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _seeded_staging(spark: SparkSession, data_dir: str, root: str | None) -> tuple[StagingArea, DataFrame, DataFrame]:
-    staging = ingest_plan.fresh_staging(spark, root or fresh_dir(spark, "staging"))
+    """The staging area under ``root``, new or as earlier runs left it, with complete staged files adopted."""
+    staging = StagingArea(spark, root or fresh_dir(spark, "staging"))
     trips = _trips(spark, data_dir)
     catalog = _table(spark, data_dir, "source_files")
     ingest_plan.adopt_staged_files(staging, _table(spark, data_dir, "staged_files"), catalog, trips)
@@ -102,7 +104,10 @@ def ingest_status(
 def incremental_ingest(
     spark: SparkSession, data_dir: str, start: str = INGEST_RANGE[0], end: str = INGEST_RANGE[1], root: str | None = None
 ) -> DataFrame:
-    """The staging table after one landing run over a range (months landed before included)."""
+    """The staging table after one landing run over a range (months landed before included).
+
+    Running it again on the same ``root`` lands only what is missing.
+    """
     request_ops.month_range_frame(spark, start, end)
     staging, trips, catalog = _seeded_staging(spark, data_dir, root)
     ingest_plan.ingest_months(staging, trips, catalog, start, end).collect()
@@ -112,7 +117,12 @@ def incremental_ingest(
 def staging_consistency(
     spark: SparkSession, data_dir: str, start: str = INGEST_RANGE[0], end: str = INGEST_RANGE[1], root: str | None = None
 ) -> DataFrame:
-    """After one landing run: rows per landed month in staging, in the ledger and at the source."""
+    """Rows per landed month in staging, in the ledger and at the source.
+
+    With a ``root``, the staging table there is only read; without one, a landing run fills a new one first.
+    """
+    if root:
+        return ingest_plan.staging_consistency(StagingArea(spark, root), _trips(spark, data_dir))
     request_ops.month_range_frame(spark, start, end)
     staging, trips, catalog = _seeded_staging(spark, data_dir, root)
     ingest_plan.ingest_months(staging, trips, catalog, start, end).collect()
@@ -122,6 +132,7 @@ def staging_consistency(
 def replay_ingest_requests(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Every logged request run in order against one evolving staging area, with per-month outcomes."""
     root = root or fresh_dir(spark, "replay")
+    ingest_plan.fresh_staging(spark, f"{root}/staging")
     staging, trips, catalog = _seeded_staging(spark, data_dir, f"{root}/staging")
     return ingest_plan.replay_ingest_requests(
         staging, _table(spark, data_dir, "ingest_requests"), trips, catalog, f"{root}/status"
@@ -323,7 +334,7 @@ def write_raw_tables(
     root = root or fresh_dir(spark, "raw_layer")
     raw_plan.build_raw_layer(
         _trips(spark, data_dir, lineage=True), _table(spark, data_dir, "context_columns"), root, processed_date
-    ).collect()
+    )
     names = list(ctx_ops.contexts_from_table(_table(spark, data_dir, "context_columns"), 1))
     return raw_plan.raw_layer_summary(spark, root, names).select("table_name", S.PARTITION_COL, "n_rows", "columns")
 
@@ -362,15 +373,36 @@ def rerun_raw_layer_date(spark: SparkSession, data_dir: str, root: str | None =
     month = file_month(S.SOURCE_FILE)
     first_half = trips.filter((month >= "2024-07") & (month <= "2024-12"))
     second_half = trips.filter((month >= "2025-01") & (month <= "2025-06"))
-    raw_plan.build_raw_layer(first_half, mapping, root, "20250905").collect()
-    raw_plan.build_raw_layer(trips, mapping, root, "20250921").collect()
-    raw_plan.build_raw_layer(second_half, mapping, root, "20250905").collect()
+    raw_plan.build_raw_layer(first_half, mapping, root, "20250905")
+    raw_plan.build_raw_layer(trips, mapping, root, "20250921")
+    raw_plan.build_raw_layer(second_half, mapping, root, "20250905")
     names = list(ctx_ops.contexts_from_table(mapping, 1))
     return raw_plan.raw_layer_summary(spark, root, names).select(
         "table_name", S.PARTITION_COL, "n_rows", "min_trip_id", "max_trip_id"
     )
 
 
+def licensee_month_report(
+    spark: SparkSession, data_dir: str, processed_date: str = EXAMPLE_RUN_DATE, root: str | None = None
+) -> DataFrame:
+    """Monthly report per licensee from the raw tables of one run date; without a ``root`` they are built first."""
+    if not root:
+        root = fresh_dir(spark, "raw_layer")
+        build_raw_layer(spark, data_dir, processed_date, root)
+    tables = raw_plan.read_raw_layer(spark, root, S.RAW_TABLES, processed_date)
+    return activity.licensee_month_report(ctx_ops.rejoin_raw_tables(tables))
+
+
+def zone_hour_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and when trips start and end, and how long riders waited."""
+    return activity.zone_hour_balance(_trips(spark, data_dir))
+
+
+def peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest fleet that could have served each licensee's trips, hour by hour."""
+    return activity.peak_trips_under_way(_trips(spark, data_dir))
+
+
 # -- streams ---------------------------------------------------------------------------------
 
 

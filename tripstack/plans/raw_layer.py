@@ -101,6 +101,9 @@ def read_raw_table(spark: SparkSession, root: str, name: str, processed_date: st
 def read_raw_layer(
     spark: SparkSession, root: str, names: list[str], processed_date: str | None = None
 ) -> dict[str, DataFrame]:
+    """The raw tables by name; a date whose last build stopped half-way is refused."""
+    if processed_date is not None:
+        _require_complete(spark, root, processed_date)
     return {n: read_raw_table(spark, root, n, processed_date) for n in names}
 
 
@@ -132,6 +135,12 @@ def raw_layer_summary(spark: SparkSession, root: str, names: list[str]) -> DataF
     return out
 
 
+def raw_layer_dates(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
+    """Processed dates that each raw table of an existing layer holds rows for, with their row counts."""
+    names = names or list(S.DEFAULT_CONTEXTS)
+    return raw_layer_summary(spark, root, names).select("table_name", S.PARTITION_COL, "n_rows")
+
+
 def resolve_contexts(mapping: DataFrame | Mapping[str, list[str]], spark: SparkSession, mapping_id: int = 1):
     """Validate a mapping (table or dict) against the trip columns and return it as a dict."""
     if isinstance(mapping, DataFrame):
@@ -170,14 +179,38 @@ def build_raw_layer(
 
 def _write_layer(numbered: DataFrame, contexts: Mapping[str, list[str]], root: str, date: str) -> DataFrame:
     spark = numbered.sparkSession
-    write_raw_tables(split_by_context(numbered, contexts), root)
-    return (
-        raw_layer_summary(spark, root, list(contexts))
-        .filter(F.col(S.PARTITION_COL) == date)
-        .select("table_name", S.PARTITION_COL, "n_rows", "n_columns")
+    _mark_date(spark, root, date, complete=False)
+    tables = split_by_context(numbered, contexts)
+    if numbered.isEmpty():
+        # a dynamic overwrite leaves dates without rows alone, so the date itself is overwritten
+        for name, df in tables.items():
+            path = f"{table_path(root, name)}/{S.PARTITION_COL}={date}"
+            df.drop(S.PARTITION_COL).limit(0).write.mode("overwrite").parquet(path)
+    else:
+        write_raw_tables(tables, root)
+    _mark_date(spark, root, date, complete=True)
+    written = spark.createDataFrame([(n, date, len(df.columns)) for n, df in tables.items()], _WRITTEN)
+    counts = raw_layer_summary(spark, root, list(contexts)).select("table_name", S.PARTITION_COL, "n_rows")
+    return written.join(counts, ["table_name", S.PARTITION_COL], "left").select(
+        "table_name", S.PARTITION_COL, F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "n_columns"
     )
 
 
+_WRITTEN = f"table_name string, {S.PARTITION_COL} string, n_columns int"
+
+
+def _mark_date(spark: SparkSession, root: str, date: str, complete: bool) -> None:
+    """Record whether all tables of a date are written; the four writes are not one transaction."""
+    mark = spark.createDataFrame([(complete, date)], f"complete boolean, {S.PARTITION_COL} string")
+    write_partitioned(mark, table_path(root, "written_dates"), [S.PARTITION_COL])
+
+
+def _require_complete(spark: SparkSession, root: str, date: str) -> None:
+    path = f"{table_path(root, 'written_dates')}/{S.PARTITION_COL}={date}"
+    if path_exists(spark, path) and not spark.read.parquet(path).first().complete:
+        raise RuntimeError(f"the raw tables of {date} under {root} were not all written; build that date again")
+
+
 def reconcile_raw_layer(
     trips: DataFrame,
     mapping: DataFrame | Mapping[str, list[str]],
@@ -190,7 +223,7 @@ def reconcile_raw_layer(
     date = resolve_processed_date(processed_date)
     contexts = resolve_contexts(mapping, spark, mapping_id)
     numbered = numbered_trips(trips, date)
-    _write_layer(numbered, contexts, root, date).collect()
+    _write_layer(numbered, contexts, root, date)
     rejoined = rejoin_raw_tables(read_raw_layer(spark, root, list(contexts), date))
     return reconcile_raw_tables(numbered, rejoined)
 
@@ -202,17 +235,15 @@ def sample_raw_layer(
     n: int = 50_000,
     seed: int = 0,
     processed_date=None,
-    full_root: str | None = None,
     mapping_id: int = 1,
 ) -> DataFrame:
-    """Try a split on a uniform sample: sample, number once, stamp, write under ``root``, rejoin.
+    """Try a split on a uniform sample: sample, number once, stamp, write, rejoin.
 
-    ``root`` must differ from the full layer's root (``full_root``), so a trial never overwrites
-    the full-data tables. Returns the numbered sample as rejoined from the written tables.
+    The tables go to a ``sample`` folder under ``root``, so a trial never overwrites the full-data
+    tables there. Returns the numbered sample as rejoined from the written tables.
     """
     spark = trips.sparkSession
-    if full_root is not None and root.rstrip("/") == full_root.rstrip("/"):
-        raise ValueError("the sample layer needs its own root, apart from the full raw layer")
+    root = table_path(root, "sample")
     date = resolve_processed_date(processed_date)
     contexts = resolve_contexts(mapping, spark, mapping_id)
     sample = number_sample(random_sample(trips, n, seed)).checkpoint()

@@ -1,27 +1 @@
 """Reading trip files, the source catalog and the staging table."""
-
-from tripstack.sources.footers import stored_schemas
-from tripstack.sources.catalog import landed_files, readable_files, staged_leftovers
-from tripstack.sources.staging import StagingArea
-from tripstack.sources.trip_files import (
-    conform_to_trip_schema,
-    month_file_paths,
-    read_table,
-    read_trip_files,
-    read_month_range,
-    read_trip_table,
-)
-
-__all__ = [
-    "StagingArea",
-    "conform_to_trip_schema",
-    "landed_files",
-    "month_file_paths",
-    "read_table",
-    "read_trip_files",
-    "read_month_range",
-    "read_trip_table",
-    "readable_files",
-    "staged_leftovers",
-    "stored_schemas",
-]

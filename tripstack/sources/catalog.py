@@ -12,11 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def readable_files(catalog: DataFrame) -> DataFrame:
-    """Catalog rows whose file can be read in full."""
-    return catalog.filter(F.col("bytes_readable") == F.col("content_length"))
-
-
 def landed_files(staged: DataFrame, catalog: DataFrame) -> DataFrame:
     """``file_name, source_month`` of staged files that are complete copies of a catalog file."""
     c = catalog.select("file_name", "source_month", "content_length")

@@ -3,8 +3,8 @@
 The stream is the source catalog: each new catalog row announces a published monthly file. A
 micro-batch handles its announcements in ``published_at`` order: months already landed are
 skipped, files readable in full are landed whole (one job, dynamic partition overwrite by month,
-so a file offered twice lands once), and cut-short files are written to an ``unreadable``
-report instead of staging. The checkpoint keeps progress across restarts.
+so a file offered twice lands once), and files that are cut short or fail while being
+read are written to an ``unreadable`` report instead of staging. The checkpoint keeps progress across restarts.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tripstack import schema as S
-from tripstack.plans.ingest import month_rows
+from tripstack.plans.ingest import land_files
 from tripstack.sources.staging import StagingArea
 from tripstack.streaming.sources import is_single_file, read_parquet_stream
 from tripstack.workspace import path_exists
@@ -23,6 +23,7 @@ REPORT_SCHEMA = T.StructType(
         T.StructField("file_name", T.StringType()),
         T.StructField("content_length", T.LongType()),
         T.StructField("bytes_readable", T.LongType()),
+        T.StructField("error", T.StringType()),
         T.StructField("batch_id", T.LongType()),
         T.StructField(S.SOURCE_MONTH, T.StringType()),
     ]
@@ -45,11 +46,15 @@ def land_announcements(batch: DataFrame, batch_id: int, trips: DataFrame, stagin
         if f.bytes_readable == f.content_length:
             todo[f.source_month] = f
         else:
-            bad.append((f.file_name, f.content_length, f.bytes_readable, batch_id, f.source_month))
+            bad.append((f.file_name, f.content_length, f.bytes_readable, "cut short", batch_id, f.source_month))
     if todo:
-        staging.write_months(month_rows(trips, [f.file_name for f in todo.values()]))
-        counts = staging.month_counts(list(todo))
-        staging.record([(f.file_name, m, f.content_length, counts[m], batch_id) for m, f in todo.items()])
+        errors = land_files(staging, trips, {m: f.file_name for m, f in todo.items()})
+        done = {m: f for m, f in todo.items() if m not in errors}
+        counts = staging.month_counts(list(done))
+        staging.record([(f.file_name, m, f.content_length, counts[m], batch_id) for m, f in done.items()])
+        bad += [
+            (f.file_name, f.content_length, f.bytes_readable, errors[m], batch_id, m) for m, f in todo.items() if m in errors
+        ]
     if bad:
         (
             spark.createDataFrame(bad, REPORT_SCHEMA)
@@ -81,6 +86,8 @@ def run_until_drained(
         .start()
     )
     q.awaitTermination()
+    # a catalog file that grew after the stream had read it is not read again: offer what it lists now
+    land_announcements(spark.read.schema(catalog_schema).parquet(catalog_path), -1, trips, staging)
 
 
 def unreadable_report(spark: SparkSession, staging: StagingArea) -> DataFrame:

@@ -12,12 +12,13 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; ``RuntimeError`` when none is configured."""
+    """The session's shared checkpoint folder, or else one in its warehouse, which is shared too."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
