@@ -6,7 +6,7 @@ SELECT hvfhs_license_num, strftime(pickup_datetime, '%Y-%m') AS pickup_month, co
        sum(coalesce(trip_time, 0) / 3600) AS trip_hours,
        sum(list_sum(list_transform(
            [base_passenger_fare, tolls, bcf, sales_tax, congestion_surcharge, airport_fee, tips, cbd_congestion_fee],
-           x -> CASE WHEN x IS NULL OR isnan(x) THEN 0 ELSE x END))) AS rider_total,
+           lambda x: CASE WHEN x IS NULL OR isnan(x) THEN 0 ELSE x END))) AS rider_total,
        sum(coalesce(pay, 0)) AS driver_pay_total,
        sum(pay) FILTER (trip_time IS NOT NULL)
            / nullif(sum(trip_time / 3600) FILTER (pay IS NOT NULL), 0) AS driver_pay_per_hour,
