@@ -8,6 +8,7 @@ set bit, whatever the length, so one pre-token of a million characters is no wor
 from __future__ import annotations
 
 import base64
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 #: How a text is split into pre-tokens, which are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pre-tokens whose ids a task remembers before it starts anew, and the longest that it remembers.
-REMEMBERED, LONGEST = 400_000, 64
+REMEMBERED, LONGEST = 1_000_000, 64
 
 
 class ByteBpe(dict):
@@ -33,6 +34,7 @@ class ByteBpe(dict):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self._split = regex.compile(split_pattern)
+        self._first = [[self.ranks.get(bytes((a, b)), -1) for b in range(256)] for a in range(256)]
 
     def __missing__(self, pre_token: str) -> bytes:
         ids = np.array(self.merge(pre_token.encode()), dtype="<u4").tobytes()
@@ -47,25 +49,29 @@ class ByteBpe(dict):
             return [whole]
         after = list(range(1, size + 2))  # where the token that starts here ends; the last entry is a guard
         before = list(range(-1, size))
-        rank_at = [find(data[at : at + 2], -1) for at in range(size - 1)] + [-1, -1]
+        first = self._first
+        rank_at = [first[a][b] for a, b in zip(data, data[1:])]
+        rank_at += (-1, -1)
         buckets: dict[int, list[int]] = {}
         for at, rank in enumerate(rank_at):
             if rank in buckets:
                 buckets[rank].append(at)
             elif rank >= 0:
                 buckets[rank] = [at]
-        words: dict[int, int] = {}
+        words: dict[int, int] = defaultdict(int)
         summary = 0
         for rank in buckets:
-            words[rank >> 6] = words.get(rank >> 6, 0) | 1 << (rank & 63)
+            words[rank >> 6] |= 1 << (rank & 63)
             summary |= 1 << (rank >> 6)
         while summary:
             word = (summary & -summary).bit_length() - 1
             bits = words[word]
             rank = word << 6 | (bits & -bits).bit_length() - 1
             bucket = buckets[rank]
-            at = heappop(bucket)
-            if not bucket:
+            if len(bucket) > 1:
+                at = heappop(bucket)
+            else:
+                (at,) = bucket
                 del buckets[rank]
                 words[word] = bits = bits & (bits - 1)
                 if not bits:
@@ -86,12 +92,13 @@ class ByteBpe(dict):
                     heappush(buckets[rank], start)
                 else:
                     buckets[rank] = [start]
-                    words[rank >> 6] = words.get(rank >> 6, 0) | 1 << (rank & 63)
+                    words[rank >> 6] |= 1 << (rank & 63)
                     summary |= 1 << (rank >> 6)
         found, at = [], 0
         while at < size:
-            found.append(find(data[at : after[at]]))
-            at = after[at]
+            end = after[at]
+            found.append(find(data[at:end]))
+            at = end
         return found
 
     def encode(self, text: str) -> bytes:
