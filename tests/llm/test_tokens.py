@@ -38,9 +38,9 @@ def test_pre_tokens_of_few_letters_merge_in_rank_order():
     encoder = ByteBpe((FOLDER / "byte_bpe_50k.tiktoken").read_text())
     library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=encoder.ranks, special_tokens={})
     random.seed(1)
-    for _ in range(200):
-        text = "".join(random.choices("aabhe t", k=80))
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode_ordinary(text)
+    texts = ["".join(random.choices("aabhe t", k=80)) for _ in range(200)]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text)
 
 
 def test_packed_pieces_give_back_every_document(make_docs):

@@ -12,6 +12,8 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
+from itertools import accumulate
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -22,7 +24,9 @@ from pyspark.sql import functions as F
 #: How a text is split into pre-tokens, which are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pre-tokens whose ids a task remembers before it starts anew, and the longest that it remembers.
-REMEMBERED, LONGEST = 1_000_000, 64
+REMEMBERED, LONGEST = 700_000, 64
+#: Pre-tokens merged in one queue.
+TOGETHER = 2000
 
 
 class ByteBpe(dict):
@@ -36,28 +40,25 @@ class ByteBpe(dict):
         self._split = regex.compile(split_pattern)
         self._first = [[self.ranks.get(bytes((a, b)), -1) for b in range(256)] for a in range(256)]
 
-    def __missing__(self, pre_token: str) -> bytes:
-        ids = np.array(self.merge(pre_token.encode()), dtype="<u4").tobytes()
-        if len(pre_token) <= LONGEST:
-            self[pre_token] = ids
-        return ids
-
-    def merge(self, data: bytes) -> list[int]:
-        """Token ids of one pre-token: always merge the leftmost pair of the lowest rank."""
-        find, size = self.ranks.get, len(data)
-        if (whole := find(data)) is not None:
-            return [whole]
-        after = list(range(1, size + 2))  # where the token that starts here ends; the last entry is a guard
+    def merge(self, pre_tokens: list[bytes]) -> list[list[int]]:
+        """Token ids of each pre-token: always merge its leftmost pair of the lowest rank.
+
+        All pre-tokens lie in one linked list, which no merge crosses, so they share the queue.
+        """
+        find, first, data = self.ranks.get, self._first, b"".join(pre_tokens)
+        size = len(data)
+        begins = bytearray(size + 1)  # marks where a pre-token begins
+        ends = list(accumulate(map(len, pre_tokens)))
+        for end in (0, *ends):
+            begins[end] = 1
+        after = list(range(1, size + 2))  # where the token that starts here ends
         before = list(range(-1, size))
-        first = self._first
-        rank_at = [first[a][b] for a, b in zip(data, data[1:])]
-        rank_at += (-1, -1)
-        buckets: dict[int, list[int]] = {}
+        rank_at = [-1 if begin else first[a][b] for a, b, begin in zip(data, data[1:], begins[1:])]
+        rank_at.append(-1)
+        buckets: dict[int, list[int]] = defaultdict(list)
         for at, rank in enumerate(rank_at):
-            if rank in buckets:
+            if rank >= 0:
                 buckets[rank].append(at)
-            elif rank >= 0:
-                buckets[rank] = [at]
         words: dict[int, int] = defaultdict(int)
         summary = 0
         for rank in buckets:
@@ -65,47 +66,58 @@ class ByteBpe(dict):
             summary |= 1 << (rank >> 6)
         while summary:
             word = (summary & -summary).bit_length() - 1
-            bits = words[word]
-            rank = word << 6 | (bits & -bits).bit_length() - 1
-            bucket = buckets[rank]
-            if len(bucket) > 1:
+            lowest = word << 6 | (words[word] & -words[word]).bit_length() - 1
+            bucket, lower = buckets[lowest], False
+            while bucket and not lower:
                 at = heappop(bucket)
-            else:
-                (at,) = bucket
-                del buckets[rank]
-                words[word] = bits = bits & (bits - 1)
-                if not bits:
-                    summary &= summary - 1
-            if rank_at[at] != rank:  # stale: one of its tokens has merged with another
-                continue
-            middle = after[at]
-            after[at] = end = after[middle]
-            rank_at[middle] = -1
-            if end < size:
-                before[end] = at
-            for start in (at, before[at]) if at else (at,):  # the pairs that now start and end with this token
-                middle = after[start]
-                rank_at[start] = rank = find(data[start : after[middle]], -1) if middle < size else -1
-                if rank < 0:
+                if rank_at[at] != lowest:  # stale: one of its tokens has merged with another
                     continue
-                if rank in buckets:
-                    heappush(buckets[rank], start)
-                else:
-                    buckets[rank] = [start]
-                    words[rank >> 6] |= 1 << (rank & 63)
-                    summary |= 1 << (rank >> 6)
+                middle = after[at]
+                after[at] = end = after[middle]
+                rank_at[middle] = -1
+                if end < size:
+                    before[end] = at
+                for start in (at,) if begins[at] else (at, before[at]):  # pairs that this token starts and ends
+                    middle = after[start]
+                    rank_at[start] = rank = -1 if begins[middle] else find(data[start : after[middle]], -1)
+                    if rank >= 0:
+                        heappush(buckets[rank], start)
+                        words[rank >> 6] |= 1 << (rank & 63)
+                        summary |= 1 << (rank >> 6)
+                        lower = lower or rank < lowest
+            if not bucket:
+                words[word] &= ~(1 << (lowest & 63))
+                if not words[word]:
+                    summary &= ~(1 << word)
         found, at = [], 0
-        while at < size:
-            end = after[at]
-            found.append(find(data[at:end]))
-            at = end
+        for stop in ends:
+            ids = []
+            while at < stop:
+                end = after[at]
+                ids.append(find(data[at:end]))
+                at = end
+            found.append(ids)
         return found
 
-    def encode(self, text: str) -> bytes:
-        """Ids of a whole text as little-endian unsigned 32-bit integers."""
-        if len(self) > REMEMBERED:
-            self.clear()
-        return b"".join(map(self.__getitem__, self._split.findall(text)))
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Ids of whole texts as little-endian unsigned 32-bit integers; each new pre-token is merged once."""
+        for at in range(0, len(texts), 128):
+            split = [self._split.findall(text) for text in texts[at : at + 128]]
+            if len(self) > REMEMBERED:
+                self.clear()
+            new = list(set().union(*split) - self.keys())
+            whole = {word: self.ranks.get(word.encode()) for word in new}
+            parted = [word for word in new if whole[word] is None]
+            self.update((word, rank.to_bytes(4, "little")) for word, rank in whole.items() if rank is not None)
+            for start in range(0, len(parted), TOGETHER):
+                some = parted[start : start + TOGETHER]
+                for word, ids in zip(some, self.merge([word.encode() for word in some])):
+                    self[word] = pack(f"<{len(ids)}I", *ids)
+            for words in split:
+                yield b"".join(map(self.__getitem__, words))
+            for word in parted:
+                if len(word) > LONGEST:
+                    del self[word]
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that ids stand for."""
@@ -129,7 +141,10 @@ def encode_text(text: Column, vocabulary: str) -> Column:
     def encoded(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _encoder(vocabulary)
         for batch in texts:
-            yield batch.map(encoder.encode, na_action="ignore")
+            known = batch.notna()
+            out = pd.Series([None] * len(batch), index=batch.index, dtype=object)
+            out[known] = list(encoder.encode(batch[known].tolist()))
+            yield out
 
     return encoded(text)
 
