@@ -20,6 +20,7 @@ from tripstack.workspace import fresh_dir
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents written in a known language; those without any letter go."""
+    queries.bound_batches(spark)
     return keep_known_language(docs, queries.language_model(docs))
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 #: How a text is split into pre-tokens, which are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pre-tokens whose ids a task remembers before it starts anew, and the longest that it remembers.
-REMEMBERED, LONGEST = 700_000, 64
+REMEMBERED, LONGEST = 300_000, 64
 #: Pre-tokens merged in one queue.
 TOGETHER = 2000
 

@@ -31,10 +31,23 @@ SHINGLE_WORDS, MAX_BITS = 4, 4
 WINDOW, END_ID = 2048, 1
 #: Least cosine of linked vectors, and the score from which a text counts as toxic.
 MIN_COSINE, TOXIC_SCORE = 0.95, 0.7
+#: Texts that a Python worker gets at a time.
+BATCH_ROWS = 1000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let Python workers hold at most ``BATCH_ROWS`` texts at a time, as some are very long.
+
+    This lowers the session's Arrow batch size, which changes no result.
+    """
+    if int(spark.conf.get(_BATCH_SETTING)) > BATCH_ROWS:
+        spark.conf.set(_BATCH_SETTING, BATCH_ROWS)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the corpus tables."""
+    bound_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
