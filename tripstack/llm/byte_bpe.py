@@ -11,9 +11,6 @@ import base64
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heappop, heappush
-from itertools import accumulate
-from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -26,7 +23,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Pre-tokens whose ids a task remembers before it starts anew, and the longest that it remembers.
 REMEMBERED, LONGEST = 300_000, 64
 #: Pre-tokens merged in one queue.
-TOGETHER = 2000
+TOGETHER = 10_000
 
 
 class ByteBpe(dict):
@@ -38,27 +35,32 @@ class ByteBpe(dict):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self._split = regex.compile(split_pattern)
-        self._first = [[self.ranks.get(bytes((a, b)), -1) for b in range(256)] for a in range(256)]
+        pairs = [self.ranks.get(bytes((a, b)), -1) for a in range(256) for b in range(256)]
+        self._pairs = np.array(pairs).reshape(256, 256)
+        self._bytes = np.array([self.ranks[bytes((a,))] for a in range(256)])
 
-    def merge(self, pre_tokens: list[bytes]) -> list[list[int]]:
-        """Token ids of each pre-token: always merge its leftmost pair of the lowest rank.
+    def merge(self, pre_tokens: list[bytes]) -> list[bytes]:
+        """Packed token ids of each pre-token: always merge its leftmost pair of the lowest rank.
 
         All pre-tokens lie in one linked list, which no merge crosses, so they share the queue.
         """
-        find, first, data = self.ranks.get, self._first, b"".join(pre_tokens)
-        size = len(data)
+        find, data = self.ranks.get, b"".join(pre_tokens)
+        size, values = len(data), np.frombuffer(data, dtype=np.uint8)
+        ends = np.cumsum([len(word) for word in pre_tokens])
         begins = bytearray(size + 1)  # marks where a pre-token begins
-        ends = list(accumulate(map(len, pre_tokens)))
-        for end in (0, *ends):
+        for end in (0, *ends.tolist()):
             begins[end] = 1
         after = list(range(1, size + 2))  # where the token that starts here ends
         before = list(range(-1, size))
-        rank_at = [-1 if begin else first[a][b] for a, b, begin in zip(data, data[1:], begins[1:])]
-        rank_at.append(-1)
+        ids = self._bytes[values].tolist()  # the token that starts here, -1 inside a token
+        ranks = np.append(self._pairs[values[:-1], values[1:]], -1)  # of the token here with the next one
+        ranks[ends - 1] = -1
+        rank_at = ranks.tolist()
+        order = np.argsort(ranks, kind="stable")
+        found, starts = np.unique(ranks[order], return_index=True)
+        places, bounds = order.tolist(), [*starts.tolist(), size]
         buckets: dict[int, list[int]] = defaultdict(list)
-        for at, rank in enumerate(rank_at):
-            if rank >= 0:
-                buckets[rank].append(at)
+        buckets.update((rank, places[a:b]) for rank, a, b in zip(found.tolist(), bounds, bounds[1:]) if rank >= 0)
         words: dict[int, int] = defaultdict(int)
         summary = 0
         for rank in buckets:
@@ -67,37 +69,39 @@ class ByteBpe(dict):
         while summary:
             word = (summary & -summary).bit_length() - 1
             lowest = word << 6 | (words[word] & -words[word]).bit_length() - 1
-            bucket, lower = buckets[lowest], False
+            words[word] &= words[word] - 1
+            if not words[word]:
+                summary &= summary - 1
+            bucket, lower = buckets.pop(lowest), False
+            bucket.sort(reverse=True)
             while bucket and not lower:
-                at = heappop(bucket)
+                at = bucket.pop()
                 if rank_at[at] != lowest:  # stale: one of its tokens has merged with another
                     continue
                 middle = after[at]
                 after[at] = end = after[middle]
-                rank_at[middle] = -1
+                rank_at[middle] = ids[middle] = -1
+                ids[at] = lowest
                 if end < size:
                     before[end] = at
                 for start in (at,) if begins[at] else (at, before[at]):  # pairs that this token starts and ends
                     middle = after[start]
                     rank_at[start] = rank = -1 if begins[middle] else find(data[start : after[middle]], -1)
                     if rank >= 0:
-                        heappush(buckets[rank], start)
-                        words[rank >> 6] |= 1 << (rank & 63)
-                        summary |= 1 << (rank >> 6)
-                        lower = lower or rank < lowest
-            if not bucket:
-                words[word] &= ~(1 << (lowest & 63))
-                if not words[word]:
-                    summary &= ~(1 << word)
-        found, at = [], 0
-        for stop in ends:
-            ids = []
-            while at < stop:
-                end = after[at]
-                ids.append(find(data[at:end]))
-                at = end
-            found.append(ids)
-        return found
+                        waiting = buckets[rank]
+                        if not waiting:
+                            words[rank >> 6] |= 1 << (rank & 63)
+                            summary |= 1 << (rank >> 6)
+                            lower = lower or rank < lowest
+                        waiting.append(start)
+            if bucket:  # a lower rank goes first
+                buckets[lowest] = bucket
+                words[word] |= 1 << (lowest & 63)
+                summary |= 1 << word
+        merged = np.array(ids, dtype="<i4")
+        stops = (np.cumsum(merged >= 0)[ends - 1] * 4).tolist()
+        packed = merged[merged >= 0].tobytes()
+        return [packed[a:b] for a, b in zip([0, *stops], stops)]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of whole texts as little-endian unsigned 32-bit integers; each new pre-token is merged once."""
@@ -111,8 +115,7 @@ class ByteBpe(dict):
             self.update((word, rank.to_bytes(4, "little")) for word, rank in whole.items() if rank is not None)
             for start in range(0, len(parted), TOGETHER):
                 some = parted[start : start + TOGETHER]
-                for word, ids in zip(some, self.merge([word.encode() for word in some])):
-                    self[word] = pack(f"<{len(ids)}I", *ids)
+                self.update(zip(some, self.merge([word.encode() for word in some])))
             for words in split:
                 yield b"".join(map(self.__getitem__, words))
             for word in parted:
