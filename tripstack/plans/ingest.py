@@ -118,58 +118,60 @@ def land_files(staging: StagingArea, trips: DataFrame, files: dict[str, str]) ->
         return errors
 
 
+def land_runs(
+    staging: StagingArea, trips: DataFrame, catalog: DataFrame, runs: list[tuple[int | None, list[str]]]
+) -> list[tuple]:
+    """Land the months that a series of runs asks for, all in one write; returns each run's status rows.
+
+    The first run that asks for a month loads it and later ones skip it. A month that the source
+    cannot deliver is ``failed`` in every run that asks for it.
+    """
+    asked_by: dict[str, int | None] = {}
+    for run_id, months in runs:
+        for m in months:
+            asked_by.setdefault(m, run_id)
+    names = {m: S.month_file_name(m) for m in asked_by}
+    entries = _catalog_entries(catalog, list(names.values()))
+    landed = staging.landed_months()
+
+    problems: dict[str, str] = {}
+    for m, name in names.items():
+        e = entries.get(name)
+        if e is None:
+            problems[m] = f"{name} is not published at the source"
+        elif e.bytes_readable != e.content_length:
+            problems[m] = f"{name} is cut short: {e.bytes_readable} of {e.content_length} bytes readable"
+    loadable = {m: name for m, name in names.items() if m not in landed and m not in problems}
+    errors = land_files(staging, trips, loadable)
+    problems.update({m: f"{names[m]} could not be read: {error}" for m, error in errors.items()})
+    loaded = [m for m in loadable if m not in errors]
+    counts = staging.month_counts(loaded)
+    staging.record([(names[m], m, entries[names[m]].content_length, counts[m], asked_by[m]) for m in loaded])
+
+    rows = []
+    for run_id, months in runs:
+        for m in months:
+            if m in landed:
+                rows.append((run_id, m, "skipped", None, None))
+            elif m in problems:
+                rows.append((run_id, m, "failed", None, problems[m]))
+            else:
+                rows.append((run_id, m, "loaded", counts[m], None))
+                landed.add(m)
+    return rows
+
+
 def ingest_months(
-    staging: StagingArea,
-    trips: DataFrame,
-    catalog: DataFrame,
-    start: str,
-    end: str,
-    run_id: int | None = None,
-    known_entries: dict[str, CatalogEntry] | None = None,
-    known_landed: set[str] | None = None,
+    staging: StagingArea, trips: DataFrame, catalog: DataFrame, start: str, end: str, run_id: int | None = None
 ) -> DataFrame:
     """One landing run over ``start``..``end``; returns its status table.
 
     ``status`` is ``skipped`` (landed before this run), ``loaded`` or ``failed``; ``n_rows`` is the
     number of rows landed for a loaded month, read back from staging; ``error`` says why a month
     failed. An invalid or reversed range raises ``ValueError`` before any data is read.
-    ``known_entries`` (catalog rows by file name) and ``known_landed`` (landed months, updated in
-    place) spare a caller running many ranges from re-reading them for every run.
     """
-    spark = trips.sparkSession
-    months = expand_months(start, end)
-    names = {m: S.month_file_name(m) for m in months}
-    entries = known_entries if known_entries is not None else _catalog_entries(catalog, list(names.values()))
-    landed = known_landed if known_landed is not None else staging.landed_months()
-
-    status: dict[str, tuple[str, str | None]] = {}
-    loadable: list[str] = []
-    for m in months:
-        e = entries.get(names[m])
-        if m in landed:
-            status[m] = ("skipped", None)
-        elif e is None:
-            status[m] = ("failed", f"{names[m]} is not published at the source")
-        elif e.bytes_readable != e.content_length:
-            status[m] = ("failed", f"{names[m]} is cut short: {e.bytes_readable} of {e.content_length} bytes readable")
-        else:
-            loadable.append(m)
-
-    errors = land_files(staging, trips, {m: names[m] for m in loadable})
-    status.update({m: ("failed", f"{names[m]} could not be read: {error}") for m, error in errors.items()})
-    loaded = [m for m in loadable if m not in errors]
-    counts = staging.month_counts(loaded)
-    staging.record([(names[m], m, entries[names[m]].content_length, counts[m], run_id) for m in loaded])
-    for m in loaded:
-        status[m] = ("loaded", None)
-    if known_landed is not None:
-        known_landed.update(loaded)
-
-    rows = [
-        (run_id, m, status[m][0], counts.get(m) if status[m][0] == "loaded" else None, status[m][1])
-        for m in months
-    ]
-    return spark.createDataFrame(rows, STATUS_SCHEMA)
+    rows = land_runs(staging, trips, catalog, [(run_id, expand_months(start, end))])
+    return trips.sparkSession.createDataFrame(rows, STATUS_SCHEMA)
 
 
 def replay_ingest_requests(
@@ -182,35 +184,30 @@ def replay_ingest_requests(
     """Run every logged request in ``requested_at`` order (ties by ``run_id``) against one staging.
 
     A run logged twice runs once. Each run sees what earlier runs landed, so a resubmitted range
-    skips what is already there and retries only what failed. An invalid request gives one
-    ``invalid`` row. Each run's status rows are written under ``status_root`` partitioned by run,
-    replacing that run's earlier rows, and the whole status table is returned read back.
+    skips what is already there. The log and the catalog tell which run lands which month, so the
+    months of all runs land in one write. An invalid request gives one ``invalid`` row. The status
+    rows are written under ``status_root`` partitioned by run, replacing earlier rows of the same
+    runs, and the whole status table is returned read back.
     """
     spark = trips.sparkSession
-    runs = (
+    log = (
         checked_requests(requests)
         .select("run_id", "requested_at", "start_norm", "end_norm", "problem", "start_month", "end_month")
         .orderBy("requested_at", "run_id")
         .collect()
     )
-    wanted = sorted(
-        {S.month_file_name(m) for r in runs if r.problem is None for m in expand_months(r.start_norm, r.end_norm)}
-    )
-    entries = _catalog_entries(catalog, wanted)
-    landed = staging.landed_months()
-    for r in runs:
-        if r.problem is not None:
-            status = spark.createDataFrame(
-                [(r.run_id, None, "invalid", None, f"{r.problem}: start {r.start_month!r}, end {r.end_month!r}")],
-                STATUS_SCHEMA,
-            )
-        else:
-            status = ingest_months(
-                staging, trips, catalog, r.start_norm, r.end_norm, run_id=r.run_id,
-                known_entries=entries, known_landed=landed,
-            )
+    rows = [
+        (r.run_id, None, "invalid", None, f"{r.problem}: start {r.start_month!r}, end {r.end_month!r}")
+        for r in log
+        if r.problem is not None
+    ]
+    valid = [(r.run_id, expand_months(r.start_norm, r.end_norm)) for r in log if r.problem is None]
+    rows += land_runs(staging, trips, catalog, valid)
+    if rows:
         (
-            status.write.mode("overwrite")
+            spark.createDataFrame(rows, STATUS_SCHEMA)
+            .repartition("run_id")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_id")
             .parquet(status_root)
