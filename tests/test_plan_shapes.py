@@ -80,3 +80,8 @@ def test_numbering_ranks_by_window_only_for_interleaved_files(spark, data_root):
     assert "Window" not in whole and "Exchange hashpartitioning" not in whole
     mixed = plan_of(jobs.assign_trip_id(spark, str(data_root / "odd")))
     assert "Window" in mixed
+
+
+def test_duplicate_rows_take_one_scan_and_one_shuffle(spark, data_root):
+    plan = plan_of(jobs.duplicate_trip_rows(spark, str(data_root / "sf0.01")))
+    assert plan.count("FileScan parquet") == 1 and plan.count("Exchange ") == 1

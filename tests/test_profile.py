@@ -109,5 +109,3 @@ def test_duplicates_treat_nan_and_null_as_equal(spark):
         for r in duplicate_trip_rows(df).collect()
     ), key=str)
     assert got == [("f", "HV1", "nan", 2), ("f", "HV1", 0.0, 2)]
-    direct = sorted((tuple(str(v) for v in r) for r in duplicate_trip_rows(df, max_broadcast_hashes=0).collect()))
-    assert direct == sorted((tuple(str(v) for v in r) for r in duplicate_trip_rows(df).collect()))

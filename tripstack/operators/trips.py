@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tripstack import schema as S
 from tripstack.functions.durations import elapsed, elapsed_seconds
@@ -92,50 +91,15 @@ DUPLICATE_REPORT_COLUMNS = [
 ]
 
 
-# Most repeated-row hashes broadcast to the scan; past it full rows are grouped directly.
-MAX_BROADCAST_HASHES = 4_000_000
-
-
-def duplicate_trip_rows(
-    df: DataFrame, columns: list[str] | None = None, max_broadcast_hashes: int = MAX_BROADCAST_HASHES
-) -> DataFrame:
+def duplicate_trip_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Distinct rows occurring more than once (all columns equal), with their number of copies.
 
-    First a 64-bit hash of every row is counted - a shuffle of one long per row, combined map-side.
-    When the hashes seen twice are few enough to broadcast, only rows carrying one of them are
-    grouped exactly by all their columns, so full rows are shuffled for the candidates alone.
-    Otherwise all rows are grouped directly (one shuffle, combined map-side). Either way the
-    answer is exact. Floating values are normalised before hashing (``-0.0`` to ``0.0``) so the
-    hash never separates rows the grouping calls equal; grouping treats nulls as equal and NaN
-    as equal to NaN.
+    One grouping over all columns. Copies are added up before the shuffle, so a row repeated very
+    often does not crowd one task. Nulls count as equal, and so do NaN values.
     """
     cols = columns or [c for c in df.columns if c not in (S.SOURCE_PATH, S.SOURCE_ROW)]
-    by_name = {f.name: f for f in df.schema.fields}
-
-    def hashed(c: str):
-        col = F.col(c)
-        if isinstance(by_name[c].dataType, (T.DoubleType, T.FloatType)):
-            return col + F.lit(0.0)
-        return col
-
-    rows = df.select(*cols)
-    repeated = (
-        rows.select(F.xxhash64(*[hashed(c) for c in cols]).alias("_h"))
-        .groupBy("_h")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > 1)
-        .select("_h")
-    )
-    if repeated.count() <= max_broadcast_hashes:
-        candidates = (
-            rows.withColumn("_h", F.xxhash64(*[hashed(c) for c in cols]))
-            .join(F.broadcast(repeated), "_h", "left_semi")
-            .drop("_h")
-        )
-    else:
-        candidates = rows
     return (
-        candidates.groupBy(*cols)
+        df.groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("n_copies"))
         .filter(F.col("n_copies") > 1)
         .select(*[c for c in DUPLICATE_REPORT_COLUMNS if c in cols], "n_copies")
