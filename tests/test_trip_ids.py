@@ -107,7 +107,7 @@ def test_ids_without_broadcast(spark, data_root, folder):
     path = str(data_root / folder / "trip_records.parquet")
     trips = read_trip_table(spark, path, lineage=True)
     plan = plan_trip_ids(trips, block_rows=50, max_broadcast_bytes=0)
-    assert not plan.broadcast
+    assert not plan.broadcast and plan.block_rows == 50
     out = assign_trip_id(trips, plan=plan)
     got = [(r[0], r[1]) for r in out.select(S.TRIP_KEY, S.SOURCE_ROW).orderBy(S.TRIP_KEY).collect()]
     assert got == expected_ids(path)

@@ -15,7 +15,8 @@ row position in the file, without moving all rows through one partition:
    partitioned by block, so no task ranks more than ``block_rows`` rows.
 
 The broadcast is used only while the table's estimated size stays under a limit; past it the
-join is left to a shuffle, which is slower but has no size bound.
+table is also rebuilt per block and the join is left to a shuffle, which is slower but has no
+size bound and gives no task more than a block of one file.
 """
 
 from __future__ import annotations
@@ -151,7 +152,7 @@ def plan_trip_ids(
         ).first()
         if stats.no_month:
             raise ValueError("some rows come from a file whose name carries no yyyy-MM month")
-        if stats.mixed == 0:
+        if stats.mixed == 0 and int(stats.bytes) <= max_broadcast_bytes:
             break
     return TripIdPlan(offsets, chosen, int(stats.n), int(stats.mixed), int(stats.bytes) <= max_broadcast_bytes)
 

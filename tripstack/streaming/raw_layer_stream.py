@@ -24,6 +24,8 @@ from tripstack.streaming.sources import is_single_file, read_parquet_stream
 from tripstack.workspace import path_exists
 
 BATCH_COL = "batch_id"
+#: Files of one micro-batch, which is held while its tables are written; the others wait for the next.
+FILES_PER_BATCH = 8
 LEDGER_SCHEMA = T.StructType([T.StructField("n_rows", T.LongType()), T.StructField(BATCH_COL, T.LongType())])
 
 
@@ -89,7 +91,7 @@ def run_until_drained(
     checkpoint: str,
     processed_date=None,
     contexts: Mapping[str, list[str]] | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> None:
     """Stream the trip files under ``path`` into the raw layer at ``root`` until none are left."""
     date = resolve_processed_date(processed_date)
