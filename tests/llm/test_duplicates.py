@@ -7,6 +7,7 @@ import random
 import re
 
 import xxhash
+from pyspark.sql import functions as F
 
 from tripstack.llm.components import connected_components
 from tripstack.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
@@ -84,6 +85,18 @@ def test_near_duplicates_match_all_pairs(make_docs, monkeypatch):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(want.values())
 
 
+def test_one_row_of_each_group_stays_when_ids_repeat(make_docs):
+    long = " ".join(f"word{i}" for i in range(300))
+    other = " ".join(f"other{i}" for i in range(300))
+    docs = make_docs([long, long, other, long, None, None, "alone"])
+    ids = F.element_at(F.array(*map(F.lit, [1, 1, 5, 5, 7, 7, 5])), (F.col("doc_id") + 1).cast("int"))
+    docs = docs.withColumn("doc_id", ids.cast("long"))
+    want = sorted([(1, long), (5, other), (5, "alone"), (7, "")])
+    for kept in (drop_exact_duplicates(docs), drop_near_duplicates(docs)):
+        assert sorted((r.doc_id, r.text or "") for r in kept.collect()) == want
+    assert sum(r.kept for r in exact_duplicates(docs).collect()) == len(want)
+
+
 def test_near_duplicates_of_an_empty_table(make_docs):
     assert simhash_groups(make_docs(["a"]).where("false")).count() == 0
 

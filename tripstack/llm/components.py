@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Up to so many ids, a list of ids to keep or drop is sent to every executor (about 50 MB there).
@@ -59,9 +59,30 @@ def _match_ids(rows: DataFrame, ids: DataFrame, id_col: str, how: str) -> DataFr
     return rows.join(ids, id_col, how).select(*rows.columns)
 
 
-def without_ids(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
-    """The rows whose id is not in ``ids``."""
-    return _match_ids(rows, ids, id_col, "left_anti")
+def row_text(text: Column) -> Column:
+    """What tells rows of one id apart: a hash of their text, which also differs for null and empty texts."""
+    return F.xxhash64(F.coalesce(text, F.lit("")), text.isNull())
+
+
+def without_rows(rows: DataFrame, verdicts: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The rows that ``verdicts`` keep. Columns stay as they are.
+
+    ``verdicts`` holds ``id``, ``row_text`` and ``kept`` for every row. Ids may repeat: rows are told apart by
+    id and text, and of rows that agree on both, one stays if any of them is kept.
+    """
+    same = lambda table: F.col(f"{table}.id").eqNullSafe(F.col(f"rows.{id_col}")) & (F.col(f"{table}.row_text") == row_text(F.col(f"rows.{text_col}")))
+    dropped = verdicts.where("not kept").select("id", "row_text").distinct().checkpoint()
+    match = (F.col("a.id").eqNullSafe(F.col("b.id"))) & (F.col("a.row_text") == F.col("b.row_text"))
+    few = dropped.count() <= BROADCAST_IDS
+    sent = F.broadcast(dropped) if few else dropped
+    again = verdicts.where("kept").alias("a").join(sent.alias("b"), match, "left_semi").select("id", "row_text").checkpoint()
+    left = rows.alias("rows").join(sent.alias("dropped"), same("dropped"), "left_anti").select(*rows.columns)
+    if again.isEmpty():
+        return left
+    again = F.broadcast(again) if few else again
+    repeated = rows.alias("rows").join(again.alias("again"), same("again"), "left_semi").select(*rows.columns)
+    once = repeated.withColumn("_row_text", row_text(F.col(text_col))).dropDuplicates([id_col, "_row_text"])
+    return left.unionByName(once.select(*rows.columns))
 
 
 def with_ids(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:

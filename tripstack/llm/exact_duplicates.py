@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstack.llm.components import without_ids
+from tripstack.llm.components import row_text, without_rows
 
 #: Characters whose hash refines a group of texts of equal length.
 PREFIX_CHARS = 256
@@ -33,21 +33,14 @@ def _marks(sketch: DataFrame) -> DataFrame:
     return shared.groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("marks"))
 
 
-def exact_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", all_digests: bool = False
-) -> DataFrame:
-    """One row per document: its id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
-
-    Of equal texts the longest original stays, then the smallest id; ``keep_id`` names it. A document
-    without copies keeps itself. ``text_sha256`` is the digest of the text without white space; it is
-    null where length and prefix already tell a document from all others, unless ``all_digests`` asks
-    for every digest. Null, empty and blank texts are equal to each other. Other columns are ignored.
-    """
+def _verdicts(docs: DataFrame, id_col: str, text_col: str, all_digests: bool) -> DataFrame:
+    """``id``, ``row_text``, ``keep_id``, ``group_size``, ``kept`` and ``digest`` of every row."""
     body = without_space(F.col(text_col))
     mark = F.xxhash64("length", "prefix")
     sketch = (
         docs.select(
             F.col(id_col).alias("id"),
+            row_text(F.col(text_col)).alias("row_text"),
             F.length(F.coalesce(F.col(text_col), F.lit(""))).alias("chars"),
             body.alias("body"),
         )
@@ -58,28 +51,45 @@ def exact_duplicates(
     digest = F.sha2("body", 256)
     rows = (
         sketch.join(F.broadcast(_marks(sketch)), "word", "left")
-        .select("id", "chars", shared.alias("shared"), (digest if all_digests else F.when(shared, digest)).alias("digest"))
+        .select("id", "row_text", "chars", shared.alias("shared"), (digest if all_digests else F.when(shared, digest)).alias("digest"))
+        .withColumn("row", F.monotonically_increasing_id())
         .checkpoint()
     )
+    first = F.min(F.struct(-F.col("chars"), "id", "row"))
     groups = (
         rows.where("shared")
         .groupBy("digest")
-        .agg(F.min(F.struct(-F.col("chars"), "id"))["id"].alias("keep_id"), F.count("*").alias("group_size"))
+        .agg(first.alias("first"), F.count("*").alias("group_size"))
         .where("group_size > 1")
+        .select("digest", F.col("first.id").alias("keep_id"), F.col("first.row").alias("keep_row"), "group_size")
     )
     copies = rows.where("shared").join(groups, "digest", "left")
-    alone = rows.where("not shared").select("digest", "id", "chars", "shared", F.col("id").alias("keep_id"), F.lit(1))
-    out = copies.union(alone)
-    keep = F.coalesce("keep_id", "id")
-    return out.select(
-        F.col("id").alias(id_col),
-        keep.alias("keep_id"),
+    alone = rows.where("not shared").withColumns({"keep_id": F.col("id"), "keep_row": F.col("row"), "group_size": F.lit(1)})
+    return copies.unionByName(alone).select(
+        "id",
+        "row_text",
+        F.when(F.col("keep_row").isNull(), F.col("id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        F.col("id").eqNullSafe(keep).alias("kept"),
-        F.col("digest").alias("text_sha256"),
+        (F.col("row") == F.coalesce("keep_row", "row")).alias("kept"),
+        "digest",
     )
 
 
+def exact_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", all_digests: bool = False
+) -> DataFrame:
+    """One row per document: its id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
+
+    Of equal texts the longest original stays, then the smallest id; ``keep_id`` names it. Exactly one row
+    of each group is ``kept``, also where rows share an id. A document without copies keeps itself.
+    ``text_sha256`` is the digest of the text without white space; it is null where length and prefix
+    already tell a document from all others, unless ``all_digests`` asks for every digest. Null, empty and
+    blank texts are equal to each other. Other columns are ignored.
+    """
+    found = _verdicts(docs, id_col, text_col, all_digests)
+    return found.select(F.col("id").alias(id_col), "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of equal texts. Columns stay as they are."""
-    return without_ids(docs, exact_duplicates(docs, id_col, text_col).where("not kept"), id_col)
+    """``docs`` with one row of each group of equal texts, also where ids repeat. Columns stay as they are."""
+    return without_rows(docs, _verdicts(docs, id_col, text_col, all_digests=False), id_col, text_col)

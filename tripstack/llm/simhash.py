@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstack.llm.components import connected_components, local_roots, without_ids
+from tripstack.llm.components import connected_components, local_roots, row_text, without_rows
 
 #: Blocks that a key joins: two keep keys selective (about 21 of 64 bits) and few (15 for 4 bits).
 SPARE_BLOCKS = 2
@@ -77,10 +77,9 @@ def _verified_links(batches: Iterator[pd.DataFrame], max_bits: int) -> Iterator[
         sizes = batch["prints"].map(len).to_numpy()
         order = np.argsort(-sizes, kind="stable")
         sizes = sizes[order]
-        prints = np.concatenate([*batch["prints"].iloc[order], np.empty(0, np.int64)]).astype(np.int64).view(np.uint64)
-        nodes, at = np.unique(
-            np.concatenate([*batch["nodes"].iloc[order], np.empty(0, np.int64)]).astype(np.int64), return_inverse=True
-        )
+        signed = np.concatenate([*batch["prints"].iloc[order], np.empty(0, np.int64)]).astype(np.int64)
+        prints = signed.view(np.uint64)
+        nodes, at = np.unique(signed, return_inverse=True)
         group = np.repeat(np.arange(len(sizes)), sizes)
         root = np.arange(len(nodes))
         reach = np.concatenate([[0], np.cumsum(sizes)])
@@ -95,45 +94,57 @@ def _verified_links(batches: Iterator[pd.DataFrame], max_bits: int) -> Iterator[
         yield pd.DataFrame({"a": nodes[tied], "b": nodes[root[tied]]})
 
 
-def simhash_groups(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4, max_bits: int = 4
-) -> DataFrame:
-    """One row per document: its id, ``fingerprint`` and ``component_id``.
-
-    Documents are linked when their fingerprints differ in at most ``max_bits`` bits, and
-    ``component_id`` is the smallest id reachable over links. Equal fingerprints count as one until
-    the end, so thousands of copies cost no more than one; a key that very many fingerprints share is
-    compared part by part in many tasks. Texts that are null, empty or blank share fingerprint 0 and
-    are linked to each other. Other columns are ignored, and an empty table gives an empty result.
-    """
-    prints = docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("print"))
-    prints = prints.checkpoint()
-    unique = prints.groupBy("print").agg(F.min("id").alias("node")).checkpoint()
-    keyed = unique.select("print", "node", _block_keys(F.col("print"), max_bits).alias("key"))
+def _grouped_rows(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int) -> DataFrame:
+    """``id``, ``row_text``, ``print``, ``component_id`` and ``kept`` of every row; one row of each group is kept."""
+    prints = docs.select(
+        F.col(id_col).alias("id"),
+        row_text(F.col(text_col)).alias("row_text"),
+        fingerprint(F.col(text_col), shingle_words).alias("print"),
+    )
+    prints = prints.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    unique = prints.groupBy("print").agg(F.min(F.struct("id", "row")).alias("first")).checkpoint()
+    keyed = unique.select("print", _block_keys(F.col("print"), max_bits).alias("key"))
     large = keyed.groupBy("key").count().where(F.col("count") > GROUP_ROWS)
     large = large.select("key", F.ceil(F.col("count") / GROUP_ROWS).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("print", F.lit(1)), "parts").cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     groups = (
         keyed.join(large, "key", "left")
-        .select("key", "print", "node", F.coalesce("parts", F.lit(1)).alias("parts"))
-        .select("key", "print", "node", part.alias("part"), other.alias("other"))
+        .select("key", "print", F.coalesce("parts", F.lit(1)).alias("parts"))
+        .select("key", "print", part.alias("part"), other.alias("other"))
         .groupBy("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-        .agg(F.collect_list("print").alias("prints"), F.collect_list("node").alias("nodes"))
+        .agg(F.collect_list("print").alias("prints"))
         .where(F.size("prints") > 1)
-        .select("prints", "nodes")
+        .select("prints")
     )
     links = groups.mapInPandas(lambda batches: _verified_links(batches, max_bits), "a long, b long")
-    roots = unique.join(connected_components(links).withColumnRenamed("node", "_node"), F.col("node") == F.col("_node"), "left")
-    roots = roots.select("print", F.coalesce("component", "node").alias("component_id"))
+    tied = unique.join(connected_components(links), F.col("print") == F.col("node"), "left")
+    tied = tied.select("print", "first", F.coalesce("component", "print").alias("root")).checkpoint()
+    roots = tied.select("print", "root").join(tied.groupBy("root").agg(F.min("first").alias("first")), "root")
     return prints.join(roots, "print").select(
-        F.col("id").alias(id_col), F.col("print").alias("fingerprint"), "component_id"
+        "id", "row_text", "print", F.col("first.id").alias("component_id"), (F.col("row") == F.col("first.row")).alias("kept")
     )
 
 
+def simhash_groups(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4, max_bits: int = 4
+) -> DataFrame:
+    """One row per document: its id, ``fingerprint`` and ``component_id``.
+
+    Documents are linked when their fingerprints differ in at most ``max_bits`` bits, and
+    ``component_id`` is the smallest id reachable over links. Equal fingerprints count as one until
+    the end, so thousands of copies cost no more than one; a key that very many fingerprints share is
+    compared part by part in many tasks. Texts that are null, empty or blank share fingerprint 0 and
+    are linked to each other. Different texts under one id are not linked by that. Other columns are
+    ignored, and an empty table gives an empty result.
+    """
+    found = _grouped_rows(docs, id_col, text_col, shingle_words, max_bits)
+    return found.select(F.col("id").alias(id_col), F.col("print").alias("fingerprint"), "component_id")
+
+
 def drop_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4, max_bits: int = 4
 ) -> DataFrame:
-    """``docs`` with one document of each SimHash group: the one with the smallest id. Columns stay."""
-    groups = simhash_groups(docs, id_col, text_col, shingle_words, max_bits).checkpoint()
-    return without_ids(docs, groups.where(F.col("component_id") != F.col(id_col)), id_col)
+    """``docs`` with one row of each SimHash group: the one with the smallest id, also where ids repeat. Columns stay."""
+    found = _grouped_rows(docs, id_col, text_col, shingle_words, max_bits).checkpoint()
+    return without_rows(docs, found, id_col, text_col)
