@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripstack.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_ids, encode_text
-from tripstack.llm.packing import best_cuts, pack_documents
+from tripstack.llm.packing import STRETCH, _possible_cuts, best_cuts, pack_documents
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 TEXTS = [
@@ -66,6 +66,15 @@ def test_packed_pieces_give_back_every_document(make_docs):
     assert pack_documents(make_docs(["a"]).where("false"), definition, end_id=1).count() == 0
 
 
+def test_every_end_of_a_sentence_may_be_a_cut():
+    ids = np.zeros(5 * STRETCH, dtype=int)
+    ids[[2, 5, 9, STRETCH + 3, STRETCH + 4]] = 1
+    places, penalties = _possible_cuts(ids, np.array([len(ids)]), np.array([False, True]))
+    fillers = [n * STRETCH for n in (2, 3, 4)]
+    assert places.tolist() == [0, 3, 6, 10, STRETCH + 4, STRETCH + 5, *fillers, len(ids)]
+    assert len(set(penalties[1:6])) == 1 and penalties[1] < penalties[6]
+
+
 def test_cuts_cost_no_more_than_the_best_of_all():
     random.seed(5)
     for _ in range(60):

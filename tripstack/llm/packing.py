@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 #: Penalties in tokens of padding: a cut after a sentence, a cut elsewhere, a sequence shorter than the window.
 SENTENCE_CUT, OTHER_CUT, SHORT_SEQUENCE = 2, 8, 24
-#: Besides the ends of documents, one place in so many tokens is a possible cut: the first end of a sentence there, if any.
+#: Besides the ends of documents and sentences, one place in so many tokens is a possible cut where no sentence ends.
 STRETCH = 24
 #: Cuts are chosen over so many tokens at a time; the last, unfinished sequence moves on to the next.
 HORIZON = 1 << 18
@@ -130,7 +130,6 @@ def best_cuts(places: np.ndarray, penalties: np.ndarray, window: int) -> list[in
 def _possible_cuts(ids: np.ndarray, doc_ends: np.ndarray, ends_sentence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places in a stream where it may be cut, and the penalty of each."""
     sentence = np.flatnonzero(ends_sentence[ids]) + 1
-    sentence = sentence[np.unique(sentence // STRETCH, return_index=True)[1]]
     other = np.setdiff1d(np.arange(len(ids) // STRETCH + 1), sentence // STRETCH) * STRETCH
     places = np.unique(np.concatenate([[0], doc_ends, sentence, other]))
     penalties = np.full(len(places), OTHER_CUT)
