@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tripstack.llm.language import keep_known_language, language_of, train_language_model
 from tripstack.llm.personal_data import KINDS, pattern_spans, personal_spans, redact, train_entity_model
-from tripstack.llm.quality import text_quality, train_quality_model
+from tripstack.llm.quality import text_quality
 from tripstack.llm.toxicity import AIMED, NEGATED, REPORTED, _Meaning, clause_scores, toxicity, train_toxicity_model
 
 ENGLISH = "the weather was nice and they walked with the dogs through the woods of this old town"
@@ -106,16 +106,29 @@ def test_toxicity_without_labels(spark, make_docs):
     assert 0 <= make_docs([BAD]).select(toxicity(F.col("text"), model)).first()[0] <= 1
 
 
+def quality(make_docs, trusted, new, langs):
+    docs = make_docs([*new, *trusted], [*langs, *["en"] * len(trusted)])
+    found = text_quality(docs.withColumn("trusted", F.col("doc_id") >= len(new)))
+    return found.where(F.col("doc_id") < len(new)).orderBy("doc_id").collect()
+
+
 def test_quality_keeps_text_like_the_trusted_one(make_docs):
     words = ENGLISH.split()
     good = [" ".join(words[i % 7 :] + words[: i % 5]) for i in range(60)]
-    model = train_quality_model(make_docs(good, ["en"] * 60))
-    new = make_docs([good[3], "§§ xq%% zzkq ## §§", None, "", good[8]], ["en", "en", "en", "en", "de"])
-    found = [r.q for r in new.orderBy("doc_id").select(text_quality(F.col("text"), F.col("lang"), model).alias("q")).collect()]
+    new = [good[3], "§§ xq%% zzkq ## §§", None, "", good[8]]
+    found = quality(make_docs, good, new, ["en", "en", "en", "en", "de"])
     assert [q.kept for q in found] == [True, False, False, False, True]
     assert found[1].perplexity > found[0].perplexity and found[2].perplexity is None
 
 
+def test_quality_tells_words_and_letters_of_any_script_apart(make_docs):
+    words = "погода была хорошей и они гуляли с собаками по лесу старого города".split()
+    good = [" ".join(words[i % 7 :] + words[: i % 5]) for i in range(60)]
+    other = good[3].translate({ord(a): b for a, b in zip("аеиоулс", "юэыёяжщ")})
+    mixed = " ".join(sorted(good[3].split(), key=lambda w: w[::-1]))
+    found = quality(make_docs, good, [good[3], other, mixed], ["en"] * 3)
+    assert found[0].kept and not found[1].kept and not found[2].kept
+
+
 def test_quality_without_trusted_texts(make_docs):
-    model = train_quality_model(make_docs(["x"]).where("false"))
-    assert make_docs([ENGLISH]).select(text_quality(F.col("text"), F.col("lang"), model)["kept"]).first()[0]
+    assert quality(make_docs, [], [ENGLISH], ["en"])[0].kept

@@ -51,14 +51,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = down.union(low).distinct().checkpoint()
 
 
-def _match_ids(rows: DataFrame, ids: DataFrame, id_col: str, how: str) -> DataFrame:
-    """Few ids are sent to the rows, many meet them in a join."""
-    ids = ids.select(id_col)
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    return rows.join(ids, id_col, how).select(*rows.columns)
-
-
 def row_text(text: Column) -> Column:
     """What tells rows of one id apart: a hash of their text, which also differs for null and empty texts."""
     return F.xxhash64(F.coalesce(text, F.lit("")), text.isNull())
@@ -85,6 +77,9 @@ def without_rows(rows: DataFrame, verdicts: DataFrame, id_col: str, text_col: st
     return left.unionByName(once.select(*rows.columns))
 
 
-def with_ids(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
-    """The rows whose id is in ``ids``."""
-    return _match_ids(rows, ids, id_col, "left_semi")
+def mark_ids(rows: DataFrame, ids: DataFrame, id_col: str, mark: str) -> DataFrame:
+    """The rows with a column ``mark`` that is true where the id is in ``ids``, else null."""
+    ids = ids.select(id_col).distinct().withColumn(mark, F.lit(True))
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return rows.join(ids, id_col, "left")

@@ -1,126 +1,192 @@
 """Text quality by the perplexity of a modified Kneser-Ney model of trusted text.
 
-Characters are folded to ``SYMBOLS`` classes and counted in runs of four, for each language. As there are at
-most ``SYMBOLS ** 4`` different runs, the counts of any corpus make a small table, which is spread over the
-tasks that add it up, interpolated from longer to shorter contexts, and sent to all tasks that score texts.
+The model counts runs of up to ``ORDER`` words of every trusted text, for each language, in a table that grows
+with the texts and is spread over all tasks. What a run adds to the log-probability of a text that holds it, beyond
+what its shorter runs add, is one number for each run. So a text is scored by one join of its counted runs with
+that table, and a sum; runs that no trusted text has add nothing.
+
+Texts are parted in two halves by their hash, and each half is scored with the trusted texts of the other one. A
+trusted text so never meets its own counts, and its perplexity can be compared with that of new texts.
 """
 
 from __future__ import annotations
 
-import unicodedata
+import re
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SYMBOLS, ORDER = 32, 4
+#: Words in the longest runs.
+ORDER = 3
 #: Shares of trusted texts of a language whose perplexity is taken as too low (repetitive) and too high (garbled).
 REPETITIVE, GARBLED = 0.002, 0.995
-#: The model of all languages together, for texts whose language is unknown or has no trusted text.
-ANY = ""
-_SLICE = 1 << 20
-
-
-def _symbol(code: int) -> int:
-    """Letters without accents as 1 to 26, other letters 27, digits 28, stops and commas 29, white space 0, marks 30, others 31."""
-    char = chr(code)
-    base = unicodedata.normalize("NFKD", char)[0].lower()
-    if "a" <= base <= "z":
-        return ord(base) - 96 if char.isascii() else 27
-    kinds = {"L": 27, "N": 28, "Z": 0}
-    return 29 if char in ".," else 0 if char.isspace() else kinds.get(unicodedata.category(char)[0], 31 if char in "'\"()-:;!?" else 30)
-
-
-_FOLD = np.array([_symbol(code) for code in range(0x250)] + [27], dtype=np.uint32)
-
-
-def _runs(text: str) -> Iterator[np.ndarray]:
-    """The number of every run of four symbols in a text that starts after white space, in slices."""
-    codes = np.frombuffer(("   " + text).encode("utf-32-le"), dtype="<u4")
-    for at in range(0, len(codes) - 3, _SLICE):
-        x = _FOLD[np.minimum(codes[at : at + _SLICE + 3], 0x250)]
-        yield ((x[:-3] * SYMBOLS + x[1:-2]) * SYMBOLS + x[2:-1]) * SYMBOLS + x[3:]
-
-
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Log-probability of the last symbol of each run after the others, from the counts of runs.
-
-    ``counts`` has one axis for each place in a run. Three discounts, for runs seen once, twice and more
-    often, are estimated from the counts; what they free goes to the shorter context, where a run counts
-    as often as it has different symbols before it.
+#: Words whose hashes a task remembers before it starts anew.
+REMEMBERED = 400_000
+#: Log-probabilities are added up as whole numbers of this unit, so that their order doesn't matter.
+_UNIT = 1e-6
+_START, _END = 1, 2
+#: A run of letters and digits, or of marks; in scripts written without spaces, each character.
+_WORD = re.compile(r"\w+|[^\w\s]+")
+_UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
+
+class _Hashes(dict):
+    """The 64-bit hash of each word."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) > REMEMBERED:
+            self.clear()
+        found = self[word] = xxhash.xxh64_intdigest(word.encode("utf-8", "replace"))
+        return found
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+    return x ^ (x >> np.uint64(29))
+
+
+def _runs(text: str, model: int, hashes: _Hashes) -> list[np.ndarray]:
+    """Keys of the runs of 1 to ``ORDER`` words at each place of a text and its two ends; each model has its own keys."""
+    words = _WORD.findall(_UNSPACED.sub(r" \g<0> ", text))
+    ids = np.array([_START, *map(hashes.__getitem__, words), _END], dtype=np.uint64)
+    keys = [_mixed(ids + np.uint64(model + 1) * np.uint64(0xD6E8FEB86659FD))]
+    for size in range(2, ORDER + 1):
+        keys.append(_mixed(keys[-1][:-1] * np.uint64(0xC2B2AE3D27D4EB4F) + ids[size - 1 :]))
+    return keys
+
+
+def _trusted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every run with the runs that lack its last word (``head``) and its first (``tail``), counted for each batch."""
+    hashes = _Hashes()
+    for batch in batches:
+        found: dict[tuple[int, int], list[np.ndarray]] = {}
+        for text, model in zip(batch["text"].to_pylist(), batch["model"].to_pylist()):
+            keys = _runs(text, model, hashes)
+            none = np.zeros(len(keys[0]) - 1, dtype=np.uint64)
+            found.setdefault((model, 1), []).append(np.stack([keys[0][1:], none, none]))
+            for size, (short, long) in enumerate(zip(keys, keys[1:]), 2):
+                found.setdefault((model, size), []).append(np.stack([long, short[:-1], short[1:]]))
+        for (model, size), parts in found.items():
+            rows = np.concatenate(parts, axis=1)
+            _, at, n = np.unique(rows[0], return_index=True, return_counts=True)
+            key, head, tail = (pa.array(x.view(np.int64)) for x in np.ascontiguousarray(rows[:, at]))
+            same = lambda x: pa.array(np.full(len(at), x, dtype=np.int32))
+            yield pa.RecordBatch.from_arrays([same(model), same(size), key, head, tail, pa.array(n)], ["model", "size", "key", "head", "tail", "n"])
+
+
+def _text_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counted runs of each text; one row of each text also holds its number of words."""
+    hashes = _Hashes()
+    for batch in batches:
+        for at in range(0, len(batch), 100):
+            keys, counts, words, sizes = [], [], [], []
+            part = batch.slice(at, 100)
+            for text, model in zip(part["text"].to_pylist(), part["model"].to_pylist()):
+                runs = _runs(text, model, hashes)
+                key, n = np.unique(np.concatenate(runs), return_counts=True)
+                keys.append(key.view(np.int64))
+                counts.append(n)
+                words.append(np.zeros(len(key), dtype=np.int64))
+                words[-1][0] = len(runs[0]) - 1
+                sizes.append(len(key))
+            body = np.repeat(part["body"].to_numpy(), sizes)
+            columns = [np.concatenate(keys), body, np.concatenate(counts), np.concatenate(words)]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["key", "body", "n", "words"])
+
+
+def _weights(trusted: DataFrame) -> tuple[DataFrame, dict[int, float]]:
+    """What each run adds to a text's log-probability, as ``(key, weight)``, and for each model that of an unknown word.
+
+    Three discounts, for runs seen once, twice and more often, are estimated from the counts; what they free
+    goes to the shorter run, which counts as often as it has different words before it.
+    """
+    runs = trusted.mapInArrow(_trusted_runs, "model int, size int, key long, head long, tail long, n long")
+    runs = runs.groupBy("model", "size", "key", "head", "tail").agg(F.sum("n").alias("n"))
+    runs = runs.checkpoint()
+    before = runs.where("size > 1").groupBy(F.col("tail").alias("key")).agg(F.count("*").alias("before"))
+    runs = runs.join(before, "key", "left").withColumn("n", F.coalesce("before", "n")).drop("before").checkpoint()
+    seen = [F.sum((F.col("n") == k).cast("long")).alias(f"n{k}") for k in (1, 2, 3, 4)]
+    totals = runs.groupBy("model", "size").agg(*seen, F.count("*").alias("kinds"), F.sum("n").alias("total")).collect()
+    discounts, unknown, freed = [], {}, {}
+    for row in totals:
+        once, twice, thrice, more = (max(1, row[f"n{k}"]) for k in (1, 2, 3, 4))
+        ratio = once / (once + 2 * twice)
+        steps = [1 - 2 * ratio * twice / once, 2 - 3 * ratio * thrice / twice, 3 - 4 * ratio * more / thrice]
+        d = np.clip(steps, 0.1, [0.9, 1.8, 2.7]).tolist()
+        discounts.append((row.model, row["size"], *d))
+        if row["size"] == 1:
+            free = d[0] * row.n1 + d[1] * row.n2 + d[2] * (row.kinds - row.n1 - row.n2)
+            freed[row.model] = (row.model, float(row.total), free / row.total / (row.kinds + 1))
+            unknown[row.model] = float(np.log(freed[row.model][2]))
+    spark = trusted.sparkSession
+    table = spark.createDataFrame(discounts, "model int, size int, d1 double, d2 double, d3 double")
+    discount = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
+    runs = runs.join(F.broadcast(table), ["model", "size"]).withColumn("d", discount).drop("d1", "d2", "d3")
+    heads = runs.where("size > 1").groupBy("head").agg(F.sum("n").alias("total"), (F.sum("d") / F.sum("n")).alias("back"))
+    heads = heads.checkpoint()
+    singles = spark.createDataFrame(list(freed.values()), "model int, total double, least double")
+    chance = runs.where("size = 1").join(F.broadcast(singles), "model")
+    chance = chance.select("key", ((F.col("n") - F.col("d")) / F.col("total") + F.col("least")).alias("p"), F.col("least").alias("base"))
+    parts = [heads.select(F.col("head").alias("key"), F.log("back").alias("weight"))]
+    for size in range(2, ORDER + 2):
+        parts.append(chance.select("key", F.log(F.col("p") / F.col("base")).alias("weight")))
+        if size <= ORDER:
+            shorter = chance.select(F.col("key").alias("tail"), F.col("p").alias("shorter"))
+            base = F.col("back") * F.col("shorter")
+            chance = runs.where(F.col("size") == size).join(heads, "head").join(shorter, "tail")
+            chance = chance.select("key", ((F.col("n") - F.col("d")) / F.col("total") + base).alias("p"), base.alias("base"))
+    weights = parts[0]
+    for part in parts[1:]:
+        weights = weights.union(part)
+    return weights.groupBy("key").agg(F.sum(F.round(F.col("weight") / _UNIT).cast("long")).alias("weight")), unknown
+
+
+def _lookup(values: dict, key: Column, kind: str) -> Column:
+    """The value of a small dictionary for a column's keys, else null."""
+    pairs = [F.lit(x) for pair in values.items() for x in pair]
+    return F.try_element_at(F.create_map(*pairs), key).cast(kind) if pairs else F.lit(None).cast(kind)
+
+
+def text_quality(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", trusted_col: str = "trusted"
+) -> DataFrame:
+    """One row per document: its id and language, the ``perplexity`` per word, and whether it is ``kept``.
+
+    ``trusted_col`` marks the documents to learn from, all of which count. Texts whose language is unknown or has
+    no trusted text are measured against all languages together. Null and empty texts have no perplexity and
+    aren't kept, nor are texts beyond the limits of their language. Without trusted texts all others are kept.
     """
-    if counts.ndim == 1:
-        return np.log((counts + 0.5) / (counts + 0.5).sum())
-    shorter = np.exp(kneser_ney((counts > 0).sum(axis=0).astype(np.float64)))
-    once, twice, thrice, more = (max(1.0, float((counts == k).sum())) for k in (1, 2, 3, 4))
-    ratio = once / (once + 2 * twice)
-    steps = [1 - 2 * ratio * twice / once, 2 - 3 * ratio * thrice / twice, 3 - 4 * ratio * more / thrice]
-    discount = np.array([0.0, *np.clip(steps, 0.1, [0.9, 1.8, 2.7])])[np.minimum(counts, 3).astype(np.int64)]
-    total = counts.sum(axis=-1, keepdims=True)
-    freed = np.where(total > 0, discount.sum(axis=-1, keepdims=True) / np.maximum(total, 1), 1.0)
-    return np.log((counts - discount) / np.maximum(total, 1) + freed * shorter)
-
-
-@dataclass(frozen=True)
-class QualityModel:
-    """For each language the log-probabilities of runs; for each one with trusted texts, the perplexities to accept."""
-
-    chances: dict[str, np.ndarray]
-    accepted: dict[str, tuple[float, float]]
-
-
-def perplexity(text: Column, lang: Column, chances: dict[str, np.ndarray]) -> Column:
-    """Perplexity per character of each whole text; null for null and empty texts."""
-
-    @F.pandas_udf("double")
-    def measured(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for texts, langs in batches:
-            out = []
-            for text, lang in zip(texts, langs):
-                table = chances.get(lang, chances.get(ANY))
-                total = sum(float(table[runs].sum(dtype=np.float64)) for runs in _runs(text)) if text and table is not None else None
-                out.append(None if total is None else float(np.exp(-total / len(text))))
-            yield pd.Series(out, dtype="float64")
-
-    return measured(text, lang)
-
-
-def train_quality_model(trusted: DataFrame, text_col: str = "text", lang_col: str = "lang") -> QualityModel:
-    """Learn from every trusted text; texts of unknown language only count for all languages together."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: dict[str, np.ndarray] = {}
-        for batch in batches:
-            for text, lang in zip(batch["text"], batch["lang"]):
-                have = seen.setdefault(lang, np.zeros(SYMBOLS**ORDER, dtype=np.int64))
-                for runs in _runs(text):
-                    np.add.at(have, runs, 1)
-        for lang, have in seen.items():
-            (run,) = have.nonzero()
-            yield pd.DataFrame({"lang": lang, "run": run, "n": have[run]})
-
-    rows = trusted.select(F.col(text_col).alias("text"), F.coalesce(F.col(lang_col), F.lit(ANY)).alias("lang"))
-    rows = rows.where("text != ''")
-    counts = rows.mapInPandas(count, "lang string, run int, n long").groupBy("lang", "run").agg(F.sum("n").alias("n")).toPandas()
-    tables = {ANY: np.zeros(SYMBOLS**ORDER)}
-    for lang, part in counts.groupby("lang"):
-        tables[lang] = tables.get(lang, 0) + np.bincount(part["run"], part["n"], SYMBOLS**ORDER)
-        if lang != ANY:
-            tables[ANY] = tables[ANY] + tables[lang]
-    shape = (SYMBOLS,) * ORDER
-    chances = {lang: kneser_ney(table.reshape(shape)).astype(np.float32).ravel() for lang, table in tables.items()}
-    measured = rows.select("lang", perplexity(F.col("text"), F.col("lang"), chances).alias("p"))
-    quantiles = F.percentile_approx("p", [REPETITIVE, GARBLED], 10_000).alias("q")
-    limits = {row.lang: tuple(row.q) for row in measured.groupBy("lang").agg(quantiles).collect()}
-    return QualityModel(chances, {ANY: tuple(r) if (r := measured.agg(quantiles).first().q) else (0.0, float("inf"))} | limits)
-
-
-def text_quality(text: Column, lang: Column, model: QualityModel) -> Column:
-    """A text's ``perplexity`` and whether it is ``kept``: no texts, and texts beyond the limits of their language, aren't."""
-    limits = F.create_map(*(F.lit(x) for lang, (low, high) in model.accepted.items() for x in (lang, F.array(F.lit(low), F.lit(high)))))
-    accepted = F.coalesce(limits[F.coalesce(lang, F.lit(ANY))], limits[ANY])
-    found = perplexity(text, lang, model.chances)
-    return F.struct(found.alias("perplexity"), F.coalesce(found.between(accepted[0], accepted[1]), F.lit(False)).alias("kept"))
+    text = F.col(text_col)
+    rows = docs.select(
+        F.col(id_col).alias("id"), text.alias("text"), F.col(lang_col).alias("lang"), F.coalesce(trusted_col, F.lit(False)).alias("trusted"),
+        F.xxhash64(text, lang_col).alias("body"), F.pmod(F.xxhash64(text), F.lit(2)).cast("int").alias("half"),
+    )
+    full = rows.where("text != ''")
+    langs = sorted(r.lang for r in full.where("trusted and lang is not null").select("lang").distinct().collect())
+    # models 0 and 1 are those of all languages together, for the two halves of the texts
+    number = F.coalesce(_lookup({lang: 2 * i for i, lang in enumerate(langs, 1)}, F.col("lang"), "int"), F.lit(0))
+    model = (number + F.col("half")).alias("model")
+    other = F.lit(1) - F.col("half")
+    learned = full.where("trusted").select("text", (number + other).alias("model")).where("model > 1")
+    if not full.where(number == 0).isEmpty():
+        learned = learned.union(full.where("trusted").select("text", other.alias("model")))
+    weights, unknown = _weights(learned)
+    runs = full.select("text", "body", model).mapInArrow(_text_runs, "key long, body long, n long, words long")
+    # equal texts of a language add up to a multiple of both sums, which leaves their ratio as it is
+    sums = runs.join(weights, "key", "left").where("weight is not null or words > 0").groupBy("body")
+    sums = sums.agg(F.sum(F.col("weight") * F.col("n")).alias("total"), F.sum("words").alias("words"))
+    mean = F.coalesce("total", F.lit(0)) * _UNIT / F.col("words") + _lookup(unknown, F.col("model"), "double")
+    full_text = (F.coalesce(F.length("text"), F.lit(0)) > 0).alias("full")
+    found = rows.select("id", "lang", "trusted", "body", model, full_text).join(sums, "body", "left")
+    found = found.select("id", "lang", "trusted", "full", F.when(F.col("full"), F.exp(-mean)).alias("perplexity")).checkpoint()
+    quantiles = F.percentile_approx("perplexity", [REPETITIVE, GARBLED], 10_000).alias("q")
+    trusted = found.where("trusted and perplexity is not null")
+    limits = {r.lang: r.q for r in trusted.where("lang is not null").groupBy("lang").agg(quantiles).collect()}
+    overall = trusted.agg(quantiles).first().q or [0.0, float("inf")]
+    low, high = (F.coalesce(_lookup({k: q[i] for k, q in limits.items()}, F.col("lang"), "double"), F.lit(overall[i])) for i in (0, 1))
+    kept = F.col("full") & F.coalesce(F.col("perplexity").between(low, high), F.lit(True))
+    return found.select(F.col("id").alias(id_col), F.col("lang").alias(lang_col), "perplexity", kept.alias("kept"))

@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstack.llm.byte_bpe import decode_ids, encode_text
-from tripstack.llm.components import with_ids
+from tripstack.llm.components import mark_ids
 from tripstack.llm.exact_duplicates import exact_duplicates
 from tripstack.llm.language import LanguageModel, language_of, train_language_model
 from tripstack.llm.main_text import main_text, train_page_model
 from tripstack.llm.packing import pack_documents
 from tripstack.llm.personal_data import KINDS, personal_spans, train_entity_model
-from tripstack.llm.quality import text_quality, train_quality_model
+from tripstack.llm.quality import text_quality
 from tripstack.llm.simhash import simhash_groups
 from tripstack.llm.toxicity import toxicity, train_toxicity_model
 from tripstack.llm.vector_links import vector_links
@@ -137,9 +137,8 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of every document under a model of the texts labelled as good, and which to keep."""
     docs = table(spark, data_dir, "documents")
-    trusted = with_ids(docs, table(spark, data_dir, "labels").where("quality = 1"), "doc_id")
-    found = text_quality(F.col("text"), F.col("lang"), train_quality_model(trusted))
-    return docs.select("doc_id", "lang", found.alias("found")).select("doc_id", "lang", "found.perplexity", "found.kept")
+    good = table(spark, data_dir, "labels").where("quality = 1")
+    return text_quality(mark_ids(docs, good, "doc_id", "trusted"))
 
 
 def linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
