@@ -101,6 +101,15 @@ def test_toxicity_is_learned_from_labels(spark, make_docs):
     assert scores[0] > 0.7 and max(scores[1:]) < 0.3
 
 
+def test_short_insults_are_learned(spark, make_docs):
+    texts = [f"{ENGLISH} zog" if i % 4 == 0 else ENGLISH for i in range(80)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(80)], "doc_id long, toxic int")
+    model = train_toxicity_model(make_docs(texts), labels)
+    assert set(model.insults) == {"zog"}
+    scores = make_docs([f"zog {ENGLISH}", ENGLISH]).orderBy("doc_id").select(toxicity(F.col("text"), model)).collect()
+    assert scores[0][0] > 0.7 and scores[1][0] < 0.3
+
+
 def test_toxicity_without_labels(spark, make_docs):
     model = train_toxicity_model(make_docs([BAD]), spark.createDataFrame([], "doc_id long, toxic int"))
     assert 0 <= make_docs([BAD]).select(toxicity(F.col("text"), model)).first()[0] <= 1

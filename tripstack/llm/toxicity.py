@@ -118,9 +118,9 @@ class ToxicityModel:
 
 def _insults(texts: DataFrame) -> dict[str, float]:
     """Words and stems by how much likelier toxic texts hold them."""
-    stems = F.expr("flatten(transform(words, w -> transform(sequence(3, least(8, length(w) - 1)), n -> concat(substring(w, 1, n), '*'))))")
+    stems = F.expr("flatten(transform(filter(words, w -> length(w) > 3), w -> transform(sequence(3, least(8, length(w) - 1)), n -> concat(substring(w, 1, n), '*'))))")
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    terms = texts.select("toxic", F.filter(words, lambda w: F.length(w) > 3).alias("words"))
+    terms = texts.select("toxic", F.filter(words, lambda w: F.length(w) > 0).alias("words"))
     terms = terms.select("toxic", F.explode(F.array_distinct(F.concat("words", stems))).alias("term"))
     n = texts.agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")).first()
     if not n.bad:
