@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.test_duplicates import smallest_reachable
-from tripstack.llm.main_text import main_text, train_page_model
+from tripstack.llm.main_text import _Page, main_text, train_page_model
 from tripstack.llm.vector_links import vector_links
 
 PARAGRAPH = "A long sentence, with commas, that goes on for a while. Then comes another one, and it ends here."
@@ -52,6 +52,11 @@ def test_articles_without_what_surrounds_them(spark):
     assert texts[6] == "\n".join(["Title & more", *[f"{PARAGRAPH} 0"] * 3])
 
 
+def test_all_siblings_of_a_kind_count():
+    rows = _Page("<div>" + "<h2>a</h2>" * 60 + "<p>b</p>" * 70 + "</div>").features()
+    assert rows[2:62, 9].tolist() == [60] * 60 and rows[62:, 9].tolist() == [70] * 70
+
+
 def test_a_model_needs_no_pages(spark):
     table = spark.createDataFrame([(1, None)], "page_id long, html string")
     assert table.select(main_text(F.col("html"), train_page_model(table))).first()[0] == ""

@@ -8,8 +8,9 @@ that agree: what lies below a dropped element is dropped too, and an article onl
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import numpy as np
@@ -55,7 +56,6 @@ class _Node:
     linked: int = 0
     stops: int = 0
     tags: int = 1
-    children: list[int] = field(default_factory=list)
 
 
 class _Page(HTMLParser):
@@ -89,7 +89,6 @@ class _Page(HTMLParser):
         parent = self.nodes[above]
         hidden = parent.hidden or tag in _HIDDEN
         self.nodes.append(_Node(tag, above, parent.depth + 1, bool(words & _AROUND), bool(words & _ARTICLE), hidden))
-        parent.children.append(len(self.nodes) - 1)
         self._open.append((tag, len(self.nodes) - 1))
 
     def handle_endtag(self, tag: str) -> None:
@@ -130,14 +129,14 @@ class _Page(HTMLParser):
             above.linked += node.linked
             above.stops += node.stops
             above.tags += node.tags
+        same = Counter((node.parent, node.tag) for node in nodes[1:])
         rows, flags = [], [(False, False)]
         for node in nodes[1:]:
             around, article = flags[node.parent]
             above = nodes[node.parent]
-            same = sum(nodes[c].tag == node.tag for c in above.children[:50])
             rows.append((
                 node.around, around, node.article, article, np.log1p(node.chars), node.linked / (node.chars + 1),
-                node.tags / (node.chars + 20), node.stops / (node.chars + 20), node.depth, min(same, 50),
+                node.tags / (node.chars + 20), node.stops / (node.chars + 20), node.depth, same[node.parent, node.tag],
                 node.chars / (above.chars + 1), node.tag in _HEADING,
             ))
             flags.append((around or node.around, article or node.article))
