@@ -1,4 +1,4 @@
-"""Connected components of a link table, found with joins and aggregations only."""
+"""What several corpus operators share: connected components, and joins that no large group slows down."""
 
 from __future__ import annotations
 
@@ -6,6 +6,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripstack.workspace import fresh_dir
+
+#: So many groups at most are too large for one task and are joined by broadcast instead.
+LARGE_GROUPS = 10_000
 #: Up to so many ids, a list of ids to keep or drop is sent to every executor (about 50 MB there).
 BROADCAST_IDS = 1_000_000
 
@@ -83,3 +87,27 @@ def mark_ids(rows: DataFrame, ids: DataFrame, id_col: str, mark: str) -> DataFra
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
     return rows.join(ids, id_col, "left")
+
+
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """The table as written to a new folder that all executors share, so that nothing is computed twice.
+
+    A compact alternative to ``checkpoint`` for large tables: Parquet keeps columns small and reads only those asked for.
+    """
+    path = fresh_dir(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is in ``groups``, with the other columns of ``groups``.
+
+    ``groups`` has one row per key, and in ``n`` how many rows share it. Groups with more than 1 in
+    ``LARGE_GROUPS`` of all rows, of which there can't be more than that, are joined by broadcast, so that their
+    rows stay where they are; the others are small enough to be shuffled by key. Both inputs are read twice.
+    """
+    total = groups.agg(F.sum("n")).first()[0] or 0
+    large = F.col("n") > total // LARGE_GROUPS
+    sent = F.broadcast(groups.where(large).drop("n"))
+    small = rows.join(sent.select(key), key, "left_anti").join(groups.where(~large).drop("n"), key)
+    return rows.join(sent, key).unionByName(small)

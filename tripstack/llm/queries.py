@@ -21,6 +21,7 @@ from tripstack.llm.main_text import main_text, train_page_model
 from tripstack.llm.packing import pack_documents
 from tripstack.llm.personal_data import KINDS, personal_spans, train_entity_model
 from tripstack.llm.quality import text_quality
+from tripstack.llm.repeated_passages import without_repeated_passages
 from tripstack.llm.simhash import simhash_groups
 from tripstack.llm.toxicity import toxicity, train_toxicity_model
 from tripstack.llm.vector_links import vector_links
@@ -31,6 +32,8 @@ SHINGLE_WORDS, MAX_BITS = 4, 4
 WINDOW, END_ID = 2048, 1
 #: Least cosine of linked vectors, and the score from which a text counts as toxic.
 MIN_COSINE, TOXIC_SCORE = 0.95, 0.7
+#: Length in words from which a passage counts as repeated.
+PASSAGE_WORDS = 50
 #: Texts that a Python worker gets at a time.
 BATCH_ROWS = 1000
 _BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -151,3 +154,10 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = table(spark, data_dir, "pages")
     text = main_text(F.col("html"), train_page_model(pages))
     return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document repeat passages of earlier documents, and the digest of what is left."""
+    left = without_repeated_passages(table(spark, data_dir, "documents"), PASSAGE_WORDS)
+    n_removed = F.aggregate(F.coalesce("removed", F.array()), F.lit(0).cast("long"), lambda n, i: n + i["stop"] - i["start"])
+    return left.select("doc_id", "n_words", n_removed.alias("n_removed"), F.sha2("text", 256).alias("kept_sha256"))
