@@ -18,6 +18,7 @@ from tripstack.llm.components import mark_ids
 from tripstack.llm.exact_duplicates import exact_duplicates
 from tripstack.llm.language import LanguageModel, language_of, train_language_model
 from tripstack.llm.main_text import main_text, train_page_model
+from tripstack.llm.merkle_manifest import folded, merkle_proofs, proof_digest, record_digest
 from tripstack.llm.packing import pack_documents
 from tripstack.llm.personal_data import KINDS, personal_spans, train_entity_model
 from tripstack.llm.quality import text_quality
@@ -161,3 +162,17 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     left = without_repeated_passages(table(spark, data_dir, "documents"), PASSAGE_WORDS)
     n_removed = F.aggregate(F.coalesce("removed", F.array()), F.lit(0).cast("long"), lambda n, i: n + i["stop"] - i["start"])
     return left.select("doc_id", "n_words", n_removed.alias("n_removed"), F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle proof for every document, tried on a copy in which half of the texts have lost their line breaks."""
+    docs = table(spark, data_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    damaged = record_digest(*fields[:-1], F.replace("text", F.lit("\n"), F.lit("")))
+    received = F.when(fold("doc_id", 2) == 0, damaged).otherwise(record_digest(*fields))
+    proofs = merkle_proofs(docs.select("doc_id", "source", record_digest(*fields).alias("leaf"), received.alias("received")))
+    return proofs.select(
+        "doc_id", "leaf", "subroot", "root",
+        proof_digest(F.col("proof")).alias("proof_sha256"),
+        folded(F.col("received"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
