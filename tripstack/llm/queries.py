@@ -26,6 +26,7 @@ from tripstack.llm.repeated_passages import without_repeated_passages
 from tripstack.llm.simhash import simhash_groups
 from tripstack.llm.toxicity import toxicity, train_toxicity_model
 from tripstack.llm.vector_links import vector_links
+from tripstack.llm.whitening import whitened_vectors
 
 #: Shingle length and bit distance of near-duplicate detection.
 SHINGLE_WORDS, MAX_BITS = 4, 4
@@ -176,3 +177,8 @@ def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
         proof_digest(F.col("proof")).alias("proof_sha256"),
         folded(F.col("received"), F.col("proof")).alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the four leading principal components, scaled to unit variance."""
+    return whitened_vectors(table(spark, data_dir, "embeddings"), components=4)
