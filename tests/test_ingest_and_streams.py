@@ -208,7 +208,7 @@ def test_staging_consistency_flags_a_changed_month(spark, data_root, scratch):
     ingest_plan.ingest_months(staging, trips, catalog, "2024-10", "2024-12").collect()
     assert all(r.consistent for r in ingest_plan.staging_consistency(staging, trips).collect())
     shrunk = ingest_plan.month_rows(trips, ["fhvhv_tripdata_2024-11.parquet"]).limit(5)
-    staging.write_months(shrunk)
+    shrunk.drop(S.SOURCE_MONTH).write.mode("overwrite").parquet(staging.month_folder("2024-11"))
     got = {r.source_month: (r.staged_rows, r.consistent) for r in ingest_plan.staging_consistency(staging, trips).collect()}
     assert got["2024-11"] == (5, False)
     assert got["2024-10"][1] and got["2024-12"][1]

@@ -2,10 +2,10 @@
 
 A landing run takes an inclusive month range. It validates the range before touching any data,
 skips months already landed, loads every month the source can deliver in full, and marks the
-rest failed without stopping the others. All loadable months are written in one Spark job
-(dynamic partition overwrite by ``source_month``); should that job fail, the months are retried
-one by one so that a single bad month cannot block the rest. Only month names and per-month
-counts ever reach the driver.
+rest failed without stopping the others. All loadable months are written in one Spark job;
+should that job fail, the months are retried one by one so that a single bad month cannot block
+the rest. Rows become visible when their months are recorded in the ledger, all at once. Only
+month names and per-month counts ever reach the driver.
 """
 
 from __future__ import annotations
@@ -52,9 +52,10 @@ def _catalog_entries(catalog: DataFrame, names: list[str]) -> dict[str, CatalogE
 
 
 def month_rows(trips: DataFrame, names: list[str]) -> DataFrame:
-    """``source_month`` + the 25 trip columns of the named monthly files (filter pushed to the scan)."""
+    """``source_month``, the rows' origin if known, and the 25 trip columns of the named monthly files (filter pushed to the scan)."""
     rows = trips.filter(F.col(S.SOURCE_FILE).isin(names))
-    return conform_to_trip_schema(rows.withColumn(S.SOURCE_MONTH, file_month(S.SOURCE_FILE)), keep=[S.SOURCE_MONTH])
+    origin = [c for c in (S.SOURCE_PATH, S.SOURCE_ROW) if c in trips.columns]
+    return conform_to_trip_schema(rows.withColumn(S.SOURCE_MONTH, file_month(S.SOURCE_FILE)), keep=[S.SOURCE_MONTH, *origin])
 
 
 def month_range_scan(trips: DataFrame, catalog: DataFrame, start: str, end: str) -> DataFrame:
@@ -70,7 +71,7 @@ def month_range_scan(trips: DataFrame, catalog: DataFrame, start: str, end: str)
     bad = [n for n in names if n not in entries or entries[n].bytes_readable != entries[n].content_length]
     if bad:
         raise ValueError(f"months not readable at the source: {', '.join(bad)}")
-    return month_rows(trips, names)
+    return month_rows(trips, names).select(S.SOURCE_MONTH, *S.TRIP_COLUMNS)
 
 
 def adopt_staged_files(
@@ -146,7 +147,8 @@ def land_runs(
     problems.update({m: f"{names[m]} could not be read: {error}" for m, error in errors.items()})
     loaded = [m for m in loadable if m not in errors]
     counts = staging.month_counts(loaded)
-    staging.record([(names[m], m, entries[names[m]].content_length, counts[m], asked_by[m]) for m in loaded])
+    ours = staging.record([(names[m], m, entries[names[m]].content_length, counts[m], asked_by[m]) for m in loaded])
+    landed |= set(loaded) - ours  # another run was faster
 
     rows = []
     for run_id, months in runs:

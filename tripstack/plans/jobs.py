@@ -1,7 +1,8 @@
 """Entry points: each job reads the tables it needs from one data folder and returns a DataFrame.
 
 Every function takes ``(spark, data_dir)``; ``data_dir`` holds the Parquet tables
-``trip_records`` (stacked monthly trip files with their ``source_file``), ``source_files`` (the
+``trip_records`` (stacked monthly trip files with their ``source_file``; without it, the monthly
+files themselves), ``source_files`` (the
 source catalog), ``staged_files`` (the staging folder listing), ``ingest_requests`` (the run log)
 ``file_columns`` (each file's stored schema) and ``context_columns`` (column mappings). Keyword
 arguments carry the run parameters; their defaults replay the example runs the tables were logged
@@ -27,9 +28,9 @@ from tripstack.plans import ingest as ingest_plan
 from tripstack.plans import raw_layer as raw_plan
 from tripstack.sources import catalog as catalog_src
 from tripstack.sources.staging import StagingArea
-from tripstack.sources.trip_files import read_table, read_trip_table
+from tripstack.sources.trip_files import read_table, read_trip_files, read_trip_table
 from tripstack.streaming import ingest_stream, profile_stream, raw_layer_stream
-from tripstack.workspace import fresh_dir
+from tripstack.workspace import fresh_dir, path_exists
 
 EXAMPLE_RUN_DATE = "20250905"
 INGEST_RANGE = ("2024-06", "2025-06")
@@ -44,7 +45,11 @@ def _path(data_dir: str, table: str) -> str:
 
 
 def _trips(spark: SparkSession, data_dir: str, lineage: bool = False) -> DataFrame:
-    return read_trip_table(spark, _path(data_dir, "trip_records"), lineage=lineage)
+    """The trips of a data folder: its ``trip_records`` table or, without one, the monthly files there."""
+    path = _path(data_dir, "trip_records")
+    if path_exists(spark, path):
+        return read_trip_table(spark, path, lineage=lineage)
+    return read_trip_files(spark, [f"{data_dir.rstrip('/')}/{S.FILE_PREFIX}*{S.FILE_SUFFIX}"], lineage=lineage)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -85,7 +90,7 @@ def staged_leftovers(spark: SparkSession, data_dir: str) -> DataFrame:
 def _seeded_staging(spark: SparkSession, data_dir: str, root: str | None) -> tuple[StagingArea, DataFrame, DataFrame]:
     """The staging area under ``root``, new or as earlier runs left it, with complete staged files adopted."""
     staging = StagingArea(spark, root or fresh_dir(spark, "staging"))
-    trips = _trips(spark, data_dir)
+    trips = _trips(spark, data_dir, lineage=True)
     catalog = _table(spark, data_dir, "source_files")
     ingest_plan.adopt_staged_files(staging, _table(spark, data_dir, "staged_files"), catalog, trips)
     return staging, trips, catalog
@@ -410,7 +415,7 @@ def stream_ingest_months(spark: SparkSession, data_dir: str, root: str | None =
     """Monthly files landed as the source publishes them, read as a stream; the staging table after."""
     root = root or fresh_dir(spark, "stream_ingest")
     staging = StagingArea(spark, f"{root}/staging")
-    trips = _trips(spark, data_dir)
+    trips = _trips(spark, data_dir, lineage=True)
     catalog = _table(spark, data_dir, "source_files")
     ingest_plan.adopt_staged_files(staging, _table(spark, data_dir, "staged_files"), catalog, trips)
     ingest_stream.run_until_drained(

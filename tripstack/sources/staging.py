@@ -1,9 +1,8 @@
-"""The staging area: landed trip rows as a Parquet table partitioned by ``source_month``, plus a
-ledger of which monthly files have been landed.
+"""The staging area: landed trip rows as a Parquet table partitioned by ``source_month``, with a ledger.
 
-A month is written in one Spark job with dynamic partition overwrite, so it is committed whole or
-not at all, and writing it again replaces it instead of adding rows. The ledger is what later runs
-consult to skip months already landed; it is written only after the month's rows are committed.
+Rows are first written to a folder of their own. Recording a month in the ledger makes its rows visible, all
+at once, so a run that stops between the two leaves readers what they had. Each row keeps the file and position
+it came from, from which the raw layer numbers the trips.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripstack import schema as S
-from tripstack.workspace import path_exists
+from tripstack.sources.published import Published, new_write, partition_folders
 
 LEDGER_SCHEMA = T.StructType(
     [
@@ -26,80 +25,88 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField(S.SOURCE_MONTH, T.StringType()),
     ]
 )
+_ORIGIN = [T.StructField(S.SOURCE_PATH, T.StringType()), T.StructField(S.SOURCE_ROW, T.LongType())]
 
 
 def staging_schema() -> T.StructType:
-    """Stored layout of the staging table: the trip columns, then the partition column."""
-    return T.StructType(S.trip_schema().fields + [T.StructField(S.SOURCE_MONTH, T.StringType())])
+    """Stored layout of the staging table: the trip columns, each row's origin, then the partition column."""
+    return T.StructType(S.trip_schema().fields + _ORIGIN + [T.StructField(S.SOURCE_MONTH, T.StringType())])
 
 
 class StagingArea:
-    """A staging table and its ledger under one root folder."""
+    """A staging table and its ledger under one root folder, which several runs may use at the same time."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.trips_path = f"{self.root}/trips"
-        self.ledger_path = f"{self.root}/landed"
+        self._published = Published(spark, self.root)
+        self._written: dict[str, str] = {}
 
     # -- reading -------------------------------------------------------------------------------
 
-    def read(self) -> DataFrame:
-        """Landed trip rows: ``source_month`` then the 25 trip columns."""
-        cols = [S.SOURCE_MONTH] + S.TRIP_COLUMNS
-        if not path_exists(self.spark, self.trips_path):
-            return self.spark.createDataFrame([], staging_schema()).select(*cols)
-        return self.spark.read.schema(staging_schema()).parquet(self.trips_path).select(*cols)
+    def read(self, lineage: bool = False) -> DataFrame:
+        """Rows of the months in the ledger: ``source_month``, the 25 trip columns and, if asked for, their origin."""
+        rows = self._rows([entry["folder"] for entry in self._published.read().values()])
+        return rows if lineage else rows.drop(S.SOURCE_PATH, S.SOURCE_ROW)
+
+    def _rows(self, folders: Iterable[str | None]) -> DataFrame:
+        paths = [f"{self.trips_path}/{folder}" for folder in folders if folder]
+        columns = [S.SOURCE_MONTH, *S.TRIP_COLUMNS, S.SOURCE_PATH, S.SOURCE_ROW]
+        if not paths:
+            return self.spark.createDataFrame([], staging_schema()).select(*columns)
+        return self.spark.read.schema(staging_schema()).option("basePath", self.trips_path).parquet(*paths).select(*columns)
 
     def ledger(self) -> DataFrame:
         """One row per landed file."""
-        if not path_exists(self.spark, self.ledger_path):
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
+        rows = [
+            (e["file_name"], e["size_bytes"], e["n_rows"], e["run_id"], month) for month, e in sorted(self._published.read().items())
+        ]
+        return self.spark.createDataFrame(rows, LEDGER_SCHEMA)
+
+    def landed_by(self) -> dict[str, int | None]:
+        """The run that landed each month; none for a month that was there before any run."""
+        return {month: entry["run_id"] for month, entry in self._published.read().items()}
 
     def landed_months(self) -> set[str]:
-        """Months whose file is recorded as landed (one small row per month)."""
-        return {r[0] for r in self.ledger().select(S.SOURCE_MONTH).distinct().collect()}
+        """Months in the ledger."""
+        return set(self._published.read())
+
+    def month_folder(self, month: str) -> str:
+        """Where the rows of a landed month are stored."""
+        return f"{self.trips_path}/{self._published.read()[month]['folder']}"
 
     def month_counts(self, months: Iterable[str]) -> dict[str, int]:
-        """Rows landed per month, read back from the staging table (partition-pruned)."""
+        """Rows per month as written last through this object, or else as in the ledger."""
         months = list(months)
-        if not months:
-            return {}
-        rows = (
-            self.read()
-            .filter(F.col(S.SOURCE_MONTH).isin(months))
-            .groupBy(S.SOURCE_MONTH)
-            .count()
-            .collect()
-        )
-        got = {r[0]: int(r[1]) for r in rows}
+        landed = self._published.read()
+        folders = [self._written[m] if m in self._written else landed.get(m, {}).get("folder") for m in months]
+        got = {r[0]: int(r[1]) for r in self._rows(folders).groupBy(S.SOURCE_MONTH).count().collect()} if any(folders) else {}
         return {m: got.get(m, 0) for m in months}
 
     # -- writing -------------------------------------------------------------------------------
 
     def write_months(self, rows: DataFrame) -> None:
-        """Write ``source_month`` + trip columns, replacing exactly the months present in ``rows``."""
-        (
-            rows.select(*S.TRIP_COLUMNS, S.SOURCE_MONTH)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(S.SOURCE_MONTH)
-            .parquet(self.trips_path)
-        )
-
-    def record(self, entries: list[tuple[str, str, int, int, int | None]]) -> None:
-        """Add ledger rows ``(file_name, source_month, size_bytes, n_rows, run_id)``.
-
-        Partitioned by month with dynamic overwrite, so recording a month twice keeps one row.
+        """Write ``source_month``, the trip columns and their origin, if known; ``record`` makes them visible."""
+        for field in _ORIGIN:
+            if field.name not in rows.columns:
+                rows = rows.withColumn(field.name, F.lit(None).cast(field.dataType))
+        write = new_write()
+        rows.select(*staging_schema().fieldNames()).write.partitionBy(S.SOURCE_MONTH).parquet(f"{self.trips_path}/{write}")
+        for folder in partition_folders(self.spark, f"{self.trips_path}/{write}", 1):
+            self._written[folder.partition("=")[2]] = f"{write}/{folder}"
+
+    def record(self, entries: list[tuple[str, str, int, int, int | None]], replace: bool = False) -> set[str]:
+        """Make written months visible, from rows ``(file_name, source_month, size_bytes, n_rows, run_id)``.
+
+        A month that another run has landed in the meantime stays as it is, unless it is to be replaced. Returns
+        the months that are now as written here.
         """
-        if not entries:
-            return
-        rows = [(f, size, n, run, m) for f, m, size, n, run in entries]
-        (
-            self.spark.createDataFrame(rows, LEDGER_SCHEMA)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(S.SOURCE_MONTH)
-            .parquet(self.ledger_path)
-        )
+        new = {
+            month: {"file_name": name, "size_bytes": size, "n_rows": n, "run_id": run, "folder": self._written.pop(month, None)}
+            for name, month, size, n, run in entries
+        }
+        if not new:
+            return set()
+        state = self._published.update(lambda landed: landed | new if replace else new | landed)
+        return {month for month, entry in new.items() if state[month] == entry}
