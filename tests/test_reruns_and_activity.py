@@ -15,7 +15,7 @@ from tripstack.operators.sampling import random_sample
 from tripstack.operators.trips import trip_time_mismatch
 from tripstack.plans import jobs
 from tripstack.plans.ingest import land_files
-from tripstack.plans.raw_layer import _mark_date, build_raw_layer, raw_layer_dates, read_raw_layer
+from tripstack.plans.raw_layer import build_raw_layer, raw_layer_dates, read_raw_layer
 from tripstack.sources.staging import StagingArea
 from tripstack.sources.trip_files import read_trip_table
 
@@ -48,15 +48,21 @@ def test_an_error_without_a_message_fails_one_month(spark, data, scratch, monkey
     assert set(staging.month_counts(["2024-07"])) == {"2024-07"}
 
 
-def test_an_empty_rerun_leaves_no_rows_and_half_a_date_is_refused(spark, data, scratch):
+def test_an_empty_rerun_leaves_no_rows_and_half_a_date_is_not_there(spark, data, scratch):
     trips = read_trip_table(spark, f"{data}/trip_records.parquet", lineage=True)
     mapping = contexts_frame(spark, S.DEFAULT_CONTEXTS)
     assert {r.n_rows for r in build_raw_layer(trips, mapping, scratch, "20250905").collect()} == {trips.count()}
     assert {r.n_rows for r in build_raw_layer(trips.where("false"), mapping, scratch, "20250905").collect()} == {0}
     assert raw_layer_dates(spark, scratch).count() == 0
-    _mark_date(spark, scratch, "20250905", complete=False)
-    with pytest.raises(RuntimeError):
-        read_raw_layer(spark, scratch, S.RAW_TABLES, "20250905")
+    build_raw_layer(trips, mapping, scratch, "20250905")
+    # a made-up failure while one of the four tables is written
+    broken = trips.withColumn("tips", F.when(F.col("tips") >= 0, F.raise_error(F.lit("simulated failure"))).otherwise(F.col("tips")))
+    for date in ("20250905", "20250921"):
+        with pytest.raises(Exception, match="simulated failure"):
+            build_raw_layer(broken, mapping, scratch, date)
+    assert {t.count() for t in read_raw_layer(spark, scratch, S.RAW_TABLES, "20250905").values()} == {trips.count()}
+    with pytest.raises(FileNotFoundError):
+        read_raw_layer(spark, scratch, S.RAW_TABLES, "20250921")
 
 
 def test_a_sample_of_partitioned_files_draws_every_row_alone(spark, data, scratch):

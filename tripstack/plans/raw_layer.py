@@ -2,9 +2,11 @@
 
 The full build numbers every input row once (one block table shared by all four tables), stamps
 the run date, and writes each context as its own Parquet dataset partitioned by
-``processed_date``. Each write reads only its own columns plus the lineage from the scan and
-joins the small block table by broadcast, so no trip row is shuffled. Writes use dynamic
-partition overwrite: rerunning a date replaces that date and leaves every other date alone.
+``processed_date`` and the month of the trip's file. Each write reads only its own columns plus the
+lineage from the scan and joins the small block table by broadcast, so no trip row is shuffled.
+
+Each build writes to folders of its own and then publishes them for all four tables at once. Readers
+see a date as it was or as it is now, at whatever point a build stops; other dates stay as they are.
 """
 
 from __future__ import annotations
@@ -17,13 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripstack import schema as S
+from tripstack.functions.months import file_month
 from tripstack.operators.contexts import (
     contexts_frame,
     contexts_from_table,
     reconcile_raw_tables,
     rejoin_raw_tables,
     require_valid_contexts,
-    split_by_context,
 )
 from tripstack.operators.keys import (
     DEFAULT_BLOCK_ROWS,
@@ -34,7 +36,7 @@ from tripstack.operators.keys import (
     stamp_processed_date,
 )
 from tripstack.operators.sampling import random_sample
-from tripstack.workspace import path_exists
+from tripstack.sources.published import Published, new_write, partition_folders
 
 
 def table_path(root: str, name: str) -> str:
@@ -53,57 +55,73 @@ def run_together(actions: list[Callable[[], None]]) -> None:
         f.result()
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Write ``df`` under ``path``, replacing only the partitions present in ``df``."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
-
+def write_raw_tables(numbered: DataFrame, contexts: Mapping[str, list[str]], root: str) -> dict[str, dict[str, str]]:
+    """Write each context's table to a new folder under ``root/<name>``, which readers don't see before it is published.
 
-def write_raw_tables(tables: Mapping[str, DataFrame], root: str) -> None:
-    """Write each table under ``root/<name>``, partitioned by ``processed_date``.
-
-    Only the dates present in a table are replaced; no index or extra column is written. The
-    tables are independent projections, so their write jobs run concurrently.
+    ``numbered`` holds ``trip_id``, ``processed_date``, ``source_month`` and the trip columns. The tables are
+    independent projections, so their write jobs run concurrently. Returns each date's folder per month.
     """
+    write, parts = new_write(), [S.PARTITION_COL, S.SOURCE_MONTH]
     run_together(
         [
-            (lambda df=df, name=name: write_partitioned(df, table_path(root, name), [S.PARTITION_COL]))
-            for name, df in tables.items()
+            (lambda name=name, columns=columns: numbered.select(S.TRIP_KEY, *columns, *parts)
+             .write.partitionBy(*parts).parquet(f"{table_path(root, name)}/{write}"))
+            for name, columns in contexts.items()
         ]
     )
+    dates: dict[str, dict[str, str]] = {}
+    for folder in partition_folders(numbered.sparkSession, f"{table_path(root, next(iter(contexts)))}/{write}", len(parts)):
+        date, month = (part.partition("=")[2] for part in folder.split("/"))
+        dates.setdefault(date, {})[month] = f"{write}/{folder}"
+    return dates
 
 
-def read_raw_table(spark: SparkSession, root: str, name: str, processed_date: str | None = None) -> DataFrame:
-    """Read one raw table back with ``processed_date`` as a string and the keys first.
+def publish_dates(
+    spark: SparkSession, root: str, contexts: Mapping[str, list[str]], dates: Mapping[str, dict[str, str]], move: bool = False
+) -> None:
+    """Show readers these dates, as ``write_raw_tables`` wrote them, in place of what they held before.
 
-    Partition inference would read ``20250905`` as a number, so the stored schema is taken from
-    the footers and the partition column declared a string. With ``processed_date`` only that
-    partition is read, and a table lacking it raises ``FileNotFoundError``.
+    With ``move``, a month that lies under another date leaves it at the same moment.
     """
-    path = table_path(root, name)
-    if processed_date is not None and not path_exists(spark, f"{path}/{S.PARTITION_COL}={processed_date}"):
+    moved = {month for months in dates.values() for month in months} if move else set()
+
+    def change(state: dict) -> dict:
+        kept = {d: {m: f for m, f in months.items() if m not in moved} for d, months in state.get("dates", {}).items()}
+        return {"tables": dict(contexts), "dates": kept | dict(dates)}
+
+    Published(spark, root).update(change)
+
+
+def months_by_date(spark: SparkSession, root: str) -> dict[str, set[str]]:
+    """The months that each published date of a raw layer holds."""
+    return {date: set(months) for date, months in Published(spark, root).read().get("dates", {}).items()}
+
+
+def read_stored(spark: SparkSession, path: str, folders: list[str], columns: list[str]) -> DataFrame:
+    """Rows of one raw table in the given ``folders`` under its ``path``, with ``processed_date`` as a string and the keys first."""
+    types = dict(S.TRIP_COLUMN_TYPES)
+    fields = [T.StructField(S.TRIP_KEY, T.LongType()), *(T.StructField(c, S.spark_type(types[c])) for c in columns)]
+    schema = T.StructType([*fields, T.StructField(S.PARTITION_COL, T.StringType())])
+    reader = spark.read.schema(schema).option("basePath", path)
+    rows = reader.parquet(*(f"{path}/{f}" for f in folders)) if folders else spark.createDataFrame([], schema)
+    return rows.select(S.TRIP_KEY, S.PARTITION_COL, *columns)
+
+
+def read_raw_table(spark: SparkSession, root: str, name: str, processed_date: str | None = None) -> DataFrame:
+    """One raw table as last published, whole or only one date of it; a date it lacks raises ``FileNotFoundError``."""
+    state = Published(spark, root).read()
+    dates = state.get("dates", {})
+    if name not in state.get("tables", {}) or (processed_date is not None and processed_date not in dates):
         raise FileNotFoundError(f"raw table {name} has no processed_date={processed_date} under {root}")
-    stored = spark.read.parquet(path).schema
-    fields = [f for f in stored.fields if f.name != S.PARTITION_COL]
-    schema = T.StructType(fields + [T.StructField(S.PARTITION_COL, T.StringType(), True)])
-    df = spark.read.schema(schema).parquet(path)
-    rest = [f.name for f in fields if f.name != S.TRIP_KEY]
-    df = df.select(S.TRIP_KEY, S.PARTITION_COL, *rest)
-    if processed_date is not None:
-        df = df.filter(F.col(S.PARTITION_COL) == F.lit(processed_date))
-    return df
+    wanted = dates.values() if processed_date is None else [dates[processed_date]]
+    folders = [folder for months in wanted for folder in months.values()]
+    return read_stored(spark, table_path(root, name), folders, state["tables"][name])
 
 
 def read_raw_layer(
     spark: SparkSession, root: str, names: list[str], processed_date: str | None = None
 ) -> dict[str, DataFrame]:
-    """The raw tables by name; a date whose last build stopped half-way is refused."""
-    if processed_date is not None:
-        _require_complete(spark, root, processed_date)
+    """The raw tables by name; a date that was written only in part isn't there."""
     return {n: read_raw_table(spark, root, n, processed_date) for n in names}
 
 
@@ -152,10 +170,10 @@ def resolve_contexts(mapping: DataFrame | Mapping[str, list[str]], spark: SparkS
 
 
 def numbered_trips(trips: DataFrame, processed_date: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """All trips numbered once and stamped: ``trip_id, processed_date`` + trip columns + lineage."""
+    """All trips numbered once and stamped: ``trip_id, processed_date, source_month`` + trip columns + lineage."""
     numbered = assign_trip_id(trips, plan=plan_trip_ids(trips, block_rows))
-    return stamp_processed_date(numbered.drop(S.SOURCE_MONTH), processed_date).select(
-        S.TRIP_KEY, S.PARTITION_COL, *[c for c in numbered.columns if c not in (S.TRIP_KEY, S.SOURCE_MONTH)]
+    return stamp_processed_date(numbered, processed_date).select(
+        S.TRIP_KEY, S.PARTITION_COL, *[c for c in numbered.columns if c != S.TRIP_KEY]
     )
 
 
@@ -179,17 +197,8 @@ def build_raw_layer(
 
 def _write_layer(numbered: DataFrame, contexts: Mapping[str, list[str]], root: str, date: str) -> DataFrame:
     spark = numbered.sparkSession
-    _mark_date(spark, root, date, complete=False)
-    tables = split_by_context(numbered, contexts)
-    if numbered.isEmpty():
-        # a dynamic overwrite leaves dates without rows alone, so the date itself is overwritten
-        for name, df in tables.items():
-            path = f"{table_path(root, name)}/{S.PARTITION_COL}={date}"
-            df.drop(S.PARTITION_COL).limit(0).write.mode("overwrite").parquet(path)
-    else:
-        write_raw_tables(tables, root)
-    _mark_date(spark, root, date, complete=True)
-    written = spark.createDataFrame([(n, date, len(df.columns)) for n, df in tables.items()], _WRITTEN)
+    publish_dates(spark, root, contexts, {date: {}} | write_raw_tables(numbered, contexts, root))
+    written = spark.createDataFrame([(n, date, len(columns) + 2) for n, columns in contexts.items()], _WRITTEN)
     counts = raw_layer_summary(spark, root, list(contexts)).select("table_name", S.PARTITION_COL, "n_rows")
     return written.join(counts, ["table_name", S.PARTITION_COL], "left").select(
         "table_name", S.PARTITION_COL, F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "n_columns"
@@ -199,18 +208,6 @@ def _write_layer(numbered: DataFrame, contexts: Mapping[str, list[str]], root: s
 _WRITTEN = f"table_name string, {S.PARTITION_COL} string, n_columns int"
 
 
-def _mark_date(spark: SparkSession, root: str, date: str, complete: bool) -> None:
-    """Record whether all tables of a date are written; the four writes are not one transaction."""
-    mark = spark.createDataFrame([(complete, date)], f"complete boolean, {S.PARTITION_COL} string")
-    write_partitioned(mark, table_path(root, "written_dates"), [S.PARTITION_COL])
-
-
-def _require_complete(spark: SparkSession, root: str, date: str) -> None:
-    path = f"{table_path(root, 'written_dates')}/{S.PARTITION_COL}={date}"
-    if path_exists(spark, path) and not spark.read.parquet(path).first().complete:
-        raise RuntimeError(f"the raw tables of {date} under {root} were not all written; build that date again")
-
-
 def reconcile_raw_layer(
     trips: DataFrame,
     mapping: DataFrame | Mapping[str, list[str]],
@@ -247,6 +244,6 @@ def sample_raw_layer(
     date = resolve_processed_date(processed_date)
     contexts = resolve_contexts(mapping, spark, mapping_id)
     sample = number_sample(random_sample(trips, n, seed)).checkpoint()
-    stamped = stamp_processed_date(sample, date).select(S.TRIP_KEY, S.PARTITION_COL, *S.TRIP_COLUMNS)
-    write_raw_tables(split_by_context(stamped, contexts), root)
+    stamped = stamp_processed_date(sample, date).withColumn(S.SOURCE_MONTH, file_month(S.SOURCE_FILE))
+    publish_dates(spark, root, contexts, {date: {}} | write_raw_tables(stamped, contexts, root))
     return rejoin_raw_tables(read_raw_layer(spark, root, list(contexts), date))

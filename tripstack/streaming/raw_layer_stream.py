@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from tripstack import schema as S
 from tripstack.operators.contexts import rejoin_raw_tables, split_by_context
 from tripstack.operators.keys import assign_trip_id, plan_trip_ids, release, resolve_processed_date, stamp_processed_date
-from tripstack.plans.raw_layer import read_raw_table, run_together, table_path, write_partitioned
+from tripstack.plans.raw_layer import read_stored, run_together, table_path
 from tripstack.streaming.sources import is_single_file, read_parquet_stream
 from tripstack.workspace import path_exists
 
@@ -33,6 +33,16 @@ def _ledger_path(root: str) -> str:
     return f"{root.rstrip('/')}/_batches"
 
 
+def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+    """Write ``df`` under ``path``, replacing only the partitions present in ``df``."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_cols)
+        .parquet(path)
+    )
+
+
 def rows_before(spark: SparkSession, root: str, batch_id: int) -> int:
     """Rows written by all batches before ``batch_id``."""
     path = _ledger_path(root)
@@ -114,6 +124,8 @@ def read_rejoined(
 ) -> DataFrame:
     """The streamed raw tables of one date, read back and rejoined."""
     date = resolve_processed_date(processed_date)
-    names = list(contexts or S.DEFAULT_CONTEXTS)
-    tables = {n: read_raw_table(spark, root, n, date).drop(BATCH_COL) for n in names}
+    tables = {
+        name: read_stored(spark, table_path(root, name), [f"{S.PARTITION_COL}={date}"], columns)
+        for name, columns in (contexts or S.DEFAULT_CONTEXTS).items()
+    }
     return rejoin_raw_tables(tables)
