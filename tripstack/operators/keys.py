@@ -157,6 +157,11 @@ def plan_trip_ids(
     return TripIdPlan(offsets, chosen, int(stats.n), int(stats.mixed), int(stats.bytes) <= max_broadcast_bytes)
 
 
+def first_trip_ids(plan: TripIdPlan) -> dict[str, int]:
+    """The smallest trip id of each month."""
+    return {r[0]: r[1] for r in plan.offsets.groupBy(S.SOURCE_MONTH).agg(F.min(_OFFSET)).collect()}
+
+
 def release(plan: TripIdPlan) -> None:
     """Drop a plan's persisted block table."""
     plan.offsets.unpersist()

@@ -23,7 +23,7 @@ from tripstack.operators import profile as profile_ops
 from tripstack.operators import requests as request_ops
 from tripstack.operators import sampling as sample_ops
 from tripstack.operators import trips as trip_ops
-from tripstack.plans import exploration
+from tripstack.plans import clean_layer, exploration, month_runs
 from tripstack.plans import ingest as ingest_plan
 from tripstack.plans import raw_layer as raw_plan
 from tripstack.sources import catalog as catalog_src
@@ -144,6 +144,24 @@ def replay_ingest_requests(spark: SparkSession, data_dir: str, root: str | None
     )
 
 
+def land_and_split_runs(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The raw layer, rejoined, after every logged request has landed its months and split them under its date.
+
+    Running it again on the same ``root`` changes nothing.
+    """
+    root = root or fresh_dir(spark, "month_runs")
+    staging, trips, catalog = _seeded_staging(spark, data_dir, f"{root}/staging")
+    contexts = raw_plan.resolve_contexts(_table(spark, data_dir, "context_columns"), spark)
+    month_runs.land_and_split_runs(staging, _table(spark, data_dir, "ingest_requests"), trips, catalog, contexts, f"{root}/layer")
+    return ctx_ops.rejoin_raw_tables(raw_plan.read_raw_layer(spark, f"{root}/layer", list(contexts)))
+
+
+def land_months_side_by_side(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """What became of each month when all logged requests run at the same time on one staging area."""
+    staging, trips, catalog = _seeded_staging(spark, data_dir, root)
+    return month_runs.land_side_by_side(staging.root, _table(spark, data_dir, "ingest_requests"), trips, catalog)
+
+
 def month_range_scan(spark: SparkSession, data_dir: str, start: str = SCAN_RANGE[0], end: str = SCAN_RANGE[1]) -> DataFrame:
     """Trip rows of the monthly files from start to end month, tagged with each file's month."""
     return ingest_plan.month_range_scan(_trips(spark, data_dir), _table(spark, data_dir, "source_files"), start, end)
@@ -387,6 +405,17 @@ def rerun_raw_layer_date(spark: SparkSession, data_dir: str, root: str | None =
     )
 
 
+def clean_trip_layer(
+    spark: SparkSession, data_dir: str, processed_date: str = EXAMPLE_RUN_DATE, root: str | None = None
+) -> DataFrame:
+    """Clean trips of one run date of the raw layer, which is built first; quarantined ones get a table beside them."""
+    root = root or fresh_dir(spark, "clean_layer")
+    build_raw_layer(spark, data_dir, processed_date, f"{root}/raw")
+    tables = raw_plan.read_raw_layer(spark, f"{root}/raw", S.RAW_TABLES, processed_date)
+    clean_layer.write_clean_layer(ctx_ops.rejoin_raw_tables(tables), f"{root}/clean")
+    return clean_layer.read_clean_layer(spark, f"{root}/clean")
+
+
 def licensee_month_report(
     spark: SparkSession, data_dir: str, processed_date: str = EXAMPLE_RUN_DATE, root: str | None = None
 ) -> DataFrame:
