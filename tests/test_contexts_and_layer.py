@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripstack import schema as S
+from tripstack.operators import contexts
 from tripstack.operators.contexts import (
     contexts_frame,
     reconcile_raw_tables,
@@ -59,6 +60,18 @@ def test_split_rejoin_reconcile_round_trip(trips):
     assert tuple(r) == (n, n, True, 0, 0)
 
 
+@pytest.mark.parametrize("block_ids", [7, 1 << 20])
+def test_reconcile_finds_one_changed_value(trips, monkeypatch, block_ids):
+    monkeypatch.setattr(contexts, "BLOCK_IDS", block_ids)
+    numbered = numbered_trips(trips, "20250905")
+    n, at = trips.count(), F.col(S.TRIP_KEY) == 21
+    moved = {"tolls": F.when(at, None).otherwise(F.col("tolls")), "bcf": F.when(at, F.col("tolls")).otherwise(F.col("bcf"))}
+    clear = numbered.withColumn("bcf", F.when(~at, F.col("bcf")))
+    for source, changed in ((numbered, {"tips": F.when(at, -3.25).otherwise(F.col("tips"))}), (clear, moved)):
+        rejoined = rejoin_raw_tables(split_by_context(source.withColumns(changed), S.DEFAULT_CONTEXTS))
+        assert tuple(reconcile_raw_tables(source, rejoined).first()) == (n, n, True, 1, 1)
+
+
 def test_reconcile_reports_each_fault(trips):
     numbered = numbered_trips(trips, "20250905")
     tables = split_by_context(numbered, S.DEFAULT_CONTEXTS)

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tripstack import schema as S
 
+#: Trip ids whose rows are summed up together when two tables are compared: a thousandth of a billion rows.
+BLOCK_IDS = 1 << 20
 MAPPING_DDL = "mapping_id bigint, context_name string, column_name string, position int"
 
 
@@ -128,20 +130,34 @@ def reconcile_raw_tables(source: DataFrame, rejoined: DataFrame, columns: list[s
     ``columns_match`` compares the column-name sets (case-sensitive, order ignored) of the two
     sides over the compared columns. ``missing_rows`` / ``extra_rows`` count row occurrences on
     one side and not the other, comparing all columns with nulls equal to nulls and NaN to NaN.
-    Both sides are tagged, unioned and grouped once by all columns: a single shuffle, and every
-    count comes out of the same aggregation.
+
+    Row hashes are added up per block of trip ids, which needs no order and shuffles only one row
+    per task and block. Where the sums of both sides agree, so do their rows; only the rows of
+    other blocks are compared column by column.
     """
     expected = columns or [S.TRIP_KEY, S.PARTITION_COL] + S.TRIP_COLUMNS
     src_cols = [c for c in expected if c in source.columns]
     columns_match = set(rejoined.columns) == set(src_cols) == set(expected)
     common = [c for c in src_cols if c in rejoined.columns]
-    s = source.select(*common, F.lit(1).alias("_s"), F.lit(0).alias("_r"))
-    r = rejoined.select(*common, F.lit(0).alias("_s"), F.lit(1).alias("_r"))
-    groups = s.unionByName(r).groupBy(*common).agg(F.sum("_s").alias("_s"), F.sum("_r").alias("_r"))
-    return groups.agg(
-        F.coalesce(F.sum("_s"), F.lit(0)).cast("bigint").alias("source_rows"),
-        F.coalesce(F.sum("_r"), F.lit(0)).cast("bigint").alias("rejoined_rows"),
-        F.lit(columns_match).alias("columns_match"),
-        F.coalesce(F.sum(F.greatest(F.col("_s") - F.col("_r"), F.lit(0))), F.lit(0)).cast("bigint").alias("missing_rows"),
-        F.coalesce(F.sum(F.greatest(F.col("_r") - F.col("_s"), F.lit(0))), F.lit(0)).cast("bigint").alias("extra_rows"),
+    block = F.coalesce(F.expr(f"{S.TRIP_KEY} div {BLOCK_IDS}"), F.lit(-1)) if S.TRIP_KEY in common else F.lit(0)
+    row_hash = F.xxhash64(*common, *(F.col(c).isNull() for c in common))
+    both = source.select(*common, F.lit(1).alias("_side")).unionByName(rejoined.select(*common, F.lit(-1).alias("_side")))
+    halves = (row_hash.bitwiseAND(0xFFFFFFFF), F.shiftright(row_hash, 32))
+    blocks = (
+        both.groupBy(block.alias("_block"))
+        .agg(
+            F.count_if(F.col("_side") == 1).alias("source_rows"),
+            F.count_if(F.col("_side") == -1).alias("rejoined_rows"),
+            *(F.sum(half * F.col("_side")).alias(f"_sum{i}") for i, half in enumerate(halves)),
+        )
+        .checkpoint()
     )
+    differing = blocks.where("source_rows <> rejoined_rows or _sum0 <> 0 or _sum1 <> 0").select("_block")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+    counts = blocks.agg(total("source_rows"), total("rejoined_rows"), F.lit(columns_match).alias("columns_match"))
+    if differing.isEmpty():
+        return counts.withColumns({c: F.lit(0).cast("bigint") for c in ("missing_rows", "extra_rows")})
+    rows = both.withColumn("_block", block).join(F.broadcast(differing), "_block", "left_semi")
+    more = rows.groupBy(*common).agg(F.sum("_side").alias("_more"))
+    faults = more.select(F.greatest("_more", F.lit(0)).alias("missing_rows"), F.greatest(-F.col("_more"), F.lit(0)).alias("extra_rows"))
+    return counts.crossJoin(faults.agg(total("missing_rows"), total("extra_rows")))
