@@ -52,6 +52,20 @@ def test_articles_without_what_surrounds_them(spark):
     assert texts[6] == "\n".join(["Title & more", *[f"{PARAGRAPH} 0"] * 3])
 
 
+def test_names_of_what_holds_the_whole_page_dont_drop_its_article(spark):
+    pages = [page(f"<p>{PARAGRAPH} {i}</p>" * 3) for i in range(20)]
+    plain = page(f"<p>{PARAGRAPH}</p>" * 2)
+    start, end = plain.index("<body") + 5, plain.index("</body>")
+    inner = plain.index(">", start) + 1
+    wrapped = lambda tag, name: f'{plain[:inner]}<{tag} class="{name}">{plain[inner:end]}</{tag}>{plain[end:]}'
+    odd = [plain, *(f'{plain[:start]} class="{name}"{plain[start:]}' for name in ("with-sidebar", "header-fixed"))]
+    odd += [wrapped("form", "aspnet"), wrapped("div", "page has-sidebar")]
+    table = spark.createDataFrame(list(enumerate(odd + pages)), "page_id long, html string")
+    model = train_page_model(table.where("page_id >= 5"))
+    texts = [r[0] for r in table.where("page_id < 5").orderBy("page_id").select(main_text(F.col("html"), model)).collect()]
+    assert texts == ["\n".join(["Title & more", PARAGRAPH, PARAGRAPH])] * 5
+
+
 def test_all_siblings_of_a_kind_count():
     rows = _Page("<div>" + "<h2>a</h2>" * 60 + "<p>b</p>" * 70 + "</div>").features()
     assert rows[2:62, 9].tolist() == [60] * 60 and rows[62:, 9].tolist() == [70] * 70

@@ -38,6 +38,8 @@ _AROUND = frozenset(
     "comment comments reply replies discussion disqus share social related recommended widget popup modal toolbar pagination".split()
 )
 _ARTICLE = frozenset("article main content post entry story text articlebody".split())
+#: Elements that hold the article rather than stand beside it.
+_HOLDERS = frozenset("article main h1".split())
 _WORD = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
 
@@ -56,6 +58,7 @@ class _Node:
     linked: int = 0
     stops: int = 0
     tags: int = 1
+    holder: bool = False
 
 
 class _Page(HTMLParser):
@@ -129,6 +132,11 @@ class _Page(HTMLParser):
             above.linked += node.linked
             above.stops += node.stops
             above.tags += node.tags
+            above.holder |= node.holder or (node.tag in _HOLDERS and not node.around)
+        for node in nodes[1:]:
+            # names like "with-sidebar" or a form around the whole page say nothing about the article in it
+            if node.tag == "body" or (node.holder and 2 * node.chars > nodes[0].chars):
+                node.around = False
         same = Counter((node.parent, node.tag) for node in nodes[1:])
         rows, flags = [], [(False, False)]
         for node in nodes[1:]:
