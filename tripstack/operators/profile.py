@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripstack import schema as S
+from tripstack.functions.durations import elapsed_seconds
 from tripstack.functions.months import file_month
 from tripstack.functions.nulls import is_missing
 
@@ -98,6 +99,61 @@ def monthly_null_profile(df: DataFrame, columns: Iterable[str] | None = None) ->
     )
 
 
+def month_drift(df: DataFrame) -> DataFrame:
+    """How far each trip column's values moved from one monthly file to the next, from 0 (equal shares) to 1.
+
+    For text and zone ids the distance is half the summed difference of all values' shares; for numbers, and for
+    times by their time of day, the largest difference of the shares up to any value. Nulls and NaN are left out and
+    reported as ``missing_share``. Equal values are added up before they are shuffled, and only the distinct values
+    of one column in two months ever meet in one task.
+    """
+    entries = []
+    for name, kind in S.TRIP_COLUMN_TYPES:
+        c, text, number = F.col(name), F.lit(None).cast("string"), F.lit(None).cast("double")
+        if kind == "string" or name in ("PULocationID", "DOLocationID"):
+            text = c.cast("string")
+        elif kind == "timestamp_ntz":
+            number = elapsed_seconds(F.date_trunc("day", c).cast("timestamp_ntz"), c)
+        else:
+            number = F.nanvl(c.cast("double"), number)
+        entries.append(F.struct(F.lit(name).alias("column_name"), text.alias("text"), number.alias("number")))
+    values = df.select(file_month(S.SOURCE_FILE).alias(S.SOURCE_MONTH), F.inline(F.array(*entries)))
+    counts = values.groupBy(S.SOURCE_MONTH, "column_name", "text", "number").agg(F.count("*").alias("n")).checkpoint()
+
+    column = [S.SOURCE_MONTH, "column_name"]
+    missing = F.col("text").isNull() & F.col("number").isNull()
+    totals = counts.groupBy(*column).agg(F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(missing, F.col("n"))), F.lit(0)).alias("missing"))
+    in_order = Window.partitionBy("column_name").orderBy(S.SOURCE_MONTH)
+    share = F.col("missing") / F.col("rows")
+    totals = totals.select(
+        *column,
+        (F.col("rows") - F.col("missing")).alias("present"),
+        F.lag(S.SOURCE_MONTH).over(in_order).alias("previous_month"),
+        F.lead(S.SOURCE_MONTH).over(in_order).alias("next_month"),
+        share.alias("missing_share"),
+        F.lag(share).over(in_order).alias("previous_missing_share"),
+    ).checkpoint()
+
+    shares = counts.where(~missing).join(F.broadcast(totals), column).withColumn("share", F.col("n") / F.col("present"))
+    sides = shares.select(*column, "text", "number", "share").unionByName(
+        shares.select(F.col("next_month").alias(S.SOURCE_MONTH), "column_name", "text", "number", (-F.col("share")).alias("share"))
+    )
+    moved = sides.groupBy(*column, "text", "number").agg(F.sum("share").alias("moved"))
+    up_to = F.sum("moved").over(Window.partitionBy(*column).orderBy("number").rowsBetween(Window.unboundedPreceding, 0))
+    distances = (
+        moved.withColumn("up_to", F.when(F.col("text").isNull(), F.abs(up_to)))
+        .groupBy(*column)
+        .agg(F.least(F.coalesce(F.max("up_to"), F.sum(F.abs("moved")) / 2), F.lit(1.0)).alias("distance"))
+    )
+    both = totals.alias("t").join(
+        totals.select(F.col(S.SOURCE_MONTH).alias("previous_month"), "column_name", F.col("present").alias("before")), ["previous_month", "column_name"]
+    )
+    distance = F.when((F.col("present") > 0) & (F.col("before") > 0), F.col("distance"))
+    return both.join(distances, column, "left").select(
+        *column, "previous_month", "missing_share", "previous_missing_share", distance.alias("distance")
+    ).select(S.SOURCE_MONTH, "column_name", "previous_month", "missing_share", "previous_missing_share", "distance")
+
+
 def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per named table: ``n_rows`` and ``n_columns``."""
     parts = [

@@ -23,6 +23,7 @@ from tripstack.operators import profile as profile_ops
 from tripstack.operators import requests as request_ops
 from tripstack.operators import sampling as sample_ops
 from tripstack.operators import trips as trip_ops
+from tripstack.operators import zones
 from tripstack.plans import clean_layer, exploration, month_runs
 from tripstack.plans import ingest as ingest_plan
 from tripstack.plans import raw_layer as raw_plan
@@ -205,6 +206,26 @@ def validate_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ctx_ops.validate_contexts(_table(spark, data_dir, "context_columns"))
 
 
+def month_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every trip column's values moved from each monthly file to the next."""
+    return profile_ops.month_drift(_trips(spark, data_dir))
+
+
+def misfit_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fares, distances and times unlike those of other trips between the same two zones."""
+    return zones.misfit_trips(key_ops.assign_trip_id(_trips(spark, data_dir, lineage=True)))
+
+
+def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usual ride time between any two zones, chained where nobody rode directly."""
+    return zones.zone_travel_times(_trips(spark, data_dir))
+
+
+def pickup_forecast(spark: SparkSession, data_dir: str, month: str = "2025-06") -> DataFrame:
+    """Pickups to expect per zone and hour of a month, from the files of earlier months."""
+    return zones.pickup_forecast(_trips(spark, data_dir), month)
+
+
 def preview_trips(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The first rows of the trip data."""
     return sample_ops.preview(_trips(spark, data_dir), n)
