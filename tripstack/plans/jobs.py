@@ -24,7 +24,7 @@ from tripstack.operators import requests as request_ops
 from tripstack.operators import sampling as sample_ops
 from tripstack.operators import trips as trip_ops
 from tripstack.operators import zones
-from tripstack.plans import clean_layer, exploration, month_runs
+from tripstack.plans import bucketed_layer, clean_layer, exploration, kept_parts, month_runs
 from tripstack.plans import ingest as ingest_plan
 from tripstack.plans import raw_layer as raw_plan
 from tripstack.sources import catalog as catalog_src
@@ -135,6 +135,37 @@ def staging_consistency(
     return ingest_plan.staging_consistency(staging, trips)
 
 
+def staged_null_profile(
+    spark: SparkSession, data_dir: str, start: str = INGEST_RANGE[0], end: str = INGEST_RANGE[1], root: str | None = None
+) -> DataFrame:
+    """The null profile of all staged trips after one landing run; on the same ``root`` only new months are counted."""
+    root = root or fresh_dir(spark, "staged_profile")
+    staging, trips, catalog = _seeded_staging(spark, data_dir, f"{root}/staging")
+    ingest_plan.ingest_months(staging, trips, catalog, start, end)
+    return kept_parts.staged_null_profile(staging, f"{root}/profile")
+
+
+def staged_sample(
+    spark: SparkSession, data_dir: str, start: str = INGEST_RANGE[0], end: str = INGEST_RANGE[1], root: str | None = None
+) -> DataFrame:
+    """A uniform sample of all staged trips after one landing run; on the same ``root`` only new months are drawn from."""
+    root = root or fresh_dir(spark, "staged_sample")
+    staging, trips, catalog = _seeded_staging(spark, data_dir, f"{root}/staging")
+    ingest_plan.ingest_months(staging, trips, catalog, start, end)
+    sample = kept_parts.staged_sample(staging, f"{root}/sample", SAMPLE_SIZE, SAMPLE_SEED)
+    return sample.select(S.SOURCE_MONTH, *S.TRIP_COLUMNS)
+
+
+def rejoin_bucketed_tables(
+    spark: SparkSession, data_dir: str, processed_date: str = EXAMPLE_RUN_DATE, buckets: int = 16, database: str | None = None
+) -> DataFrame:
+    """The wide trip table rebuilt from bucketed context tables, whose join moves no rows."""
+    root = fresh_dir(spark, "bucketed")
+    database = database or root.rsplit("/", 1)[1].replace("-", "_")
+    bucketed_layer.write_bucketed_tables(_numbered(spark, data_dir, processed_date), S.DEFAULT_CONTEXTS, database, buckets, root)
+    return bucketed_layer.rejoin_bucketed_tables(spark, S.DEFAULT_CONTEXTS, database)
+
+
 def replay_ingest_requests(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Every logged request run in order against one evolving staging area, with per-month outcomes."""
     root = root or fresh_dir(spark, "replay")

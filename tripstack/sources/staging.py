@@ -72,6 +72,10 @@ class StagingArea:
         """Months in the ledger."""
         return set(self._published.read())
 
+    def folders(self) -> dict[str, str | None]:
+        """The folder of each landed month, which changes when the month is replaced; none for a month without rows."""
+        return {month: entry["folder"] for month, entry in self._published.read().items()}
+
     def month_folder(self, month: str) -> str:
         """Where the rows of a landed month are stored."""
         return f"{self.trips_path}/{self._published.read()[month]['folder']}"
