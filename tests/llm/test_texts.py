@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tripstack.llm.language import keep_known_language, language_of, train_language_model
 from tripstack.llm.personal_data import KINDS, pattern_spans, personal_spans, redact, train_entity_model
 from tripstack.llm.quality import text_quality
-from tripstack.llm.toxicity import AIMED, NEGATED, REPORTED, _Meaning, clause_scores, toxicity, train_toxicity_model
+from tripstack.llm.toxicity import AIMED, NEGATED, REPORTED, THREAT, _Meaning, clause_scores, toxicity, train_toxicity_model
 
 ENGLISH = "the weather was nice and they walked with the dogs through the woods of this old town"
 GERMAN = "das wetter war schön und sie gingen mit den hunden durch den wald der alten stadt"
@@ -92,6 +92,17 @@ def test_clauses_weigh_targets_negation_and_reports():
     assert score("mia said dumbo") == [2.0 * REPORTED]
 
 
+def test_clauses_keep_threats_and_insults_that_others_dont_deny():
+    score = lambda text: clause_scores([_Meaning({"dumbo": 2.0})[w] for w in re.findall(r"\w+|[.:]", text)])
+    assert score("i will kill you and not hurt them") == [THREAT]
+    assert score("i will not kill you") == score("how to kill time") == []
+    assert score("he said : you dumbo") == [2.0 * AIMED * REPORTED]
+    assert score("look here : dumbo") == [2.0]
+    assert score("it was not him you dumbo") == [2.0 * AIMED]
+    assert score("not a dumbo but you dumbo") == [(2.0 * NEGATED + 2.0) * AIMED]
+    assert score("said he . dumbo") == [2.0]
+
+
 def test_toxicity_is_learned_from_labels(spark, make_docs):
     texts = [f"{ENGLISH} {BAD}" if i % 4 == 0 else ENGLISH for i in range(80)] + [None, ""]
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(80)] + [(81, 0), (5, 0), (None, 1)], "doc_id long, toxic int")

@@ -1,15 +1,15 @@
 """Toxicity of whole texts by a weighted finite-state grammar over clauses.
 
-Insults are learned from labelled texts, as words and as word stems. Small transducers read each clause side by
-side: one emits the weight of an insult, others notice a target, a threat, a negation just before or
-reported speech, and change what the clause scores. Boosted trees turn the clause scores of a text into a
-probability.
+Insults are learned from labelled texts, as words and as word stems. Small transducers each know one thing about
+a clause: what a negation denies, where reported speech goes on, whether someone is meant, whether there is a
+threat. Composed, they are one transducer that reads each word once; the state in which a clause ends says what
+its insults and threats weigh. Boosted trees turn the clause scores of a text into a probability.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,10 +23,8 @@ from tripstack.llm.boosted_trees import BoostedTrees, train_boosted_trees
 TRAIN_ROWS = 12_000
 #: An insult occurs in so many toxic texts, and is so much likelier there (as a logarithm).
 INSULT_TEXTS, INSULT_WEIGHT = 4, 1.5
-#: Insults kept at most, those that tell most.
-INSULTS = 20_000
 #: What a clause's insults count for when aimed at someone, negated, or reported; and what a threat weighs.
-AIMED, NEGATED, REPORTED, THREAT = 1.5, -0.25, 0.5, 3.0
+AIMED, NEGATED, REPORTED, THREAT = 1.5, 0.25, 0.5, 3.0
 #: Words that a negation reaches.
 NEGATION_REACH = 3
 #: Words whose meaning a task remembers before it starts anew.
@@ -39,7 +37,7 @@ _NEGATIONS = frozenset("not no never isn aren wasn don doesn nicht kein keine ni
 _REPORTS = frozenset("said says wrote claimed called quoted sagte sagt schrieb nannte dit écrit appelé cité dijo dice escribió llamó".split())
 _TOKEN = re.compile(r"[^\W\d_]+|[.!?;:\n]")
 _STEMS = range(3, 9)
-_END, _TARGET, _THREAT, _NEGATION, _REPORT = -1.0, -2.0, -3.0, -4.0, -5.0
+_END, _TARGET, _THREAT, _NEGATION, _REPORT, _COLON = -1.0, -2.0, -3.0, -4.0, -5.0, -6.0
 
 
 class _Meaning(dict):
@@ -49,7 +47,8 @@ class _Meaning(dict):
         super().__init__()
         self._insults = insults
         self._functions = {
-            **dict.fromkeys(".!?;:\n", _END),
+            **dict.fromkeys(".!?;\n", _END),
+            ":": _COLON,
             **dict.fromkeys(_TARGETS, _TARGET),
             **dict.fromkeys(_THREATS, _THREAT),
             **dict.fromkeys(_NEGATIONS, _NEGATION),
@@ -65,25 +64,81 @@ class _Meaning(dict):
         return found
 
 
+#: What the transducers read and write: words by their meaning, and insults that a negation denies.
+_OTHER, _INSULT, _DENIED = 0, 7, 8
+_SYMBOLS = [_OTHER, *(int(-m) for m in (_END, _TARGET, _THREAT, _NEGATION, _REPORT, _COLON)), _INSULT]
+_STOP, _SOMEONE, _MENACE, _NOT, _SAYS, _THEN = _SYMBOLS[1:-1]
+
+State = tuple[int, ...]
+Step = Callable[[State, int], tuple[State, int]]
+
+
+def denying(state: State, symbol: int) -> tuple[State, int]:
+    """Denies insults and threats up to ``NEGATION_REACH`` words after a negation, but not beyond whom it is about."""
+    if symbol == _NOT:
+        return (NEGATION_REACH,), symbol
+    if symbol in (_STOP, _THEN, _SOMEONE) or not state[0]:
+        return (0,), symbol
+    return (state[0] - 1,), {_INSULT: _DENIED, _MENACE: _OTHER}.get(symbol, symbol)
+
+
+def reporting(state: State, symbol: int) -> tuple[State, int]:
+    """Notices reported speech, which goes on after a colon; any other colon ends the clause."""
+    if symbol == _THEN:
+        symbol = _OTHER if state[0] else _STOP
+    return ((0,) if symbol == _STOP else (1,) if symbol == _SAYS else state), symbol
+
+
+def noticing(wanted: int) -> Step:
+    """Notices a symbol anywhere in a clause."""
+    return lambda state, symbol: ((0,) if symbol == _STOP else (1,) if symbol == wanted else state, symbol)
+
+
+def compose(first: Step, second: Step, split: int) -> Step:
+    """The transducer that gives what ``first`` writes to ``second``; its state is both states, one after the other."""
+
+    def step(state: State, symbol: int) -> tuple[State, int]:
+        before, symbol = first(state[:split], symbol)
+        after, symbol = second(state[split:], symbol)
+        return before + after, symbol
+
+    return step
+
+
+def _table(step: Step, start: State) -> tuple[list[list[tuple[int, int]]], list[State]]:
+    """All states reached from ``start``, and for each the next state and the written symbol by what is read."""
+    states, table = [start], []
+    for state in states:
+        moves = [step(state, symbol) for symbol in range(_INSULT + 1)]
+        states += [new for new in dict.fromkeys(new for new, _ in moves) if new not in states]
+        table.append([(states.index(new), symbol) for new, symbol in moves])
+    return table, states
+
+
+_CLAUSE = compose(compose(compose(denying, reporting, 1), noticing(_SOMEONE), 2), noticing(_MENACE), 3)
+_MOVES, _STATES = _table(_CLAUSE, (0, 0, 0, 0))
+#: What a clause that ends in each state weighs: a factor for its insults, and what it adds for a threat.
+_WEIGHTS = [
+    ((AIMED if aimed else 1) * (REPORTED if said else 1), (THREAT if threat and aimed else 0) * (REPORTED if said else 1))
+    for _, said, aimed, threat in _STATES
+]
+
+
 def clause_scores(meanings: list[float]) -> list[float]:
     """The score of every clause that holds an insult, or a threat with a target."""
-    scores = []
-    insult, aimed, threat, reported, negated = 0.0, False, False, False, 0
+    scores, state, insults = [], 0, 0.0
     for meaning in [*meanings, _END]:
-        if meaning > 0:
-            insult += meaning * (NEGATED if negated else 1)
-        elif meaning == _TARGET:
-            aimed = True
-        elif meaning == _THREAT:
-            threat = not negated
-        elif meaning == _REPORT:
-            reported = True
-        elif meaning == _END:
-            total = insult * (AIMED if aimed else 1) + (THREAT if threat and aimed else 0)
-            if total:
-                scores.append(total * (REPORTED if reported else 1))
-            insult, aimed, threat, reported, negated = 0.0, False, False, False, 0
-        negated = NEGATION_REACH if meaning == _NEGATION else max(0, negated - 1)
+        new, symbol = _MOVES[state][_INSULT if meaning > 0 else int(-meaning)]
+        if symbol == _INSULT:
+            insults += meaning
+        elif symbol == _DENIED:
+            insults += meaning * NEGATED
+        elif symbol == _STOP:
+            factor, threat = _WEIGHTS[state]
+            if total := insults * factor + threat:
+                scores.append(total)
+            insults = 0.0
+        state = new
     return scores
 
 
@@ -128,7 +183,7 @@ def _insults(texts: DataFrame) -> dict[str, float]:
     weight = F.log((F.col("bad") + 0.5) / (n.bad + 1)) - F.log((F.col("good") + 1) / (n.good + 1))
     counts = terms.groupBy("term").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
     kept = counts.where(F.col("bad") >= INSULT_TEXTS).select("term", "bad", weight.alias("weight"))
-    kept = kept.where(F.col("weight") >= INSULT_WEIGHT).orderBy(F.desc(F.col("bad") * F.col("weight")), "term").limit(INSULTS)
+    kept = kept.where(F.col("weight") >= INSULT_WEIGHT)
     found = {row.term: row for row in kept.collect()}
     covered: dict[str, int] = {}  # a stem that says no more than one of its words is left out
     for term, row in found.items():
