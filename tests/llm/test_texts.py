@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tripstack.llm.language import keep_known_language, language_of, train_language_model
 from tripstack.llm.personal_data import KINDS, pattern_spans, personal_spans, redact, train_entity_model
 from tripstack.llm.quality import text_quality
+from tripstack.llm.queries import table
 from tripstack.llm.toxicity import AIMED, NEGATED, REPORTED, THREAT, _Meaning, clause_scores, toxicity, train_toxicity_model
 
 ENGLISH = "the weather was nice and they walked with the dogs through the woods of this old town"
@@ -53,6 +54,17 @@ def test_languages(make_docs):
     assert {r.doc_id for r in keep_known_language(new, model).collect()} == {0, 1, 5}
 
 
+def test_texts_in_unlearned_languages_go_and_short_known_ones_stay(make_docs, spark, data_root):
+    documents = table(spark, str(data_root / "sf0.01"), "documents")
+    model = train_language_model(documents.where("lang != 'fr'"))
+    rows = documents.where("length(text) > 0 and lang is not null")
+    total, kept = ({r.lang: r["count"] for r in docs.groupBy("lang").count().collect()} for docs in (rows, keep_known_language(rows, model)))
+    assert kept.pop("fr", 0) < 0.1 * total.pop("fr")
+    assert sum(kept.values()) > 0.99 * sum(total.values())
+    new = make_docs(["Hello!", "ok", "The cat sat.", "Это написано на другом языке, и его никто не учил.", "これは知らない言葉で書かれた長い文章です。"])
+    assert {r.doc_id for r in keep_known_language(new, model).collect()} == {0, 1, 2}
+
+
 def test_languages_without_training_rows(make_docs):
     model = train_language_model(make_docs([ENGLISH]))
     assert make_docs([ENGLISH]).select(language_of(F.col("text"), model)["lang"]).first()[0] == "und"

@@ -25,6 +25,9 @@ EXHAUSTIVE = 7
 STRONG = 24
 #: Below this score another language is about as likely.
 UNSURE = 0.6
+#: A text in a language that was never learned agrees less than so much with the nearest codeword, where 1 is usual
+#: for texts of that language. Of four languages, each left out in turn, most texts reached 0.1 to 0.3, learned ones over 0.3.
+FOREIGN = 0.3
 UNKNOWN = "und"
 _SLICE = 1 << 20
 _LETTER = regex.compile(r"\p{L}")
@@ -53,25 +56,32 @@ def _codewords(n: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Learned languages, their codewords, and per bit the trigram weights and reliability."""
+    """Learned languages, their codewords, per bit the trigram weights and reliability, and how far texts usually agree."""
 
     languages: list[str]
     code: np.ndarray
     weights: np.ndarray
     trust: np.ndarray
+    usual: np.ndarray
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The language of a whole text and how likely it is; ``und`` without letters or languages."""
+    def predict(self, text: str | None) -> tuple[str, float, bool]:
+        """The nearest language of a whole text, how likely it is, and whether the text is too far from all languages.
+
+        The language is ``und`` without letters or languages.
+        """
         if not text or not self.languages or not _LETTER.search(text):
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, True
         margins, n = np.zeros(self.code.shape[1]), 0
         for found in _buckets(text):
             margins += self.weights[found].sum(axis=0, dtype=np.float64)
             n += len(found)
         margins *= min(1.0, STRONG / n)
         loss = np.logaddexp(0, -self.code * margins) @ self.trust
-        likely = np.exp(loss.min() - loss)
-        return self.languages[int(loss.argmin())], float(1 / likely.sum())
+        likely, best = np.exp(loss.min() - loss), int(loss.argmin())
+        # few trigrams say little: the limit falls with their number
+        strength = min(n, STRONG)
+        foreign = (self.code[best] * margins) @ self.trust / strength < FOREIGN * self.usual[best] * strength / STRONG
+        return self.languages[best], float(1 / likely.sum()), bool(foreign)
 
 
 def train_language_model(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
@@ -99,33 +109,37 @@ def train_language_model(docs: DataFrame, text_col: str = "text", lang_col: str
     share = table.loc[languages].to_numpy(dtype=np.float64) + 0.5
     share /= share.sum(axis=1, keepdims=True)
     if len(languages) < 2:
-        return LanguageModel(languages, np.ones((len(languages), 1)), np.zeros((BUCKETS, 1)), np.ones(1))
+        return LanguageModel(languages, np.ones((len(languages), 1)), np.zeros((BUCKETS, 1)), np.ones(1), np.zeros(len(languages)))
     code = _codewords(len(languages))
     ones, zeros = ((code == bit).astype(float) for bit in (1, -1))
     weights = np.log((ones / ones.sum(axis=0)).T @ share) - np.log((zeros / zeros.sum(axis=0)).T @ share)
-    trust = np.clip((code * (share @ weights.T)).min(axis=0), 0.01, None)
-    return LanguageModel(languages, code, weights.T.astype(np.float32).copy(), trust / trust.max())
+    agreement = code * (share @ weights.T)
+    trust = np.clip(agreement.min(axis=0), 0.01, None)
+    trust /= trust.max()
+    return LanguageModel(languages, code, weights.T.astype(np.float32).copy(), trust, agreement @ trust)
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
-    """A text's ``lang``, its ``score`` from 0 to 1, and ``ambiguous`` where another one is about as likely.
+    """A text's ``lang``, its ``score`` from 0 to 1, ``ambiguous`` where another one is about as likely, and ``foreign``.
 
-    Null texts and texts without a letter get the language ``und`` and the score 0.
+    Null texts and texts without a letter get the language ``und`` and the score 0. They are ``foreign``, as are texts
+    that are unlike those of every learned language.
     """
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, foreign boolean")
     def predicted(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
-            yield pd.DataFrame([model.predict(t) for t in batch], columns=["lang", "score"])
+            yield pd.DataFrame([model.predict(t) for t in batch], columns=["lang", "score", "foreign"])
 
     found = predicted(text)
     return F.struct(
         found["lang"].alias("lang"),
         found["score"].alias("score"),
         (found["score"] < UNSURE).alias("ambiguous"),
+        found["foreign"].alias("foreign"),
     )
 
 
 def keep_known_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """``docs`` whose text is in a language that the model knows. Columns stay as they are."""
-    return docs.where(language_of(F.col(text_col), model)["lang"] != UNKNOWN)
+    return docs.where(~language_of(F.col(text_col), model)["foreign"])
