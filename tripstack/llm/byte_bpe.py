@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 #: How a text is split into pre-tokens, which are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pre-tokens whose ids a task remembers before it starts anew, and the longest that it remembers.
-REMEMBERED, LONGEST = 300_000, 64
+#: New pre-tokens after which a task forgets those that it has not met since the last time, and the longest that it remembers.
+REMEMBERED, LONGEST = 200_000, 64
 #: Pre-tokens merged in one queue.
 TOGETHER = 10_000
 
@@ -31,6 +31,7 @@ class ByteBpe(dict):
 
     def __init__(self, vocabulary: str, split_pattern: str = SPLIT_PATTERN):
         super().__init__()
+        self._older: dict[str, bytes] = {}
         pairs = (line.split() for line in vocabulary.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
@@ -108,8 +109,12 @@ class ByteBpe(dict):
         for at in range(0, len(texts), 128):
             split = [self._split.findall(text) for text in texts[at : at + 128]]
             if len(self) > REMEMBERED:
+                self._older = dict(self)
                 self.clear()
-            new = list(set().union(*split) - self.keys())
+            new = set().union(*split) - self.keys()
+            again = new & self._older.keys()
+            self.update((word, self._older[word]) for word in again)
+            new = list(new - again)
             whole = {word: self.ranks.get(word.encode()) for word in new}
             parted = [word for word in new if whole[word] is None]
             self.update((word, rank.to_bytes(4, "little")) for word, rank in whole.items() if rank is not None)
