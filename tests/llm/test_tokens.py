@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripstack.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_ids, encode_text
-from tripstack.llm.packing import STRETCH, _possible_cuts, best_cuts, pack_documents
+from tripstack.llm import packing
+from tripstack.llm.packing import STRETCH, WordTokenizer, _possible_cuts, best_cuts, pack_documents
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 TEXTS = [
@@ -66,6 +67,17 @@ def test_packed_pieces_give_back_every_document(make_docs):
     assert pack_documents(make_docs(["a"]).where("false"), definition, end_id=1).count() == 0
 
 
+def test_words_of_any_script_get_the_ids_of_their_text(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED", 500)  # so that words are forgotten and met again
+    definition = (FOLDER / "word_bpe_49k.json").read_text()
+    random.seed(4)
+    letters = "abStTréÉßİΣσς \n\t.,'!?*-012\u0301\u094d\u01c5\u2126\uac00\u1100\u1161中한글अक्ष😀\u200d_\x1c\x85\xa0²½"
+    texts = ["".join(random.choices(letters, k=random.randrange(40))) for _ in range(5000)] + ["x" * 3000 + "!"]
+    expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    for found, text in zip(WordTokenizer(definition).encode(texts), expected, strict=True):
+        assert found.tolist() == text.ids
+
+
 def test_every_end_of_a_sentence_may_be_a_cut():
     ids = np.zeros(5 * STRETCH, dtype=int)
     ids[[2, 5, 9, STRETCH + 3, STRETCH + 4]] = 1

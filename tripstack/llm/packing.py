@@ -8,9 +8,12 @@ monotone queue holds, so the work is linear in the number of cuts and nothing is
 
 from __future__ import annotations
 
+from array import array
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from string import punctuation
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -24,67 +27,73 @@ SENTENCE_CUT, OTHER_CUT, SHORT_SEQUENCE = 2, 8, 24
 STRETCH = 24
 #: Cuts are chosen over so many tokens at a time; the last, unfinished sequence moves on to the next.
 HORIZON = 1 << 18
-#: Words whose ids a task remembers before it starts anew.
-REMEMBERED = 300_000
+#: New words after which a task forgets those that it has not met since the last time, and the longest that it remembers.
+REMEMBERED, LONGEST = 200_000, 64
+#: The one letter whose lower case is two characters; words with it are left to the tokenizer.
+_DOTTED = "\u0130"
 #: Sequence numbers that each partition has for its own.
 _SEQUENCES = 1 << 40
 
 
-class WordTokenizer:
+class _Letters(dict):
+    """How the tokenizer's model spells each letter, by code point."""
+
+    def __init__(self, pre_tokenize: Callable[[str], list]):
+        super().__init__()
+        self._pre_tokenize = pre_tokenize
+
+    def __missing__(self, letter: int) -> str:
+        found = self[letter] = "".join(part for part, _ in self._pre_tokenize(chr(letter)))
+        return found
+
+
+class WordTokenizer(dict):
     """Ids of whole texts by a tokenizer that ignores case and treats white space only as a separator.
 
-    Each distinct word is encoded once and remembered, without the stop or comma at its end, which
-    such a tokenizer encodes on its own. That gives the same ids as encoding the text.
+    As a mapping, it holds the ids of words seen before, as bytes; each new word is encoded once. A word of letters
+    alone goes straight to the tokenizer's model, and marks at its end are encoded on their own, as such a tokenizer
+    does. That gives the same ids as encoding the text. When the memory is full, only words met since the last time
+    stay.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
-        self._known: dict[str, bytes] = {}
+        self._parts = self._tokenizer.model.tokenize
+        self._letters = _Letters(self._tokenizer.pre_tokenizer.pre_tokenize_str)
+        self._older: dict[str, bytes] = {}
         self.ends_sentence = np.zeros(self._tokenizer.get_vocab_size(), dtype=bool)
-        self._ends_word = self.ends_sentence.copy()
         for word, n in self._tokenizer.get_vocab().items():
-            self._ends_word[n] = word.endswith("</w>")
             self.ends_sentence[n] = word.removesuffix("</w>").endswith((".", "!", "?"))
-        self._signs = {sign: self._encode(sign) for sign in (".", ",")}
-
-    def _encode(self, word: str) -> bytes:
-        return np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-
-    def _learn_plain(self, words: list[str]) -> None:
-        """Encode words of letters alone, many in one go; each ends with the only id that ends a word."""
-        for at in range(0, len(words), 1000):
-            some = words[at : at + 1000]
-            ids = np.array(self._tokenizer.encode(" ".join(some), add_special_tokens=False).ids, dtype="<u4")
-            ends = (np.flatnonzero(self._ends_word[ids]) + 1) * 4
-            if len(ends) == len(some):
-                data = ids.tobytes()
-                self._known.update(zip(some, (data[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist()))))
+
+    def __missing__(self, word: str) -> bytes:
+        found = self._older.get(word)
+        if found is None:
+            stem = word.rstrip(punctuation)
+            if not stem.isalpha() or _DOTTED in stem or not is_normalized("NFC", stem):
+                found = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+            elif len(stem) < len(word):
+                found = self[stem] + self[word[len(stem) :]]
+            else:
+                found = array("I", [part.id for part in self._parts(word.translate(self._letters))]).tobytes()
+        if len(word) <= LONGEST:
+            self[word] = found
+        return found
+
+    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        for text in texts:
+            if len(self) > REMEMBERED:
+                self._older = dict(self)
+                self.clear()
+            # a capital sigma is the one letter whose lower case would depend on its place in a word
+            words = text.replace("\u03a3", "\u03c3").replace("\n", " ")
+            if _DOTTED in text:
+                words = [word if _DOTTED in word else word.lower() for word in words.split(" ")]
             else:
-                self._known.update((word, self._encode(word)) for word in some)
-
-    def _learn(self, words: set[str]) -> None:
-        plain = set(filter(str.isalpha, words))
-        rest = words - plain
-        signed = [w for w in rest if w.endswith((".", ",")) and w[:-1].isalpha()]
-        self._learn_plain(list(plain.union(w[:-1] for w in signed) - self._known.keys()))
-        self._known.update((w, self._known[w[:-1]] + self._signs[w[-1]]) for w in signed)
-        others = list(rest.difference(signed))
-        for word, found in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            self._known[word] = np.array(found.ids, dtype="<u4").tobytes()
-
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        for at in range(0, len(texts), 256):
-            # a capital sigma is the one letter whose lower case depends on its place in a word
-            split = [
-                (t if "\u03a3" in t else t.lower()).replace("\n", " ").split(" ") for t in texts[at : at + 256]
-            ]
-            if len(self._known) > REMEMBERED:
-                self._known.clear()
-            self._learn(set().union(*split) - self._known.keys())
-            for words in split:
-                yield np.frombuffer(b"".join(map(self._known.__getitem__, words)), dtype="<u4")
+                words = words.lower().split(" ")
+            yield np.frombuffer(b"".join(map(self.__getitem__, words)), dtype="<u4")
 
 
 @lru_cache(maxsize=1)
