@@ -72,7 +72,7 @@ class WordTokenizer(dict):
         found = self._older.get(word)
         if found is None:
             stem = word.rstrip(punctuation)
-            if not stem.isalpha() or _DOTTED in stem or not is_normalized("NFC", stem):
+            if not stem.isalpha() or not stem.isascii() and (_DOTTED in stem or not is_normalized("NFC", stem)):
                 found = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
             elif len(stem) < len(word):
                 found = self[stem] + self[word[len(stem) :]]
@@ -109,12 +109,19 @@ def best_cuts(places: np.ndarray, penalties: np.ndarray, window: int) -> list[in
     two, and the penalty of the cut that ends it. No two neighbouring places lie over a window apart.
     """
     place = places.tolist()
-    short: dict[int, list[int]] = {}
+    # sequences of a shorter power of two, by their last place
+    number = np.full(places[-1] - places[0] + 1, -1, dtype=np.int32)
+    number[places - places[0]] = np.arange(len(places))
+    starts, ends = [], []
     for size in (1 << k for k in range(window.bit_length()) if 1 << k < window):
-        at = np.searchsorted(places, places - size)
-        (ends,) = (places[at] == places - size).nonzero()
-        for end, start in zip(ends.tolist(), at[ends].tolist()):
-            short.setdefault(end, []).append(start)
+        first = int(np.searchsorted(places, places[0] + size))
+        start = number[places[first:] - places[0] - size]
+        (found,) = (start >= 0).nonzero()
+        starts.append(start[found])
+        ends.append(found + first)
+    by_end = np.argsort(np.concatenate(ends), kind="stable")
+    short_starts, short_ends = np.concatenate(starts)[by_end].tolist(), [*np.concatenate(ends)[by_end].tolist(), -1]
+    short = 0
     cost, back = [0.0] * len(place), [0] * len(place)
     queue = deque([(place[0], 0, place[0])])  # cost so far plus place: what a cut offers to all later ones
     for i, (here, penalty) in enumerate(zip(place[1:], penalties[1:].tolist()), 1):
@@ -122,7 +129,9 @@ def best_cuts(places: np.ndarray, penalties: np.ndarray, window: int) -> list[in
             queue.popleft()
         offer, start, _ = queue[0]
         best = offer + window - here
-        for earlier in short.get(i, ()):
+        while short_ends[short] == i:
+            earlier = short_starts[short]
+            short += 1
             if cost[earlier] + SHORT_SEQUENCE < best:
                 best, start = cost[earlier] + SHORT_SEQUENCE, earlier
         cost[i], back[i] = best + penalty, start
@@ -139,12 +148,14 @@ def best_cuts(places: np.ndarray, penalties: np.ndarray, window: int) -> list[in
 def _possible_cuts(ids: np.ndarray, doc_ends: np.ndarray, ends_sentence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places in a stream where it may be cut, and the penalty of each."""
     sentence = np.flatnonzero(ends_sentence[ids]) + 1
-    other = np.setdiff1d(np.arange(len(ids) // STRETCH + 1), sentence // STRETCH) * STRETCH
-    places = np.unique(np.concatenate([[0], doc_ends, sentence, other]))
-    penalties = np.full(len(places), OTHER_CUT)
-    penalties[np.searchsorted(places, sentence)] = SENTENCE_CUT
-    penalties[np.searchsorted(places, doc_ends)] = 0
-    return places, penalties
+    without = np.ones(len(ids) // STRETCH + 1, dtype=bool)
+    without[sentence // STRETCH] = False
+    penalty = np.full(len(ids) + 1, -1)  # -1 where no cut is possible
+    penalty[np.flatnonzero(without) * STRETCH] = penalty[0] = OTHER_CUT
+    penalty[sentence] = SENTENCE_CUT
+    penalty[doc_ends] = 0
+    places = np.flatnonzero(penalty >= 0)
+    return places, penalty[places]
 
 
 class _Packer:
