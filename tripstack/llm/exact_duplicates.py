@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstack.llm.components import row_text, without_rows
+from tripstack.llm.components import join_groups, row_text, without_rows
 
 #: Characters whose hash refines a group of texts of equal length.
 PREFIX_CHARS = 256
@@ -59,19 +59,14 @@ def _verdicts(docs: DataFrame, id_col: str, text_col: str, all_digests: bool) ->
     groups = (
         rows.where("shared")
         .groupBy("digest")
-        .agg(first.alias("first"), F.count("*").alias("group_size"))
-        .where("group_size > 1")
-        .select("digest", F.col("first.id").alias("keep_id"), F.col("first.row").alias("keep_row"), "group_size")
+        .agg(first.alias("first"), F.count("*").alias("n"))
+        .select("digest", F.col("first.id").alias("keep_id"), F.col("first.row").alias("keep_row"), F.col("n").alias("group_size"), "n")
+        .checkpoint()
     )
-    copies = rows.where("shared").join(groups, "digest", "left")
-    alone = rows.where("not shared").withColumns({"keep_id": F.col("id"), "keep_row": F.col("row"), "group_size": F.lit(1)})
+    copies = join_groups(rows.where("shared"), groups, "digest")
+    alone = rows.where("not shared").withColumns({"keep_id": F.col("id"), "keep_row": F.col("row"), "group_size": F.lit(1).cast("long")})
     return copies.unionByName(alone).select(
-        "id",
-        "row_text",
-        F.when(F.col("keep_row").isNull(), F.col("id")).otherwise(F.col("keep_id")).alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        (F.col("row") == F.coalesce("keep_row", "row")).alias("kept"),
-        "digest",
+        "id", "row_text", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "digest"
     )
 
 
