@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstack.llm.components import connected_components, local_roots, row_text, without_rows
+from tripstack.llm.components import connected_components, join_groups, local_roots, row_text, without_rows
 
 #: Blocks that a key joins: two keep keys selective (about 21 of 64 bits) and few (15 for 4 bits).
 SPARE_BLOCKS = 2
@@ -102,7 +102,7 @@ def _grouped_rows(docs: DataFrame, id_col: str, text_col: str, shingle_words: in
         fingerprint(F.col(text_col), shingle_words).alias("print"),
     )
     prints = prints.withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    unique = prints.groupBy("print").agg(F.min(F.struct("id", "row")).alias("first")).checkpoint()
+    unique = prints.groupBy("print").agg(F.min(F.struct("id", "row")).alias("first"), F.count("*").alias("n")).checkpoint()
     keyed = unique.select("print", _block_keys(F.col("print"), max_bits).alias("key"))
     large = keyed.groupBy("key").count().where(F.col("count") > GROUP_ROWS)
     large = large.select("key", F.ceil(F.col("count") / GROUP_ROWS).cast("int").alias("parts"))
@@ -119,9 +119,11 @@ def _grouped_rows(docs: DataFrame, id_col: str, text_col: str, shingle_words: in
     )
     links = groups.mapInPandas(lambda batches: _verified_links(batches, max_bits), "a long, b long")
     tied = unique.join(connected_components(links), F.col("print") == F.col("node"), "left")
-    tied = tied.select("print", "first", F.coalesce("component", "print").alias("root")).checkpoint()
-    roots = tied.select("print", "root").join(tied.groupBy("root").agg(F.min("first").alias("first")), "root")
-    return prints.join(roots, "print").select(
+    tied = tied.select("print", "first", "n", F.coalesce("component", "print").alias("root")).checkpoint()
+    firsts = tied.groupBy("root").agg(F.min("first").alias("first"), F.count("*").alias("n")).checkpoint()
+    roots = join_groups(tied.select("print", "root", F.col("n").alias("copies")), firsts, "root")
+    roots = roots.select("print", "first", F.col("copies").alias("n")).checkpoint()
+    return join_groups(prints, roots, "print").select(
         "id", "row_text", "print", F.col("first.id").alias("component_id"), (F.col("row") == F.col("first.row")).alias("kept")
     )
 
