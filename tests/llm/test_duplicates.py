@@ -9,7 +9,7 @@ import re
 import xxhash
 from pyspark.sql import functions as F
 
-from tripstack.llm.components import connected_components
+from tripstack.llm.components import connected_components, hashed_sample, join_groups
 from tripstack.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
 from tripstack.llm.simhash import drop_near_duplicates, simhash_groups, text_fingerprint
 
@@ -105,3 +105,19 @@ def test_components_of_a_long_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 40)] + [(5, 5), (None, 3), (8, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 100 for i in range(100, 161)} | {i: 7 for i in range(7, 40)}
+
+
+def test_a_sample_holds_the_smallest_hashes_once(spark):
+    rows = spark.range(5000).select(F.when(F.col("id") % 10 > 0, F.col("id") % 2500).alias("key"))
+    plain = rows.dropna().distinct().orderBy(F.xxhash64("key"), "key").limit(100)
+    assert {r.key for r in hashed_sample(rows, "key", 100).collect()} == {r.key for r in plain.collect()}
+    assert hashed_sample(rows, "key", 10_000).count() == rows.dropna().distinct().count()
+    assert hashed_sample(rows.where("false"), "key", 10).count() == 0
+
+
+def test_large_and_small_groups_are_joined_alike(spark, monkeypatch):
+    monkeypatch.setattr("tripstack.llm.components.LARGE_GROUPS", 10)
+    rows = spark.range(1000).select("id", F.when(F.col("id") < 400, F.lit(0)).otherwise(F.col("id") % 90).alias("key"))
+    groups = rows.where("key != 7").groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("first"))
+    found = {(r.id, r["first"]) for r in join_groups(rows, groups, "key").collect()}
+    assert found == {(r.id, r["first"]) for r in rows.join(groups, "key").collect()}

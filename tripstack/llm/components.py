@@ -1,4 +1,4 @@
-"""What several corpus operators share: connected components, and joins that no large group slows down."""
+"""What several corpus operators share: connected components, samples, and joins that no large group slows down."""
 
 from __future__ import annotations
 
@@ -48,11 +48,13 @@ def connected_components(links: DataFrame) -> DataFrame:
             )
         seen = state
         both = edges.union(edges.select("b", "a"))
-        low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        up = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        low = up.groupBy("a").agg(F.min("b").alias("low"))
-        down = up.join(low, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = down.union(low).distinct().checkpoint()
+        low = both.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n"))
+        low = low.select("a", F.least("a", "low").alias("low"), "n")
+        up = join_groups(both, low, "a", 2 * state.n).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        up = up.distinct().checkpoint()
+        low = up.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n"))
+        down = join_groups(up, low, "a", state.n).where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        edges = down.union(low.select("a", "low")).distinct().checkpoint()
 
 
 def row_text(text: Column) -> Column:
@@ -89,6 +91,20 @@ def mark_ids(rows: DataFrame, ids: DataFrame, id_col: str, mark: str) -> DataFra
     return rows.join(ids, id_col, "left")
 
 
+def hashed_sample(rows: DataFrame, key: str, n: int) -> DataFrame:
+    """Up to ``n`` rows, one for each value of ``key``: those whose keys have the smallest hashes.
+
+    Only rows under a limit that leaves about twice as many are compared, so that no task gathers ``n`` rows from
+    each of the others. Where most rows repeat the key of another, fewer than ``n`` may be left. Null keys are left out.
+    """
+    place = F.xxhash64(key)
+    share = (2 * n + 100) / max(1, rows.count())
+    some = rows.where(F.col(key).isNotNull())
+    if share < 1:
+        some = some.where(place < int(share * 2**64) - 2**63)
+    return some.dropDuplicates([key]).orderBy(place, key).limit(n)
+
+
 def stored(table: DataFrame, name: str) -> DataFrame:
     """The table as written to a new folder that all executors share, so that nothing is computed twice.
 
@@ -99,14 +115,16 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.read.parquet(path)
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, total: int | None = None) -> DataFrame:
     """The ``rows`` whose ``key`` is in ``groups``, with the other columns of ``groups``.
 
     ``groups`` has one row per key, and in ``n`` how many rows share it. Groups with more than 1 in
     ``LARGE_GROUPS`` of all rows, of which there can't be more than that, are joined by broadcast, so that their
     rows stay where they are; the others are small enough to be shuffled by key. Both inputs are read twice.
+    ``total`` is the number of all rows, where it is known.
     """
-    total = groups.agg(F.sum("n")).first()[0] or 0
+    if total is None:
+        total = groups.agg(F.sum("n")).first()[0] or 0
     large = F.col("n") > total // LARGE_GROUPS
     sent = F.broadcast(groups.where(large).drop("n"))
     small = rows.join(sent.select(key), key, "left_anti").join(groups.where(~large).drop("n"), key)
