@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstack.llm.boosted_trees import BoostedTrees, train_boosted_trees
+from tripstack.llm.components import hashed_sample
 
 #: The classifier learns from so many pages, those with the smallest hashes.
 TRAIN_PAGES = 300
@@ -181,8 +182,7 @@ def train_page_model(pages: DataFrame, html_col: str = "html") -> BoostedTrees:
     The pages' own names are the labels. Half of the rows then lose their names, so that density and place
     must tell; others are renamed to something that surrounds articles, and so no longer belong.
     """
-    html = F.col(html_col)
-    sample = pages.select(html.alias("html")).dropna().orderBy(F.xxhash64("html"), "html").limit(TRAIN_PAGES)
+    sample = hashed_sample(pages.select(F.col(html_col).alias("html")), "html", TRAIN_PAGES)
     rows = [_Page(row.html).features()[1:] for row in sample.toLocalIterator()]
     x = np.concatenate([np.zeros((0, 12), np.float32), *rows])
     y = ((x[:, 2] + x[:, 3] > 0) & (x[:, 0] + x[:, 1] == 0)).astype(float)

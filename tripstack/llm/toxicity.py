@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstack.llm.boosted_trees import BoostedTrees, train_boosted_trees
+from tripstack.llm.components import hashed_sample
 
 #: Labelled texts to learn from at most: those with the smallest hashes of their ids.
 TRAIN_ROWS = 12_000
@@ -197,7 +198,7 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from up to ``TRAIN_ROWS`` labelled documents; without any, every text scores the same."""
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).dropna()
-    known = known.dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(TRAIN_ROWS)
+    known = hashed_sample(known, "id", TRAIN_ROWS)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
     texts = rows.join(F.broadcast(known), "id").repartition("id").checkpoint()
     insults = _insults(texts)

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstack.llm.components import connected_components, local_roots
+from tripstack.llm.components import connected_components, hashed_sample, local_roots
 
 #: Vectors in a block at most, about; two blocks meet in one task.
 BLOCK_ROWS = 4096
@@ -194,7 +194,7 @@ def vector_links(vectors: DataFrame, cosine: float = 0.95, id_col: str = "vec_id
     square of their number, in even parts. Other columns are ignored.
     """
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
-    sample = rows.dropna().orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).toPandas()["vector"]
+    sample = hashed_sample(rows.dropna(), "id", SAMPLE_ROWS).toPandas()["vector"]
     units = [unit for unit in map(_unit, sample) if unit is not None]
     cells = -(-rows.count() // (BLOCK_ROWS * CELL_BLOCKS))
     same = np.array([u for u in units if len(u) == len(units[0])]).reshape(-1, len(units[0]) if units else 1)
