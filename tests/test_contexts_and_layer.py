@@ -94,6 +94,12 @@ def test_reconcile_reports_each_fault(trips):
     assert r.columns_match is False
 
 
+def test_rejoin_broadcasts_no_table(spark, trips, scratch):
+    build_raw_layer(trips, contexts_frame(spark, S.DEFAULT_CONTEXTS), scratch, "20250905")
+    plan = rejoin_raw_tables(read_raw_layer(spark, scratch, S.RAW_TABLES))._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan and plan.count("SortMergeJoin") == len(S.RAW_TABLES) - 1
+
+
 def test_layer_on_disk_keeps_other_dates(spark, trips, scratch):
     mapping = contexts_frame(spark, S.DEFAULT_CONTEXTS)
     month = F.regexp_extract(S.SOURCE_FILE, r"([0-9]{4}-[0-9]{2})\.parquet$", 1)
