@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tripstack import schema as S
 from tripstack.plans import ingest as ingest_plan
 from tripstack.plans import jobs
+from tripstack.sources.published import OPEN_FOLDERS, write_partitioned
 from tripstack.sources.staging import StagingArea
 from tripstack.sources.trip_files import month_file_paths, read_month_range, read_trip_files, read_trip_table
 from tripstack.streaming import profile_stream, raw_layer_stream
@@ -48,6 +49,20 @@ def test_landing_run_and_rerun(spark, data_root, scratch):
     assert _rows(staging.read()) == staged_rows
 
 
+@pytest.mark.parametrize("job", [jobs.incremental_ingest])
+def test_landing_keeps_folders_open(spark, data_root, job):
+    spark.conf.unset("spark.sql.maxConcurrentOutputFileWriters")  # by default, each task sorts all of its rows
+    assert job(spark, str(data_root / "sf0.001")).count() > 0
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) == OPEN_FOLDERS
+
+
+def test_one_task_fills_more_folders_than_it_keeps_open(spark, scratch):
+    n = OPEN_FOLDERS + 6
+    write_partitioned(spark.range(0, 3 * n, 1, 1).withColumn("part", F.col("id") % n), f"{scratch}/t", ["part"])
+    got = spark.read.parquet(f"{scratch}/t").groupBy("part").agg(F.sort_array(F.collect_list("id"))).collect()
+    assert {r[0]: r[1] for r in got} == {i: [i, i + n, i + 2 * n] for i in range(n)}
+
+
 def test_invalid_range_reads_nothing(spark, data_root, scratch):
     trips, catalog, _, _ = _tables(spark, data_root)
     staging = StagingArea(spark, scratch)
