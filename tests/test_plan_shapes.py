@@ -21,6 +21,10 @@ def test_raw_table_reads_its_columns_and_shuffles_nothing(spark, data_root):
     assert "dispatching_base_num" in scanned
 
 
+def test_numbering_reads_months_once_per_file(spark, data_root):
+    assert "regexp" not in plan_of(jobs.assign_trip_id(spark, str(data_root / "sf0.01")))
+
+
 def test_null_profile_is_one_scan(spark, data_root):
     plan = plan_of(jobs.null_profile(spark, str(data_root / "sf0.01")))
     assert plan.count("FileScan parquet") == 1

@@ -35,6 +35,15 @@ def test_ids_follow_month_then_storage_order(spark, data_root, folder, block_row
     assert spark_ids(spark, path, block_rows) == expected_ids(path)
 
 
+@pytest.mark.parametrize("block_rows", [1 << 22, 3])
+def test_names_of_one_month_are_numbered_together(spark, scratch, block_rows):
+    # made-up names: two of them for one month take turns
+    names = ["b_2025-01.parquet", "a_2025-01.parquet"] * 4 + ["a_2024-12.parquet"] * 3 + ["b_2025-01.parquet"]
+    path = f"{scratch}/trip_records.parquet"
+    pq.write_table(pa.table({"source_file": names, "PULocationID": pa.array(range(12), pa.int32())}), path)
+    assert spark_ids(spark, path, block_rows) == expected_ids(path)
+
+
 def test_ids_do_not_depend_on_split_size(spark, data_root):
     path = str(data_root / "sf0.01" / "trip_records.parquet")
     default = spark_ids(spark, path, 1 << 22)

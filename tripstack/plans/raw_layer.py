@@ -36,7 +36,7 @@ from tripstack.operators.keys import (
     stamp_processed_date,
 )
 from tripstack.operators.sampling import random_sample
-from tripstack.sources.published import Published, new_write, partition_folders
+from tripstack.sources.published import Published, new_write, partition_folders, write_partitioned
 
 
 def table_path(root: str, name: str) -> str:
@@ -64,8 +64,9 @@ def write_raw_tables(numbered: DataFrame, contexts: Mapping[str, list[str]], roo
     write, parts = new_write(), [S.PARTITION_COL, S.SOURCE_MONTH]
     run_together(
         [
-            (lambda name=name, columns=columns: numbered.select(S.TRIP_KEY, *columns, *parts)
-             .write.partitionBy(*parts).parquet(f"{table_path(root, name)}/{write}"))
+            (lambda name=name, columns=columns: write_partitioned(
+                numbered.select(S.TRIP_KEY, *columns, *parts), f"{table_path(root, name)}/{write}", parts
+            ))
             for name, columns in contexts.items()
         ]
     )
