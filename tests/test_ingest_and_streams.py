@@ -49,7 +49,10 @@ def test_landing_run_and_rerun(spark, data_root, scratch):
     assert _rows(staging.read()) == staged_rows
 
 
-@pytest.mark.parametrize("job", [jobs.incremental_ingest, jobs.ingest_status, jobs.land_months_side_by_side, jobs.replay_ingest_requests])
+@pytest.mark.parametrize(
+    "job",
+    [jobs.incremental_ingest, jobs.ingest_status, jobs.land_months_side_by_side, jobs.replay_ingest_requests, jobs.staged_null_profile],
+)
 def test_landing_keeps_folders_open(spark, data_root, job):
     spark.conf.unset("spark.sql.maxConcurrentOutputFileWriters")  # by default, each task sorts all of its rows
     assert job(spark, str(data_root / "sf0.001")).count() > 0
