@@ -51,7 +51,7 @@ def test_landing_run_and_rerun(spark, data_root, scratch):
 
 @pytest.mark.parametrize(
     "job",
-    [jobs.incremental_ingest, jobs.ingest_status, jobs.land_months_side_by_side, jobs.replay_ingest_requests, jobs.staged_null_profile],
+    [jobs.incremental_ingest, jobs.ingest_status, jobs.land_months_side_by_side, jobs.replay_ingest_requests, jobs.staged_null_profile, jobs.stream_ingest_months],
 )
 def test_landing_keeps_folders_open(spark, data_root, job):
     spark.conf.unset("spark.sql.maxConcurrentOutputFileWriters")  # by default, each task sorts all of its rows
