@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from tripstack.llm.personal_data import KINDS, pattern_spans, personal_spans, re
 from tripstack.llm.quality import text_quality
 from tripstack.llm.queries import table
 from tripstack.llm.toxicity import AIMED, NEGATED, REPORTED, THREAT, _Meaning, clause_scores, toxicity, train_toxicity_model
+from tripstack.workspace import checkpoint_root
 
 ENGLISH = "the weather was nice and they walked with the dogs through the woods of this old town"
 GERMAN = "das wetter war schön und sie gingen mit den hunden durch den wald der alten stadt"
@@ -164,3 +166,12 @@ def test_quality_tells_words_and_letters_of_any_script_apart(make_docs):
 
 def test_quality_without_trusted_texts(make_docs):
     assert quality(make_docs, [], [ENGLISH], ["en"])[0].kept
+
+
+def test_quality_frees_the_disk_of_its_steps(make_docs, spark):
+    kept = Path(checkpoint_root(spark).removeprefix("file:"))
+    used = lambda: sum(f.stat().st_size for f in kept.rglob("*") if f.is_file())
+    texts = [" ".join(f"w{(i * 7919 + j * j * 31) % 5003}" for j in range(400)) for i in range(100)]
+    before = used()
+    assert len(quality(make_docs, texts[10:], texts[:10], ["en"] * 10)) == 10
+    assert used() - before < sum(map(len, texts)) / 2

@@ -1,6 +1,6 @@
 """Text quality by the perplexity of a modified Kneser-Ney model of trusted text.
 
-The model counts runs of up to ``ORDER`` words of every trusted text, for each language, in a table that grows
+The model counts runs of up to three words of every trusted text, for each language, in a table that grows
 with the texts and is spread over all tasks. What a run adds to the log-probability of a text that holds it, beyond
 what its shorter runs add, is one number for each run. So a text is scored by one join of its counted runs with
 that table, and a sum; runs that no trusted text has add nothing.
@@ -12,16 +12,19 @@ trusted text so never meets its own counts, and its perplexity can be compared w
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-#: Words in the longest runs.
-ORDER = 3
+from tripstack.workspace import passing_tables
+
+#: Parts in which the texts of each half are scored, one after the other, to take less disk.
+PARTS = 2
 #: Shares of trusted texts of a language whose perplexity is taken as too low (repetitive) and too high (garbled).
 REPETITIVE, GARBLED = 0.002, 0.995
 #: Words whose hashes a task remembers before it starts anew.
@@ -29,6 +32,8 @@ REMEMBERED = 400_000
 #: Log-probabilities are added up as whole numbers of this unit, so that their order doesn't matter.
 _UNIT = 1e-6
 _START, _END = 1, 2
+#: Bits by which the first of two words is shifted in their key.
+_SHIFT = 22
 #: A run of letters and digits, or of marks; in scripts written without spaces, each character.
 _WORD = re.compile(r"\w+|[^\w\s]+")
 _UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
@@ -49,100 +54,141 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def _runs(text: str, model: int, hashes: _Hashes) -> list[np.ndarray]:
-    """Keys of the runs of 1 to ``ORDER`` words at each place of a text and its two ends; each model has its own keys."""
+def _words(text: str, model: int, hashes: _Hashes) -> np.ndarray:
+    """Numbers below 2^42 for the words of a text and its two ends; each model has its own numbers."""
     words = _WORD.findall(_UNSPACED.sub(r" \g<0> ", text))
     ids = np.array([_START, *map(hashes.__getitem__, words), _END], dtype=np.uint64)
-    keys = [_mixed(ids + np.uint64(model + 1) * np.uint64(0xD6E8FEB86659FD))]
-    for size in range(2, ORDER + 1):
-        keys.append(_mixed(keys[-1][:-1] * np.uint64(0xC2B2AE3D27D4EB4F) + ids[size - 1 :]))
-    return keys
+    return _mixed(ids + np.uint64(model + 1) * np.uint64(0xD6E8FEB86659FD)) >> np.uint64(_SHIFT)
+
+
+def _pairs(words: np.ndarray) -> np.ndarray:
+    """Keys of the runs of two words. Those of two runs that overlap in a word tell all three words (``_middle``)."""
+    return (words[:-1] << np.uint64(_SHIFT)) ^ words[1:]
+
+
+def _triples(pairs: np.ndarray) -> np.ndarray:
+    """Keys of the runs of three words, from those of two."""
+    return (pairs[:-1] << np.uint64(1)) ^ pairs[1:]
+
+
+def _middle(head: Column, tail: Column) -> Column:
+    """The word that two runs of two words share: its lower bits stand in the first key, its upper ones in the second."""
+    low = (1 << _SHIFT) - 1
+    return head.bitwiseAND(F.lit(low)).bitwiseOR(F.shiftrightunsigned(tail, _SHIFT).bitwiseAND(F.lit(~low)))
 
 
 def _trusted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every run with the runs that lack its last word (``head``) and its first (``tail``), counted for each batch."""
+    """Every run of three words as its first two (``head``) and last two (``tail``), counted for each batch.
+
+    Shorter runs follow from these. For the run that starts a text, the word before it is 0.
+    """
     hashes = _Hashes()
     for batch in batches:
-        found: dict[tuple[int, int], list[np.ndarray]] = {}
+        found: dict[int, list[np.ndarray]] = {}
         for text, model in zip(batch["text"].to_pylist(), batch["model"].to_pylist()):
-            keys = _runs(text, model, hashes)
-            none = np.zeros(len(keys[0]) - 1, dtype=np.uint64)
-            found.setdefault((model, 1), []).append(np.stack([keys[0][1:], none, none]))
-            for size, (short, long) in enumerate(zip(keys, keys[1:]), 2):
-                found.setdefault((model, size), []).append(np.stack([long, short[:-1], short[1:]]))
-        for (model, size), parts in found.items():
+            pairs = _pairs(np.concatenate([np.zeros(1, dtype=np.uint64), _words(text, model, hashes)]))
+            found.setdefault(model, []).append(np.stack([_triples(pairs), pairs[:-1], pairs[1:]]))
+        for model, parts in found.items():
             rows = np.concatenate(parts, axis=1)
             _, at, n = np.unique(rows[0], return_index=True, return_counts=True)
-            key, head, tail = (pa.array(x.view(np.int64)) for x in np.ascontiguousarray(rows[:, at]))
-            same = lambda x: pa.array(np.full(len(at), x, dtype=np.int32))
-            yield pa.RecordBatch.from_arrays([same(model), same(size), key, head, tail, pa.array(n)], ["model", "size", "key", "head", "tail", "n"])
+            head, tail = (pa.array(x.view(np.int64)) for x in np.ascontiguousarray(rows[1:, at]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), model, dtype=np.int32)), head, tail, pa.array(n)], ["model", "head", "tail", "n"])
 
 
 def _text_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The counted runs of each text; one row of each text also holds its number of words."""
+    """The counted runs of each text; one more row of each text, with its own key, holds its number of words below 0."""
     hashes = _Hashes()
     for batch in batches:
         for at in range(0, len(batch), 100):
-            keys, counts, words, sizes = [], [], [], []
+            keys, counts, sizes = [], [], []
             part = batch.slice(at, 100)
-            for text, model in zip(part["text"].to_pylist(), part["model"].to_pylist()):
-                runs = _runs(text, model, hashes)
-                key, n = np.unique(np.concatenate(runs), return_counts=True)
-                keys.append(key.view(np.int64))
-                counts.append(n)
-                words.append(np.zeros(len(key), dtype=np.int64))
-                words[-1][0] = len(runs[0]) - 1
-                sizes.append(len(key))
-            body = np.repeat(part["body"].to_numpy(), sizes)
-            columns = [np.concatenate(keys), body, np.concatenate(counts), np.concatenate(words)]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["key", "body", "n", "words"])
-
-
-def _weights(trusted: DataFrame) -> tuple[DataFrame, dict[int, float]]:
-    """What each run adds to a text's log-probability, as ``(key, weight)``, and for each model that of an unknown word.
-
-    Three discounts, for runs seen once, twice and more often, are estimated from the counts; what they free
-    goes to the shorter run, which counts as often as it has different words before it.
+            for text, model, body in zip(part["text"].to_pylist(), part["model"].to_pylist(), part["body"].to_pylist()):
+                words = _words(text, model, hashes)
+                pairs = _pairs(words)
+                key, n = np.unique(np.concatenate([words, pairs, _triples(pairs)]), return_counts=True)
+                keys += [key.view(np.int64), [body]]
+                counts += [n, [1 - len(words)]]
+                sizes.append(len(key) + 1)
+            columns = [np.concatenate(keys), np.repeat(part["body"].to_numpy(), sizes), np.concatenate(counts)]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["key", "body", "n"])
+
+
+def _kinds(n: Column) -> dict[str, Column]:
+    """How many runs were seen once, twice and more often, and how often in all."""
+    count = lambda found: F.sum(found.cast("long"))
+    return {"k1": count(n == 1), "k2": count(n == 2), "k3": count(n > 2), "total": F.sum(n)}
+
+
+def _discounts(row: Row) -> list[float]:
+    """What is taken off the counts of runs seen once, twice and more often."""
+    once, twice, thrice, more = (max(1, row[f"n{k}"]) for k in (1, 2, 3, 4))
+    ratio = once / (once + 2 * twice)
+    steps = [1 - 2 * ratio * twice / once, 2 - 3 * ratio * thrice / twice, 3 - 4 * ratio * more / thrice]
+    return np.clip(steps, 0.1, [0.9, 1.8, 2.7]).tolist()
+
+
+def _weights(trusted: DataFrame, store: Callable, free: Callable) -> tuple[DataFrame, dict[int, float]]:
+    """What runs add to a text's log-probability, as ``(key, weight)``, and for each model that of an unknown word.
+
+    A key may have two rows, for the run itself and for what it says about the next word. Three discounts, for runs
+    seen once, twice and more often, are estimated from the counts; what they free goes to the shorter run, which
+    counts as often as it has different words before it.
     """
-    runs = trusted.mapInArrow(_trusted_runs, "model int, size int, key long, head long, tail long, n long")
-    runs = runs.groupBy("model", "size", "key", "head", "tail").agg(F.sum("n").alias("n"))
-    runs = runs.checkpoint()
-    before = runs.where("size > 1").groupBy(F.col("tail").alias("key")).agg(F.count("*").alias("before"))
-    runs = runs.join(before, "key", "left").withColumn("n", F.coalesce("before", "n")).drop("before").checkpoint()
+    runs = trusted.mapInArrow(_trusted_runs, "model int, head long, tail long, n long").repartition("head")
+    runs = runs.groupBy("model", "head", "tail").agg(F.sum("n").alias("n"))
+    same_head = Window.partitionBy("head")
+    runs = store(runs.withColumns({name: x.over(same_head) for name, x in _kinds(F.col("n")).items()}))
+    word = _middle(F.col("head"), F.col("tail"))
+    starts = F.col("head") == word
+    triples = runs.where(~starts)
+    pairs = runs.groupBy("model", F.col("tail").alias("key"), word.alias("word"))
+    pairs = store(pairs.agg(F.sum(F.when(starts, F.col("n")).otherwise(1)).alias("n")))
+    last = F.col("key").bitwiseXOR(F.shiftleft("word", _SHIFT)).alias("last")
+    singles = store(pairs.groupBy("model", last).agg(F.count("*").alias("n")))
+
     seen = [F.sum((F.col("n") == k).cast("long")).alias(f"n{k}") for k in (1, 2, 3, 4)]
-    totals = runs.groupBy("model", "size").agg(*seen, F.count("*").alias("kinds"), F.sum("n").alias("total")).collect()
-    discounts, unknown, freed = [], {}, {}
-    for row in totals:
-        once, twice, thrice, more = (max(1, row[f"n{k}"]) for k in (1, 2, 3, 4))
-        ratio = once / (once + 2 * twice)
-        steps = [1 - 2 * ratio * twice / once, 2 - 3 * ratio * thrice / twice, 3 - 4 * ratio * more / thrice]
-        d = np.clip(steps, 0.1, [0.9, 1.8, 2.7]).tolist()
+    totals = [
+        runs.groupBy("model").agg(F.lit(size).alias("size"), *seen, F.count("*").alias("kinds"), F.sum("n").alias("total"))
+        for size, runs in enumerate((singles, pairs, triples), 1)
+    ]
+    discounts, unknown, freed = [], {}, []
+    for row in totals[0].union(totals[1]).union(totals[2]).collect():
+        d = _discounts(row)
         discounts.append((row.model, row["size"], *d))
         if row["size"] == 1:
-            free = d[0] * row.n1 + d[1] * row.n2 + d[2] * (row.kinds - row.n1 - row.n2)
-            freed[row.model] = (row.model, float(row.total), free / row.total / (row.kinds + 1))
-            unknown[row.model] = float(np.log(freed[row.model][2]))
+            free_part = d[0] * row.n1 + d[1] * row.n2 + d[2] * (row.kinds - row.n1 - row.n2)
+            least = free_part / row.total / (row.kinds + 1)
+            freed.append((row.model, float(row.total), least))
+            unknown[row.model] = float(np.log(least))
     spark = trusted.sparkSession
     table = spark.createDataFrame(discounts, "model int, size int, d1 double, d2 double, d3 double")
-    discount = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
-    runs = runs.join(F.broadcast(table), ["model", "size"]).withColumn("d", discount).drop("d1", "d2", "d3")
-    heads = runs.where("size > 1").groupBy("head").agg(F.sum("n").alias("total"), (F.sum("d") / F.sum("n")).alias("back"))
-    heads = heads.checkpoint()
-    singles = spark.createDataFrame(list(freed.values()), "model int, total double, least double")
-    chance = runs.where("size = 1").join(F.broadcast(singles), "model")
-    chance = chance.select("key", ((F.col("n") - F.col("d")) / F.col("total") + F.col("least")).alias("p"), F.col("least").alias("base"))
-    parts = [heads.select(F.col("head").alias("key"), F.log("back").alias("weight"))]
-    for size in range(2, ORDER + 2):
-        parts.append(chance.select("key", F.log(F.col("p") / F.col("base")).alias("weight")))
-        if size <= ORDER:
-            shorter = chance.select(F.col("key").alias("tail"), F.col("p").alias("shorter"))
-            base = F.col("back") * F.col("shorter")
-            chance = runs.where(F.col("size") == size).join(heads, "head").join(shorter, "tail")
-            chance = chance.select("key", ((F.col("n") - F.col("d")) / F.col("total") + base).alias("p"), base.alias("base"))
-    weights = parts[0]
-    for part in parts[1:]:
-        weights = weights.union(part)
-    return weights.groupBy("key").agg(F.sum(F.round(F.col("weight") / _UNIT).cast("long")).alias("weight")), unknown
+    discounted = lambda rows, size: rows.join(F.broadcast(table.where(F.col("size") == size).drop("size")), "model")
+    left = F.col("n") - F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
+    back = (F.col("k1") * F.col("d1") + F.col("k2") * F.col("d2") + F.col("k3") * F.col("d3")) / F.col("total")
+    weight = lambda x: F.round(F.log(x) / _UNIT).cast("long").alias("weight")
+
+    least = spark.createDataFrame(freed, "model int, total double, least double")
+    singles_p = discounted(singles, 1).join(F.broadcast(least), "model").select("last", (left / F.col("total") + F.col("least")).alias("p"), "least")
+    heads = discounted(pairs.groupBy("model", "word").agg(*(x.alias(name) for name, x in _kinds(F.col("n")).items())), 2).select("word", "total", back.alias("back"))
+    chances = discounted(pairs, 2).select("key", "word", last, left.alias("left")).join(heads, "word")
+    base = F.col("back") * F.col("p")
+    chances = chances.join(singles_p, "last").select("key", (F.col("left") / F.col("total") + base).alias("p"), base.alias("base"))
+    chances = store(chances.select("key", "p", weight(F.col("p") / F.col("base"))))
+    short = singles_p.select(F.col("last").alias("key"), weight(F.col("p") / F.col("least")))
+    short = store(short.union(heads.select(F.col("word").alias("key"), weight(F.col("back")))))
+    free(pairs)
+    free(singles)
+
+    triples = discounted(triples, 3)
+    after = triples.groupBy("head").agg(F.first(back).alias("back")).select(F.col("head").alias("key"), weight(F.col("back")))
+    # the chance of the run, over what its last two words alone would give
+    gain = triples.select("head", F.col("tail").alias("key"), (left / F.col("total") / back).alias("gain")).join(chances.select("key", "p"), "key")
+    key = F.shiftleft("head", 1).bitwiseXOR(F.col("key")).alias("key")
+    gain = gain.select(key, weight(1 + F.col("gain") / F.col("p")))
+    weights = store(gain.union(after).union(chances.select("key", "weight")).union(short))
+    for used in (runs, chances, short):
+        free(used)
+    return weights, unknown
 
 
 def _lookup(values: dict, key: Column, kind: str) -> Column:
@@ -170,19 +216,30 @@ def text_quality(
     # models 0 and 1 are those of all languages together, for the two halves of the texts
     number = F.coalesce(_lookup({lang: 2 * i for i, lang in enumerate(langs, 1)}, F.col("lang"), "int"), F.lit(0))
     model = (number + F.col("half")).alias("model")
-    other = F.lit(1) - F.col("half")
-    learned = full.where("trusted").select("text", (number + other).alias("model")).where("model > 1")
-    if not full.where(number == 0).isEmpty():
-        learned = learned.union(full.where("trusted").select("text", other.alias("model")))
-    weights, unknown = _weights(learned)
-    runs = full.select("text", "body", model).mapInArrow(_text_runs, "key long, body long, n long, words long")
-    # equal texts of a language add up to a multiple of both sums, which leaves their ratio as it is
-    sums = runs.join(weights, "key", "left").where("weight is not null or words > 0").groupBy("body")
-    sums = sums.agg(F.sum(F.col("weight") * F.col("n")).alias("total"), F.sum("words").alias("words"))
-    mean = F.coalesce("total", F.lit(0)) * _UNIT / F.col("words") + _lookup(unknown, F.col("model"), "double")
-    full_text = (F.coalesce(F.length("text"), F.lit(0)) > 0).alias("full")
-    found = rows.select("id", "lang", "trusted", "body", model, full_text).join(sums, "body", "left")
-    found = found.select("id", "lang", "trusted", "full", F.when(F.col("full"), F.exp(-mean)).alias("perplexity")).checkpoint()
+    unseen = not full.where(number == 0).isEmpty()
+    unknown: dict[int, float] = {}
+    with passing_tables(docs.sparkSession, "quality") as (store, free):
+        sums = []
+        for half in (0, 1):
+            trusted = full.where("trusted").where(F.col("half") == 1 - half)
+            learned = trusted.select("text", (number + half).alias("model")).where("model > 1")
+            if unseen:
+                learned = learned.union(trusted.select("text", F.lit(half).alias("model")))
+            weights, least = _weights(learned, store, free)
+            unknown |= least
+            for part in range(PARTS):
+                texts = full.where((F.col("half") == half) & (F.pmod(F.shiftright("body", 8), F.lit(PARTS)) == part))
+                runs = texts.select("text", "body", model).mapInArrow(_text_runs, "key long, body long, n long")
+                # equal texts of a language add up to a multiple of both sums, which leaves their ratio as it is
+                found = runs.join(weights, "key", "left").where("weight is not null or n < 0").groupBy("body")
+                words = F.sum(F.when(F.col("n") < 0, -F.col("n"))).alias("words")
+                sums.append(store(found.agg(F.sum(F.col("weight") * F.col("n")).alias("total"), words)))
+            free(weights)
+        sums = reduce(DataFrame.union, sums)
+        mean = F.coalesce("total", F.lit(0)) * _UNIT / F.col("words") + _lookup(unknown, F.col("model"), "double")
+        full_text = (F.coalesce(F.length("text"), F.lit(0)) > 0).alias("full")
+        found = rows.select("id", "lang", "trusted", "body", model, full_text).join(sums, "body", "left")
+        found = found.select("id", "lang", "trusted", "full", F.when(F.col("full"), F.exp(-mean)).alias("perplexity")).checkpoint()
     quantiles = F.percentile_approx("perplexity", [REPETITIVE, GARBLED], 10_000).alias("q")
     trusted = found.where("trusted and perplexity is not null")
     limits = {r.lang: r.q for r in trusted.where("lang is not null").groupBy("lang").agg(quantiles).collect()}
