@@ -12,7 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripstack.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_ids, encode_text
+from tripstack.llm.byte_bpe import ROW_BYTES, SPLIT_PATTERN, ByteBpe, decode_ids, encode_text
 from tripstack.llm import packing
 from tripstack.llm.packing import STRETCH, WordTokenizer, _possible_cuts, best_cuts, pack_documents
 
@@ -44,6 +44,21 @@ def test_pre_tokens_of_few_letters_merge_in_rank_order():
         assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text)
 
 
+def test_only_long_pre_tokens_wait_in_a_queue(monkeypatch):
+    queued, merge = [], ByteBpe._merge_queue
+    monkeypatch.setattr(ByteBpe, "_merge_queue", lambda self, words: queued.extend(words) or merge(self, words))
+    encoder = ByteBpe((FOLDER / "byte_bpe_50k.tiktoken").read_text())
+    library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=encoder.ranks, special_tokens={})
+    random.seed(6)
+    letters = [*"abehtinoäß東😀19.,'s", *"    \n\t\r\x1c\x85\xa0\u2003"]
+    texts = ["".join(random.choices(letters, k=random.randrange(60))) for _ in range(3000)]
+    texts += ["x " + "".join(random.choices("thein", k=k)) for k in range(ROW_BYTES - 5, ROW_BYTES + 5)]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text)
+        assert encoder.decode(ids) == text.encode()
+    assert queued and all(len(word) > ROW_BYTES for word in queued)
+
+
 def test_packed_pieces_give_back_every_document(make_docs):
     definition = (FOLDER / "word_bpe_49k.json").read_text()
     library = Tokenizer.from_str(definition)
