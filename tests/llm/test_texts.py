@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
+from tripstack.llm import quality as quality_module
+
 from tripstack.llm.language import keep_known_language, language_of, train_language_model
 from tripstack.llm.personal_data import KINDS, pattern_spans, personal_spans, redact, train_entity_model
 from tripstack.llm.quality import text_quality
@@ -175,3 +181,60 @@ def test_quality_frees_the_disk_of_its_steps(make_docs, spark):
     before = used()
     assert len(quality(make_docs, texts[10:], texts[:10], ["en"] * 10)) == 10
     assert used() - before < sum(map(len, texts)) / 2
+
+
+def test_quality_keeps_less_on_disk_than_its_texts(make_docs, spark, monkeypatch):
+    kept = Path(checkpoint_root(spark).removeprefix("file:"))
+    used = lambda: sum(f.stat().st_size for f in kept.rglob("*.parquet"))
+    texts = [" ".join(f"w{(i * 7919 + j * j * 31) % 5003}" for j in range(4000)) for i in range(100)]
+    before, after_steps = used(), []
+    passing = quality_module.passing_tables
+
+    @contextmanager
+    def watched(*args):
+        with passing(*args) as (store, free):
+            yield lambda rows: (store(rows), after_steps.append(used() - before))[0], free
+
+    monkeypatch.setattr(quality_module, "passing_tables", watched)
+    assert len(quality(make_docs, texts[10:], texts[:10], ["en"] * 10)) == 10
+    assert 0 < max(after_steps) < sum(map(len, texts))
+
+
+def plain_perplexity(trusted, text):
+    """The same model, word by word."""
+    runs = lambda t: ["<s>", *t.split(), "</s>"]
+    triples = Counter(x for t in trusted for x in zip(runs(t), runs(t)[1:], runs(t)[2:]))
+    pairs = Counter(x[1:] for x in triples) + Counter(tuple(runs(t)[:2]) for t in trusted)
+    singles = Counter(x[1:] for x in pairs)
+
+    def discount(counts):
+        n = [max(1, sum(c == k for c in counts.values())) for k in (1, 2, 3, 4)]
+        ratio = n[0] / (n[0] + 2 * n[1])
+        steps = [k - (k + 1) * ratio * n[k] / n[k - 1] for k in (1, 2, 3)]
+        steps = [min(max(x, 0.1), most) for x, most in zip(steps, (0.9, 1.8, 2.7))]
+        return lambda c: steps[min(c, 3) - 1]
+
+    off = {len(next(iter(counts))): discount(counts) for counts in (singles, pairs, triples)}
+    least = sum(map(off[1], singles.values())) / singles.total() / (len(singles) + 1)
+
+    def chance(run):
+        counts = {1: singles, 2: pairs, 3: triples}[len(run)]
+        after = [c for x, c in counts.items() if x[:-1] == run[:-1]]
+        shorter = chance(run[1:]) if len(run) > 1 else None
+        if not after:
+            return shorter
+        left = (counts[run] - off[len(run)](counts[run])) / sum(after) if run in counts else 0
+        return left + (least if shorter is None else shorter * sum(map(off[len(run)], after)) / sum(after))
+
+    words = runs(text)
+    chances = [chance(tuple(words[max(0, i - 2) : i + 1])) for i in range(1, len(words))]
+    return math.exp(-sum(map(math.log, chances)) / len(chances))
+
+
+def test_quality_equals_a_plain_model(make_docs):
+    # every third word is the same one, so it is dealt to several groups
+    texts = [" ".join("the" if j % 3 == 0 else f"w{(i * 7 + j * j) % 23}" for j in range(5 + i % 9)) for i in range(60)]
+    new = [*texts[:4], "the w1 w2 the the unseen w3", "unseen"]
+    halves = {r.text: r.half for r in make_docs([*texts, *new]).select("text", F.pmod(F.xxhash64("text"), F.lit(2)).alias("half")).collect()}
+    for text, row in zip(new, quality(make_docs, texts, new, ["en"] * len(new))):
+        assert row.perplexity == pytest.approx(plain_perplexity([t for t in texts if halves[t] != halves[text]], text), rel=1e-5)

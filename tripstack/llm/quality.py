@@ -1,9 +1,12 @@
 """Text quality by the perplexity of a modified Kneser-Ney model of trusted text.
 
-The model counts runs of up to three words of every trusted text, for each language, in a table that grows
-with the texts and is spread over all tasks. What a run adds to the log-probability of a text that holds it, beyond
-what its shorter runs add, is one number for each run. So a text is scored by one join of its counted runs with
-that table, and a sum; runs that no trusted text has add nothing.
+The model counts runs of up to three words of every trusted text, for each language. What a run adds to the
+log-probability of a text that holds it, beyond what its shorter runs add, is one number for each run; runs that no
+trusted text has add nothing. So a text is scored by looking up its runs, and a sum.
+
+Runs meet at their middle word: there, a run of three words, the two runs of two words in it and the word itself can all
+be counted and looked up, so every word of a text is sent once, with its neighbours. Words travel packed in arrays, one
+row for each portion of texts and group of middle words. Frequent words are dealt to several groups by the word before.
 
 Texts are parted in two halves by their hash, and each half is scored with the trusted texts of the other one. A
 trusted text so never meets its own counts, and its perplexity can be compared with that of new texts.
@@ -14,39 +17,76 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame, Row, Window
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstack.workspace import passing_tables
 
 #: Parts in which the texts of each half are scored, one after the other, to take less disk.
-PARTS = 2
+PARTS = 4
 #: Shares of trusted texts of a language whose perplexity is taken as too low (repetitive) and too high (garbled).
 REPETITIVE, GARBLED = 0.002, 0.995
-#: Words whose hashes a task remembers before it starts anew.
-REMEMBERED = 400_000
+#: Least number of groups of middle words for each model, and the characters of all texts for each further one.
+GROUPS, GROUP_CHARS = 32, 20_000_000
+#: Texts and characters that are packed together at most (but for a single longer text).
+PORTION_TEXTS, PORTION_CHARS = 5000, 4_000_000
+#: Texts in which frequent words are looked for, about. They only even out the groups.
+LOOKED_AT = 500
 #: Log-probabilities are added up as whole numbers of this unit, so that their order doesn't matter.
 _UNIT = 1e-6
 _START, _END = 1, 2
-#: Bits by which the first of two words is shifted in their key.
-_SHIFT = 22
-#: A run of letters and digits, or of marks; in scripts written without spaces, each character.
-_WORD = re.compile(r"\w+|[^\w\s]+")
+_LOW = np.uint64(0xFFFFFFFF)
+#: What a packed row holds: counted pairs, runs of trusted texts, runs of texts to score, hashes of these texts, or totals.
+_PAIRS, _TRUSTED, _TEXT, _BODIES, _TOTALS = range(5)
+_PACKED = "part long, kind int, portion long, first binary, middle binary, last binary, extra binary"
+_NAMES = [field.split()[0] for field in _PACKED.split(", ")]
+#: What runs add to the texts of a portion; the text's hash is in one row only, and 0 in the others.
+_SCORES = "portion long, text int, body long, total long, words long"
+#: Characters of scripts written without spaces; each is a word.
 _UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+#: Base of the words' hashes, which are polynomials of their characters, and its inverse modulo 2^64.
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
+
+
+class _Characters:
+    """Tells white space (1), marks (2), letters and digits (3) and characters that are words (4) apart."""
 
+    def __init__(self) -> None:
+        self.kinds = np.zeros(0x110000, dtype=np.uint8)
 
-class _Hashes(dict):
-    """The 64-bit hash of each word."""
+    def __call__(self, codes: np.ndarray) -> np.ndarray:
+        kinds = self.kinds[codes]
+        if not kinds.all():
+            for code in np.unique(codes[kinds == 0]).tolist():
+                char = chr(code)
+                self.kinds[code] = 4 if _UNSPACED.match(char) else 3 if char.isalnum() or char == "_" else 1 if char.isspace() else 2
+            kinds = self.kinds[codes]
+        return kinds
 
-    def __missing__(self, word: str) -> int:
-        if len(self) > REMEMBERED:
-            self.clear()
-        found = self[word] = xxhash.xxh64_intdigest(word.encode("utf-8", "replace"))
-        return found
+
+def _word_hashes(texts: list[str], kinds_of: _Characters) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word of all texts, and the number of words of each text.
+
+    A word is a run of letters and digits, or of marks; in scripts written without spaces, each character.
+    """
+    codes = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    kinds = kinds_of(codes)
+    starts = np.flatnonzero((kinds != 1) & ((np.diff(kinds, prepend=np.uint8(1)) != 0) | (kinds == 4)))
+    ends = np.cumsum([len(text) + 1 for text in texts])
+    sizes = np.diff(np.searchsorted(starts, ends), prepend=0)
+    if not len(starts):
+        return np.empty(0, dtype=np.uint64), sizes
+    power = lambda base: np.multiply.accumulate(np.full(len(codes), base, dtype=np.uint64))
+    values = _mixed(codes + np.uint64(1 << 40)) * power(_BASE)
+    values[kinds == 1] = 0
+    return np.add.reduceat(values, starts) * power(_INVERSE)[starts], sizes
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -54,141 +94,245 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def _words(text: str, model: int, hashes: _Hashes) -> np.ndarray:
-    """Numbers below 2^42 for the words of a text and its two ends; each model has its own numbers."""
-    words = _WORD.findall(_UNSPACED.sub(r" \g<0> ", text))
-    ids = np.array([_START, *map(hashes.__getitem__, words), _END], dtype=np.uint64)
-    return _mixed(ids + np.uint64(model + 1) * np.uint64(0xD6E8FEB86659FD)) >> np.uint64(_SHIFT)
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each portion of texts: the words with a 0 around each text, their text's place and model, and the texts' hashes.
+
+    Words are 32-bit numbers, other ones for each model, and each text has a word for its start and one for its end.
+    Two words with the same number, which is rare, count as one.
+    """
+    kinds_of = _Characters()
+    texts, models, bodies, chars = [], [], [], 0
+
+    def portion() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        # a few texts at a time, as arrays that fit the processor's cache are faster
+        hashes, sizes = map(np.concatenate, zip(*(_word_hashes(texts[i : i + 50], kinds_of) for i in range(0, len(texts), 50))))
+        stops = np.cumsum(sizes + 4)
+        text = np.repeat(np.arange(len(texts)), sizes + 4)
+        model = np.array(models, dtype=np.uint64)[text]
+        ids = np.zeros(len(text), dtype=np.uint64)
+        ids[stops - sizes - 3], ids[stops - 2] = _START, _END
+        ids[np.arange(len(hashes)) + np.repeat(4 * np.arange(len(texts)) + 2, sizes)] = hashes
+        numbers = np.maximum(_mixed(ids + (model + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD)) >> np.uint64(32), np.uint64(1))
+        numbers[stops - 1] = numbers[stops - sizes - 4] = 0
+        return numbers, text, model, np.array(bodies)
+
+    for batch in batches:
+        for text, model, body in zip(*(batch[name].to_pylist() for name in ("text", "model", "body"))):
+            if len(texts) == PORTION_TEXTS or (texts and chars + len(text) > PORTION_CHARS):
+                yield portion()
+                texts, models, bodies, chars = [], [], [], 0
+            texts.append(text)
+            models.append(model)
+            bodies.append(body)
+            chars += len(text)
+    if texts:
+        yield portion()
+
+
+def _packed(kind: int, part: np.ndarray, columns: list[np.ndarray], portion: int = 0) -> pa.RecordBatch:
+    """One row for each part, with its values of the four columns; the second column is in order."""
+    order = np.argsort((part << np.uint64(32)) | columns[1])
+    part = part[order]
+    starts = np.flatnonzero(np.diff(part, prepend=~part[:1]))
+    cuts = list(pairwise([*starts.tolist(), len(part)]))
+    cells = [pa.array([x[a:b].tobytes() for a, b in cuts], pa.binary()) for x in (x[order] for x in columns)]
+    same = [pa.array(np.full(len(cuts), kind, dtype=np.int32)), pa.array(np.full(len(cuts), portion, dtype=np.int64))]
+    return pa.RecordBatch.from_arrays([pa.array(part[starts].view(np.int64)), *same, *cells], _NAMES)
+
+
+def _single(kind: int, part: int, extra: np.ndarray, portion: int = 0) -> pa.RecordBatch:
+    """A packed row that has only an extra column."""
+    types = [pa.int64(), pa.int32(), pa.int64(), *[pa.binary()] * 4]
+    row = [part, kind, portion, b"", b"", b"", extra.tobytes()]
+    return pa.RecordBatch.from_arrays([pa.array([x], of) for x, of in zip(row, types)], _NAMES)
+
+
+def _unpacked(rows: pa.Table, kind: int) -> list[np.ndarray]:
+    """The first three columns of all rows of a kind."""
+    rows = rows.filter(pc.equal(rows["kind"], kind))
+    return [np.frombuffer(b"".join(rows[name].to_pylist()), dtype=np.uint32).astype(np.uint64) for name in _NAMES[3:6]]
+
 
+class _Groups:
+    """Which part holds what is known of a middle word; frequent words have several, told apart by the word before."""
 
-def _pairs(words: np.ndarray) -> np.ndarray:
-    """Keys of the runs of two words. Those of two runs that overlap in a word tell all three words (``_middle``)."""
-    return (words[:-1] << np.uint64(_SHIFT)) ^ words[1:]
+    def __init__(self, number: int, frequent: dict[int, int]) -> None:
+        self.number = np.uint64(number)
+        self.words = np.array(sorted(frequent), dtype=np.uint64)
+        self.shares = np.array([*(frequent[int(word)] for word in self.words), 1], dtype=np.uint64)
 
+    def shares_of(self, middle: np.ndarray) -> np.ndarray:
+        return self.shares[_places(self.words, middle)]
 
-def _triples(pairs: np.ndarray) -> np.ndarray:
-    """Keys of the runs of three words, from those of two."""
-    return (pairs[:-1] << np.uint64(1)) ^ pairs[1:]
+    def part(self, model: np.ndarray, middle: np.ndarray, share: np.ndarray) -> np.ndarray:
+        return model * self.number + _mixed(middle | (share << np.uint64(32))) % self.number
 
+    def runs(self, kind: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """Packs every word of texts with its two neighbours."""
 
-def _middle(head: Column, tail: Column) -> Column:
-    """The word that two runs of two words share: its lower bits stand in the first key, its upper ones in the second."""
-    low = (1 << _SHIFT) - 1
-    return head.bitwiseAND(F.lit(low)).bitwiseOR(F.shiftrightunsigned(tail, _SHIFT).bitwiseAND(F.lit(~low)))
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for i, (words, text, model, bodies) in enumerate(_portions(batches)):
+                portion = (TaskContext.get().partitionId() << 32) + i
+                # after the word for the end there is nothing to learn
+                at = np.flatnonzero((words[1:-1] != 0) & ((words[2:] != 0) | (kind == _TEXT))) + 1
+                first, middle, last = words[at - 1], words[at], words[at + 1]
+                part = self.part(model[at], middle, _mixed(first) % self.shares_of(middle))
+                place = text[at].astype(np.uint16) if kind == _TEXT else np.empty((len(at), 0), dtype=np.uint8)
+                yield _packed(kind, part, [first.astype(np.uint32), middle.astype(np.uint32), last.astype(np.uint32), place], portion)
+                if kind == _TEXT:
+                    yield _single(_BODIES, int(part[0]), bodies, portion)
 
+        return pack
 
-def _trusted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every run of three words as its first two (``head``) and last two (``tail``), counted for each batch.
 
-    Shorter runs follow from these. For the run that starts a text, the word before it is 0.
+def _places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted number stands among sorted keys; their count if it doesn't."""
+    at = np.searchsorted(keys, wanted)
+    return np.where(np.append(keys, np.uint64(0))[at] == wanted, at, len(keys))
+
+
+def _totals(n: np.ndarray) -> list[int]:
+    """How many runs were seen once, twice, three and four times, how many there are, and how often they were seen in all."""
+    return [*(int((n == k).sum()) for k in (1, 2, 3, 4)), len(n), int(n.sum())]
+
+
+def _pairs_of_runs(groups: _Groups) -> Callable[[pa.Table], pa.Table]:
+    """Counts the different words before each run of two words (at the start of a text: how often it is there)."""
+
+    def count(rows: pa.Table) -> pa.Table:
+        part = rows["part"][0].as_py()
+        first, middle, last = _unpacked(rows, _TRUSTED)
+        pairs, tail = np.unique((middle << np.uint64(32)) | last, return_inverse=True)
+        runs, n = np.unique((first << np.uint64(32)) | tail.astype(np.uint64), return_counts=True)
+        starts = runs <= _LOW
+        found = np.bincount((runs & _LOW).astype(np.int64), np.where(starts, n, 1), len(pairs)).astype(np.uint32)
+        last = pairs & _LOW
+        to = np.uint64(part) // groups.number * groups.number + _mixed(last) % groups.number
+        columns = [found, (pairs >> np.uint64(32)).astype(np.uint32), last.astype(np.uint32), np.empty((len(pairs), 0), dtype=np.uint8)]
+        seen = np.array([[0] * 6, [0] * 6, _totals(n[~starts])])
+        return pa.Table.from_batches([_packed(_PAIRS, to, columns), _single(_TOTALS, part, seen)])
+
+    return count
+
+
+def _pairs_with_words(groups: _Groups) -> Callable[[pa.Table], pa.Table]:
+    """Adds up the counts of pairs, and adds to each how many different words stand before its last word.
+
+    The words themselves are added as pairs that end in 0. All go where their first word is the middle of runs.
     """
-    hashes = _Hashes()
-    for batch in batches:
-        found: dict[int, list[np.ndarray]] = {}
-        for text, model in zip(batch["text"].to_pylist(), batch["model"].to_pylist()):
-            pairs = _pairs(np.concatenate([np.zeros(1, dtype=np.uint64), _words(text, model, hashes)]))
-            found.setdefault(model, []).append(np.stack([_triples(pairs), pairs[:-1], pairs[1:]]))
-        for model, parts in found.items():
-            rows = np.concatenate(parts, axis=1)
-            _, at, n = np.unique(rows[0], return_index=True, return_counts=True)
-            head, tail = (pa.array(x.view(np.int64)) for x in np.ascontiguousarray(rows[1:, at]))
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), model, dtype=np.int32)), head, tail, pa.array(n)], ["model", "head", "tail", "n"])
-
-
-def _text_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The counted runs of each text; one more row of each text, with its own key, holds its number of words below 0."""
-    hashes = _Hashes()
-    for batch in batches:
-        for at in range(0, len(batch), 100):
-            keys, counts, sizes = [], [], []
-            part = batch.slice(at, 100)
-            for text, model, body in zip(part["text"].to_pylist(), part["model"].to_pylist(), part["body"].to_pylist()):
-                words = _words(text, model, hashes)
-                pairs = _pairs(words)
-                key, n = np.unique(np.concatenate([words, pairs, _triples(pairs)]), return_counts=True)
-                keys += [key.view(np.int64), [body]]
-                counts += [n, [1 - len(words)]]
-                sizes.append(len(key) + 1)
-            columns = [np.concatenate(keys), np.repeat(part["body"].to_numpy(), sizes), np.concatenate(counts)]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["key", "body", "n"])
-
-
-def _kinds(n: Column) -> dict[str, Column]:
-    """How many runs were seen once, twice and more often, and how often in all."""
-    count = lambda found: F.sum(found.cast("long"))
-    return {"k1": count(n == 1), "k2": count(n == 2), "k3": count(n > 2), "total": F.sum(n)}
-
-
-def _discounts(row: Row) -> list[float]:
-    """What is taken off the counts of runs seen once, twice and more often."""
-    once, twice, thrice, more = (max(1, row[f"n{k}"]) for k in (1, 2, 3, 4))
+
+    def count(rows: pa.Table) -> pa.Table:
+        part = rows["part"][0].as_py()
+        n, middle, last = _unpacked(rows, _PAIRS)
+        pairs, at = np.unique((middle << np.uint64(32)) | last, return_inverse=True)
+        n = np.bincount(at, n, len(pairs)).astype(np.uint32)
+        words, at, before = np.unique(pairs & _LOW, return_inverse=True, return_counts=True)
+        seen = [np.frombuffer(x, dtype=np.int64).reshape(3, 6) for x in rows.filter(pc.equal(rows["kind"], _TOTALS))["extra"].to_pylist()]
+        seen = sum(seen, np.array([_totals(before), _totals(n), [0] * 6]))
+        none = np.zeros(len(words), dtype=np.uint64)
+        middle, last = np.append(pairs >> np.uint64(32), words), np.append(pairs & _LOW, none)
+        columns = [np.append(n, none), middle, last, np.append(before[at], before)]
+        shares = groups.shares_of(middle).astype(np.int64)
+        copies = np.repeat(np.arange(len(middle)), shares)
+        share = np.arange(len(copies)) - np.repeat(np.cumsum(shares) - shares, shares)
+        to = groups.part(np.uint64(part) // groups.number, middle[copies], share.astype(np.uint64))
+        return pa.Table.from_batches([_packed(_PAIRS, to, [x[copies].astype(np.uint32) for x in columns]), _single(_TOTALS, part, seen)])
+
+    return count
+
+
+def _discounts(seen: np.ndarray) -> np.ndarray:
+    """What is taken off the counts of runs seen never, once, twice and more often."""
+    once, twice, thrice, more = np.maximum(1, seen[:4])
     ratio = once / (once + 2 * twice)
     steps = [1 - 2 * ratio * twice / once, 2 - 3 * ratio * thrice / twice, 3 - 4 * ratio * more / thrice]
-    return np.clip(steps, 0.1, [0.9, 1.8, 2.7]).tolist()
+    return np.append(0, np.clip(steps, 0.1, [0.9, 1.8, 2.7]))
+
 
+def _least(seen: np.ndarray) -> float:
+    """The chance of an unknown word."""
+    once, twice, _, _, kinds, total = seen[0]
+    return float(_discounts(seen[0])[1:] @ [once, twice, kinds - once - twice] / total / (kinds + 1))
 
-def _weights(trusted: DataFrame, store: Callable, free: Callable) -> tuple[DataFrame, dict[int, float]]:
-    """What runs add to a text's log-probability, as ``(key, weight)``, and for each model that of an unknown word.
 
-    A key may have two rows, for the run itself and for what it says about the next word. Three discounts, for runs
-    seen once, twice and more often, are estimated from the counts; what they free goes to the shorter run, which
-    counts as often as it has different words before it.
+def _weight(x: np.ndarray) -> np.ndarray:
+    """Log-probabilities in whole units, and a 0 at the end for what isn't known."""
+    return np.append(np.rint(np.log(x) / _UNIT), 0)
+
+
+def _scores(groups: _Groups, seen: dict[int, np.ndarray]) -> Callable[[pa.Table], pa.Table]:
+    """Adds up, for each text, what the runs around the middle words of one part add to its log-probability.
+
+    Three discounts, for runs seen once, twice and more often, are estimated from the counts; what they free goes to
+    the shorter run, which counts as often as it has different words before it.
     """
-    runs = trusted.mapInArrow(_trusted_runs, "model int, head long, tail long, n long").repartition("head")
-    runs = runs.groupBy("model", "head", "tail").agg(F.sum("n").alias("n"))
-    same_head = Window.partitionBy("head")
-    runs = store(runs.withColumns({name: x.over(same_head) for name, x in _kinds(F.col("n")).items()}))
-    word = _middle(F.col("head"), F.col("tail"))
-    starts = F.col("head") == word
-    triples = runs.where(~starts)
-    pairs = runs.groupBy("model", F.col("tail").alias("key"), word.alias("word"))
-    pairs = store(pairs.agg(F.sum(F.when(starts, F.col("n")).otherwise(1)).alias("n")))
-    last = F.col("key").bitwiseXOR(F.shiftleft("word", _SHIFT)).alias("last")
-    singles = store(pairs.groupBy("model", last).agg(F.count("*").alias("n")))
-
-    seen = [F.sum((F.col("n") == k).cast("long")).alias(f"n{k}") for k in (1, 2, 3, 4)]
-    totals = [
-        runs.groupBy("model").agg(F.lit(size).alias("size"), *seen, F.count("*").alias("kinds"), F.sum("n").alias("total"))
-        for size, runs in enumerate((singles, pairs, triples), 1)
-    ]
-    discounts, unknown, freed = [], {}, []
-    for row in totals[0].union(totals[1]).union(totals[2]).collect():
-        d = _discounts(row)
-        discounts.append((row.model, row["size"], *d))
-        if row["size"] == 1:
-            free_part = d[0] * row.n1 + d[1] * row.n2 + d[2] * (row.kinds - row.n1 - row.n2)
-            least = free_part / row.total / (row.kinds + 1)
-            freed.append((row.model, float(row.total), least))
-            unknown[row.model] = float(np.log(least))
-    spark = trusted.sparkSession
-    table = spark.createDataFrame(discounts, "model int, size int, d1 double, d2 double, d3 double")
-    discounted = lambda rows, size: rows.join(F.broadcast(table.where(F.col("size") == size).drop("size")), "model")
-    left = F.col("n") - F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
-    back = (F.col("k1") * F.col("d1") + F.col("k2") * F.col("d2") + F.col("k3") * F.col("d3")) / F.col("total")
-    weight = lambda x: F.round(F.log(x) / _UNIT).cast("long").alias("weight")
-
-    least = spark.createDataFrame(freed, "model int, total double, least double")
-    singles_p = discounted(singles, 1).join(F.broadcast(least), "model").select("last", (left / F.col("total") + F.col("least")).alias("p"), "least")
-    heads = discounted(pairs.groupBy("model", "word").agg(*(x.alias(name) for name, x in _kinds(F.col("n")).items())), 2).select("word", "total", back.alias("back"))
-    chances = discounted(pairs, 2).select("key", "word", last, left.alias("left")).join(heads, "word")
-    base = F.col("back") * F.col("p")
-    chances = chances.join(singles_p, "last").select("key", (F.col("left") / F.col("total") + base).alias("p"), base.alias("base"))
-    chances = store(chances.select("key", "p", weight(F.col("p") / F.col("base"))))
-    short = singles_p.select(F.col("last").alias("key"), weight(F.col("p") / F.col("least")))
-    short = store(short.union(heads.select(F.col("word").alias("key"), weight(F.col("back")))))
-    free(pairs)
-    free(singles)
-
-    triples = discounted(triples, 3)
-    after = triples.groupBy("head").agg(F.first(back).alias("back")).select(F.col("head").alias("key"), weight(F.col("back")))
-    # the chance of the run, over what its last two words alone would give
-    gain = triples.select("head", F.col("tail").alias("key"), (left / F.col("total") / back).alias("gain")).join(chances.select("key", "p"), "key")
-    key = F.shiftleft("head", 1).bitwiseXOR(F.col("key")).alias("key")
-    gain = gain.select(key, weight(1 + F.col("gain") / F.col("p")))
-    weights = store(gain.union(after).union(chances.select("key", "weight")).union(short))
-    for used in (runs, chances, short):
-        free(used)
-    return weights, unknown
+
+    def score(rows: pa.Table) -> pa.Table:
+        high = np.uint64(32)
+        texts = rows.filter(pc.equal(rows["kind"], _TEXT))
+        first, middle, last = _unpacked(texts, _TEXT)
+        weight = np.zeros(len(first))
+        model = rows["part"][0].as_py() // int(groups.number)
+        if model in seen and len(first):
+            known, least = seen[model], _least(seen[model])
+            taken = [_discounts(x) for x in known]
+            off = lambda size, n: taken[size - 1][np.minimum(n, 3).astype(np.int64)]
+            n, head, tail = _unpacked(rows, _PAIRS)
+            extra = rows.filter(pc.equal(rows["kind"], _PAIRS))["extra"].to_pylist()
+            before = np.frombuffer(b"".join(extra), dtype=np.uint32).astype(np.int64)
+            _, order = np.unique((head << high) | tail, return_index=True)  # several shares of a word may meet here
+            n, head, tail, before = (x[order] for x in (n, head, tail, before))
+            chance = (before - off(1, before)) / known[0][5] + least
+            word, n, before_pair = tail == 0, n[tail != 0], chance[tail != 0]
+            weight += _weight(chance[word] / least)[_places(head[word], middle)]
+
+            pairs = (head << high | tail)[~word]
+            heads, at = np.unique(pairs >> high, return_inverse=True)
+            total, free = np.bincount(at, n, len(heads)), np.bincount(at, off(2, n), len(heads))
+            base = (free / total)[at] * before_pair
+            chance = (n - off(2, n)) / total[at] + base
+            place = _places(pairs, (middle << high) | last)
+            weight += _weight(free / total)[_places(heads, middle)] + _weight(chance / base)[place]
+
+            a, b, c = _unpacked(rows, _TRUSTED)
+            a, b, c = (x[a != 0] for x in (a, b, c))
+            runs, one, n = np.unique((a << high) | _places(pairs, (b << high) | c).astype(np.uint64), return_index=True, return_counts=True)
+            heads, at = np.unique((a << high | b)[one], return_inverse=True)
+            total, free = np.bincount(at, n, len(heads)), np.bincount(at, off(3, n), len(heads))
+            gain = (n - off(3, n)) / free[at] / chance[(runs & _LOW).astype(np.int64)]
+            weight += _weight(free / total)[_places(heads, (first << high) | middle)]
+            weight += _weight(1 + gain)[_places(runs, (first << high) | place.astype(np.uint64))]
+        found, at = [], 0
+        for portion, extra in zip(texts["portion"].to_pylist(), texts["extra"].to_pylist()):
+            text = np.frombuffer(extra, dtype=np.uint16)
+            here = slice(at, at := at + len(text))
+            which, text = np.unique(text, return_inverse=True)
+            sums = [np.bincount(text, x[here]).astype(np.int64) for x in (weight, first != 0)]
+            found.append((np.full(len(which), portion), which.astype(np.int32), np.zeros(len(which), dtype=np.int64), *sums))
+        for row in rows.filter(pc.equal(rows["kind"], _BODIES)).select(["portion", "extra"]).to_pylist():
+            bodies = np.frombuffer(row["extra"], dtype=np.int64)
+            none = np.zeros(len(bodies), dtype=np.int64)
+            found.append((np.full(len(bodies), row["portion"]), np.arange(len(bodies), dtype=np.int32), bodies, none, none))
+        types = {"portion": np.int64, "text": np.int32, "body": np.int64, "total": np.int64, "words": np.int64}
+        columns = zip(*found) if found else [[np.empty(0)]] * len(types)
+        return pa.table({name: np.concatenate(x).astype(kind) for (name, kind), x in zip(types.items(), columns)})
+
+    return score
+
+
+def _frequent(texts: DataFrame, groups: int) -> dict[int, int]:
+    """Into how many shares each of the most frequent words is dealt, so that none fills a group on its own."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, *_ in _portions(batches):
+            word, n = np.unique(words, return_counts=True)
+            n[0] = len(words)  # the gaps between texts stand for all words
+            often = n * groups > len(words)
+            yield pa.RecordBatch.from_arrays([pa.array(word[often].view(np.int64)), pa.array(n[often])], ["word", "n"])
+
+    found = {r.word: r.n for r in texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()}
+    total = found.pop(0, 1)
+    return {word: -(-n * groups // total) for word, n in found.items()}
 
 
 def _lookup(values: dict, key: Column, kind: str) -> Column:
@@ -218,23 +362,35 @@ def text_quality(
     model = (number + F.col("half")).alias("model")
     unseen = not full.where(number == 0).isEmpty()
     unknown: dict[int, float] = {}
+    size = full.agg(F.count("*").alias("texts"), F.sum(F.length("text")).alias("chars")).first()
+    number_of_groups = GROUPS + (size.chars or 0) // GROUP_CHARS
+    some = full.where(F.pmod("body", F.lit(1 + size.texts // LOOKED_AT)) == 0)
+    some = some.select("text", "body", F.explode(F.array_distinct(F.array(number, number + 1, F.lit(0), F.lit(1)))).alias("model"))
+    groups = _Groups(number_of_groups, _frequent(some, number_of_groups))
     with passing_tables(docs.sparkSession, "quality") as (store, free):
         sums = []
         for half in (0, 1):
             trusted = full.where("trusted").where(F.col("half") == 1 - half)
-            learned = trusted.select("text", (number + half).alias("model")).where("model > 1")
+            learned = trusted.select("text", "body", (number + half).alias("model")).where("model > 1")
             if unseen:
-                learned = learned.union(trusted.select("text", F.lit(half).alias("model")))
-            weights, least = _weights(learned, store, free)
-            unknown |= least
+                learned = learned.union(trusted.select("text", "body", F.lit(half).alias("model")))
+            learned = learned.mapInArrow(groups.runs(_TRUSTED), _PACKED)
+            pairs = learned.groupBy("part").applyInArrow(_pairs_of_runs(groups), _PACKED)
+            pairs = store(pairs.groupBy("part").applyInArrow(_pairs_with_words(groups), _PACKED))
+            seen: dict[int, np.ndarray] = {}
+            for row in pairs.where(F.col("kind") == _TOTALS).select("part", "extra").collect():
+                at = row.part // number_of_groups
+                seen[at] = seen.get(at, 0) + np.frombuffer(row.extra, dtype=np.int64).reshape(3, 6)
+            unknown |= {at: float(np.log(_least(x))) for at, x in seen.items()}
+            known = pairs.where(F.col("kind") == _PAIRS).union(learned)
             for part in range(PARTS):
                 texts = full.where((F.col("half") == half) & (F.pmod(F.shiftright("body", 8), F.lit(PARTS)) == part))
-                runs = texts.select("text", "body", model).mapInArrow(_text_runs, "key long, body long, n long")
+                runs = texts.select("text", "body", model).mapInArrow(groups.runs(_TEXT), _PACKED)
+                found = known.union(runs).groupBy("part").applyInArrow(_scores(groups, seen), _SCORES)
+                add = [F.sum(name).alias(name) for name in ("body", "total", "words")]
                 # equal texts of a language add up to a multiple of both sums, which leaves their ratio as it is
-                found = runs.join(weights, "key", "left").where("weight is not null or n < 0").groupBy("body")
-                words = F.sum(F.when(F.col("n") < 0, -F.col("n"))).alias("words")
-                sums.append(store(found.agg(F.sum(F.col("weight") * F.col("n")).alias("total"), words)))
-            free(weights)
+                sums.append(store(found.groupBy("portion", "text").agg(*add).groupBy("body").agg(*add[1:])))
+            free(pairs)
         sums = reduce(DataFrame.union, sums)
         mean = F.coalesce("total", F.lit(0)) * _UNIT / F.col("words") + _lookup(unknown, F.col("model"), "double")
         full_text = (F.coalesce(F.length("text"), F.lit(0)) > 0).alias("full")
